@@ -62,11 +62,15 @@ def title(c: Column | str) -> Column:
     """Title-case text: a letter after a non-letter, non-digit (or at the start)
     becomes upper case, every other letter lower case. ``saint-denis`` gives
     ``Saint-Denis``; ``2nd`` stays ``2nd``."""
-    pieces = F.regexp_extract_all(col_(c), F.lit(r"([\p{L}\p{N}]*[^\p{L}\p{N}]?)"), 1)
+    text = col_(c)
+    pieces = F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}]*[^\p{L}\p{N}]?)"), 1)
     cased = F.transform(
         pieces, lambda x: F.concat(F.upper(F.substring(x, 1, 1)), F.lower(F.substring(x, 2, 1 << 30)))
     )
-    return F.when(col_(c).isNotNull(), F.array_join(cased, ""))
+    # Text of letters, digits and single spaces is what ``initcap`` handles the
+    # same way, without splitting into an array.
+    simple = text.rlike(r"^[\p{L}\p{N}]+( [\p{L}\p{N}]+)*$")
+    return F.when(simple, F.initcap(text)).when(text.isNotNull(), F.array_join(cased, ""))
 
 
 def digits_to_long(c: Column | str, upper: int | None = None) -> Column:
@@ -81,12 +85,12 @@ def digits_to_long(c: Column | str, upper: int | None = None) -> Column:
     return value
 
 
-def uint(c: Column | str, strict: bool = False) -> Column:
+def uint(c: Column | str, strict: bool = False, assume_stripped: bool = False) -> Column:
     """Unsigned 32-bit integer from stripped text; anything else is NULL.
 
     ``strict=True`` raises on a bad value instead, as a strict cast would.
     """
-    text = strip(c)
+    text = col_(c) if assume_stripped else strip(c)
     value = digits_to_long(text, UINT32_MAX)
     if strict:
         return F.when(text.isNull() | value.isNotNull(), value).otherwise(
@@ -95,9 +99,9 @@ def uint(c: Column | str, strict: bool = False) -> Column:
     return value
 
 
-def yes_no(c: Column | str) -> Column:
+def yes_no(c: Column | str, assume_stripped: bool = False) -> Column:
     """1 for ``yes``, 0 for ``no`` (any case, any padding), else NULL."""
-    v = F.lower(strip(c))
+    v = F.lower(col_(c) if assume_stripped else strip(c))
     return F.when(v == "yes", F.lit(1)).when(v == "no", F.lit(0)).cast("int")
 
 

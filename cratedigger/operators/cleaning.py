@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cratedigger.functions.expressions import (
-    nullify_sentinel,
+    SENTINELS,
     parse_event_time,
     strip,
     title,
@@ -91,29 +91,37 @@ def rename_raw_columns(raw: DataFrame) -> DataFrame:
 
 
 def nullify_sentinels(df: DataFrame, exclude: Iterable[str] = LINEAGE) -> DataFrame:
-    """Strip every string column; empty text, ``n/a`` and ``none`` become NULL."""
+    """Strip every string column; empty text, ``n/a`` and ``none`` become NULL.
+
+    Stripping is its own projection: the sentinel test then reads the stripped
+    column twice, and Catalyst keeps the two projections apart rather than
+    computing the strip again for each reference.
+    """
     skip = set(exclude)
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in skip]
-    return df.withColumns({c: nullify_sentinel(c) for c in cols})
+    stripped = df.withColumns({c: strip(c) for c in cols})
+    return stripped.withColumns({c: F.when(~F.lower(c).isin(*SENTINELS), F.col(c)) for c in cols})
 
 
 def title_case(df: DataFrame, cols: Sequence[str] = TITLE_CASED) -> DataFrame:
     """Title-case the given text columns (``device_os`` is deliberately not among
     the defaults, so ``macOS`` and ``iOS`` survive)."""
-    return df.withColumns({c: title(strip(c)) for c in cols})
+    return df.withColumns({c: title(c) for c in cols})
 
 
-def cast_unsigned(df: DataFrame, cols: Sequence[str] | None = None, strict: bool = False) -> DataFrame:
+def cast_unsigned(
+    df: DataFrame, cols: Sequence[str] | None = None, strict: bool = False, assume_stripped: bool = False
+) -> DataFrame:
     """Cast ``age`` and every column whose name ends in ``rank`` to an unsigned
     32-bit integer held as bigint; bad values become NULL (or raise if strict)."""
     if cols is None:
         cols = [c for c in df.columns if c == "age" or c.endswith("rank")]
-    return df.withColumns({c: uint(c, strict=strict) for c in cols})
+    return df.withColumns({c: uint(c, strict=strict, assume_stripped=assume_stripped) for c in cols})
 
 
-def yes_no_flags(df: DataFrame, cols: Sequence[str] = YES_NO) -> DataFrame:
+def yes_no_flags(df: DataFrame, cols: Sequence[str] = YES_NO, assume_stripped: bool = False) -> DataFrame:
     """yes -> 1, no -> 0, anything else NULL, ignoring case and padding."""
-    return df.withColumns({c: yes_no(c) for c in cols})
+    return df.withColumns({c: yes_no(c, assume_stripped) for c in cols})
 
 
 def parse_event_times(df: DataFrame, col: str = "interaction_timestamp") -> DataFrame:
@@ -133,8 +141,8 @@ def clean_columns(raw: DataFrame) -> DataFrame:
     df = rename_raw_columns(raw)
     df = nullify_sentinels(df)
     df = title_case(df)
-    df = cast_unsigned(df, UNSIGNED)
-    df = yes_no_flags(df)
+    df = cast_unsigned(df, UNSIGNED, assume_stripped=True)
+    df = yes_no_flags(df, assume_stripped=True)
     df = parse_event_times(df)
     return df.select(*STAGED_COLUMNS)
 

@@ -41,6 +41,7 @@ from cratedigger.sources.storage import (
     new_run_dir,
     read_feedback_json,
     read_table,
+    spread,
     write_feedback_json,
 )
 
@@ -55,7 +56,7 @@ def utc(spark: SparkSession) -> SparkSession:
 
 
 def logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(utc(spark), data_dir, "feedback_logs", RAW_FEEDBACK_LOGS)
+    return spread(read_table(utc(spark), data_dir, "feedback_logs", RAW_FEEDBACK_LOGS))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

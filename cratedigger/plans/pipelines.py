@@ -144,11 +144,9 @@ def restage_with_new_rows(warehouse: Warehouse, new_raw: DataFrame, batch_ids: S
     again, checkpointed to cut the read of the partitions it replaces, and
     written back over those partitions only.
     """
-    spark = warehouse.spark
     old = warehouse.read_staged().where(F.col("batch_id").isin(*batch_ids))
     merged = dedup_events(clean_columns(new_raw).unionByName(old)).checkpoint()
     overwrite_partitions(merged, warehouse.staged_path)
-    del spark
     return warehouse.read_staged().where(F.col("batch_id").isin(*batch_ids))
 
 
@@ -175,14 +173,18 @@ def load_staged(
     tag: str,
     collapse_anonymous: bool = False,
     buckets: int = ID_BUCKETS,
+    profiles: DataFrame | None = None,
 ) -> None:
     """Append the facts of staged batches (replacing their partitions) and then
-    upsert the user dimension into a new snapshot."""
+    upsert the user dimension into a new snapshot.
+
+    ``profiles`` overrides the users' latest profiles (by default taken from
+    ``staged``), for callers that see batches out of order."""
     start_after = max_feedback_id(warehouse, batch_ids)
     facts = append_feedback_fact(staged, start_after, collapse_anonymous, buckets)
     overwrite_partitions(facts, warehouse.fact_path)
 
-    profiles = latest_profiles(staged)
+    profiles = profiles if profiles is not None else latest_profiles(staged)
     all_facts = warehouse.read_facts().join(profiles.select("user_id"), "user_id", "left_semi")
     source = user_upsert_source(profiles, user_interaction_span(all_facts, calendar))
     users = warehouse.users

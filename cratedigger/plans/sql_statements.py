@@ -571,6 +571,18 @@ j AS (
 )
 SELECT * FROM j WHERE len(changed) > 0"""
 
+STREAM_DEVICE_TOTALS_SQL = f"""WITH {CLEAN_FEEDBACK_CTE}
+SELECT device_type, count(*) AS events,
+       CAST(sum(CASE WHEN purchased = 1 THEN 1 ELSE 0 END) AS BIGINT) AS purchases,
+       CAST(sum(CASE WHEN added_to_wantlist = 1 THEN 1 ELSE 0 END) AS BIGINT) AS wantlist_adds,
+       CAST(coalesce(sum(n_recs_purchased), 0) AS BIGINT) AS items_purchased
+FROM clean GROUP BY 1"""
+
+STREAM_DEDUP_EVENTS_SQL = f"""WITH {CLEAN_FEEDBACK_CTE}
+SELECT session_id, user_id, interaction_timestamp, email, min(batch_id) AS first_batch_id,
+       count(DISTINCT batch_id) AS deliveries
+FROM clean GROUP BY 1, 2, 3, 4"""
+
 WRITE_FEEDBACK_JSON_SQL = """
 SELECT * EXCLUDE (file_name) FROM feedback_logs"""
 
@@ -622,4 +634,8 @@ def statements() -> dict[str, str]:
         "hourly_event_counts": HOURLY_EVENT_COUNTS_SQL,
         "user_profile_changes": USER_PROFILE_CHANGES_SQL,
         "write_feedback_json": WRITE_FEEDBACK_JSON_SQL,
+        "stream_user_dim": REFRESH_USER_DIM_SQL,
+        "stream_hourly_event_counts": HOURLY_EVENT_COUNTS_SQL,
+        "stream_device_totals": STREAM_DEVICE_TOTALS_SQL,
+        "stream_dedup_events": STREAM_DEDUP_EVENTS_SQL,
     }

@@ -81,6 +81,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when a scan yields fewer partitions than the
+    session has cores (a small file with one row group is read by one task).
+
+    Large inputs already arrive in many splits and pass through unchanged, so
+    this adds a shuffle only where it is cheap and buys parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_release_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The raw release catalog, list columns included."""
     return spark.read.parquet(path)
@@ -111,9 +124,15 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_b
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "batch_id") -> None:
-    """Replace only the partitions that ``df`` holds rows for; others stay."""
+    """Replace only the partitions that ``df`` holds rows for; others stay.
+
+    The rebalance hint clusters rows by partition value before the write, so
+    each batch folder gets a few files instead of one per task, while adaptive
+    execution still splits a very large batch over several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
