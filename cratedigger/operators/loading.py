@@ -111,6 +111,25 @@ def assign_surrogate_ids(rows: DataFrame, start_after: int, buckets: int = ID_BU
     return ided.select(*FACT_COLUMNS)
 
 
+def dense_index(df: DataFrame, order: list[str], buckets: int = ID_BUCKETS, name: str = "_index") -> DataFrame:
+    """Number rows 0, 1, 2, ... without gaps, in parallel.
+
+    Rows are hashed into buckets, buckets are counted (a table of at most
+    ``buckets`` rows), a running sum gives each bucket its first number, and
+    ``row_number`` runs inside each bucket ordered by ``order``. The numbering is
+    repeatable; it follows (bucket, order), not the global value order.
+    """
+    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets)))
+    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = counts.select("_bucket", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    numbered = keyed.withColumn("_rn", F.row_number().over(within)).join(offsets, "_bucket", "inner")
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_rn") - 1).cast("long")).drop(
+        "_bucket", "_rn", "_offset"
+    )
+
+
 def append_feedback_fact(
     staged: DataFrame, start_after: int, collapse_anonymous: bool = False, buckets: int = ID_BUCKETS
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from cratedigger.functions.expressions import (
     release_id_from_url,
     uint,
 )
-from cratedigger.operators import reports
+from cratedigger.operators import graph, reports
 from cratedigger.operators.cleaning import clean_feedback
 from cratedigger.operators.dimensions import (
     date_dim,
@@ -27,6 +27,7 @@ from cratedigger.operators.dimensions import (
     styles_dim,
 )
 from cratedigger.operators.loading import latest_profiles, user_interaction_span
+from cratedigger.operators.synthetic import inject_duplicates, inject_missing_values, synthesize_feedback
 from cratedigger.plans.pipelines import (
     Warehouse,
     build_catalog,
@@ -41,6 +42,7 @@ from cratedigger.sources.storage import (
     new_run_dir,
     read_feedback_json,
     read_table,
+    scratch_root,
     spread,
     write_feedback_json,
 )
@@ -549,3 +551,50 @@ def write_feedback_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*[c for c in RAW_FEEDBACK_LOGS.fieldNames() if c != "file_name"])
 
 
+
+
+# --------------------------------------------------------------------------- test data
+
+
+def synthesize_feedback_job(spark: SparkSession, data_dir: str, rows_per_release: int = 8, seed: int = 42) -> DataFrame:
+    """A seeded raw event table drawn from the release and place lookups, with
+    ``rows_per_release`` events per catalog row (so it grows with the catalog)."""
+    releases = catalog(spark, data_dir)
+    places = read_table(spark, data_dir, "place_names")
+    n = releases.count() * rows_per_release
+    return synthesize_feedback(spark, releases, places, n, seed)
+
+
+def inject_missing_values_job(spark: SparkSession, data_dir: str, rate: float = 0.0625, seed: int = 7) -> DataFrame:
+    """The raw logs with one scalar field blanked in about ``rate`` of rows."""
+    return inject_missing_values(logs(spark, data_dir), rate, seed)
+
+
+def inject_duplicates_job(spark: SparkSession, data_dir: str, lo: float = 0.025, hi: float = 0.10, seed: int = 11) -> DataFrame:
+    """The raw logs plus exact copies of a random share of rows."""
+    return inject_duplicates(logs(spark, data_dir), lo, hi, seed)
+
+
+# --------------------------------------------------------------------------- sketches and graphs
+
+
+def approx_distinct_users_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.approx_distinct_users_per_day(fact_history(spark, data_dir), date_dim(spark))
+
+
+def approx_session_length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.approx_session_length_quantiles(fact_history(spark, data_dir))
+
+
+def approx_top_releases_job(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return graph.top_releases_in_stream(cleaned(spark, data_dir), k)
+
+
+def user_release_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    scratch_root(spark)
+    return graph.user_release_components(fact_history(spark, data_dir))
+
+
+def release_graph_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    scratch_root(spark)
+    return graph.release_graph_rank(fact_history(spark, data_dir))
