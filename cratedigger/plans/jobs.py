@@ -17,7 +17,7 @@ from cratedigger.functions.expressions import (
     release_id_from_url,
     uint,
 )
-from cratedigger.operators import graph, reports
+from cratedigger.operators import graph, models, reports
 from cratedigger.operators.cleaning import clean_feedback
 from cratedigger.operators.dimensions import (
     date_dim,
@@ -598,3 +598,22 @@ def user_release_components_job(spark: SparkSession, data_dir: str) -> DataFrame
 def release_graph_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scratch_root(spark)
     return graph.release_graph_rank(fact_history(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- models
+
+
+def negative_feedback_classifier_job(spark: SparkSession, data_dir: str, seed: int = 5) -> DataFrame:
+    """Fill in negative-versus-positive feedback where the label is missing."""
+    return models.negative_feedback_classifier(fact_history(spark, data_dir), seed)
+
+
+def user_segments_job(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 3) -> DataFrame:
+    """A few behaviour segments of users, for reporting."""
+    return models.user_segments(fact_history(spark, data_dir), k, seed)
+
+
+def purchase_propensity_model_job(spark: SparkSession, data_dir: str, seed: int = 9) -> DataFrame:
+    """Purchase probability of every fact row with a known outcome."""
+    scored, _ = models.purchase_propensity(fact_history(spark, data_dir), user_snapshot(spark, data_dir), seed)
+    return scored
