@@ -31,4 +31,4 @@ def test_dirtying_shares(spark, small_dir):
     dup = inject_duplicates(raw, 0.05, 0.05, seed=4)
     extra = dup.count() - n
     assert abs(extra / n - 0.05) < 0.03
-    assert dup.exceptAll(raw).count() == 0
+    assert dup.subtract(raw).count() == 0  # every extra row copies an input row
