@@ -102,7 +102,7 @@ def user_release_components(facts: DataFrame, max_rounds: int = 100, checkpoint_
 
 
 def release_graph_rank(
-    facts: DataFrame, damping: float = 0.85, max_rounds: int = 200, tolerance: float = 1e-5, checkpoint_every: int = 5
+    facts: DataFrame, damping: float = 0.85, max_rounds: int = 200, tolerance: float = 1e-4, checkpoint_every: int = 5
 ) -> DataFrame:
     """PageRank of release nodes in the undirected user-release graph.
 
