@@ -57,8 +57,14 @@ def utc(spark: SparkSession) -> SparkSession:
 # --------------------------------------------------------------------------- inputs
 
 
+def raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw logs as stored; loaders filter batches at the scan and spread
+    only the rows they keep."""
+    return read_table(utc(spark), data_dir, "feedback_logs", RAW_FEEDBACK_LOGS)
+
+
 def logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(utc(spark), data_dir, "feedback_logs", RAW_FEEDBACK_LOGS))
+    return spread(raw_logs(spark, data_dir))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +105,7 @@ def clean_feedback_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_feedback_batch_job(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
     """Stage one hour batch (default: the latest) and return its staged rows."""
-    raw = logs(spark, data_dir)
+    raw = raw_logs(spark, data_dir)
     batch_id = batch_id or latest_batch(raw)
     wh = Warehouse(spark, new_run_dir(spark, "staging"))
     if batch_id is None:
@@ -110,29 +116,29 @@ def stage_feedback_batch_job(spark: SparkSession, data_dir: str, batch_id: str |
 def load_feedback_batch_job(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
     """Load one hour batch (default: the latest) onto the fact history; return the
     fact rows appended for it."""
-    raw = logs(spark, data_dir)
+    raw = raw_logs(spark, data_dir)
     batch_id = batch_id or latest_batch(raw)
     wh = new_warehouse(spark, data_dir)
     load_batches(wh, raw, [batch_id])
     return wh.read_facts().where(F.col("batch_id") == batch_id)
 
 
-def load_all_feedback_job(spark: SparkSession, data_dir: str, chunk_size: int = 64) -> DataFrame:
+def load_all_feedback_job(spark: SparkSession, data_dir: str, chunk_size: int = 128) -> DataFrame:
     """Backfill every batch onto the fact history; return the whole fact table."""
     wh = new_warehouse(spark, data_dir)
-    return load_all_feedback(wh, logs(spark, data_dir), chunk_size)
+    return load_all_feedback(wh, raw_logs(spark, data_dir), chunk_size)
 
 
-def refresh_user_dim_job(spark: SparkSession, data_dir: str, chunk_size: int = 64) -> DataFrame:
+def refresh_user_dim_job(spark: SparkSession, data_dir: str, chunk_size: int = 128) -> DataFrame:
     """Backfill every batch and return the user dimension left behind."""
     wh = new_warehouse(spark, data_dir)
-    load_all_feedback(wh, logs(spark, data_dir), chunk_size)
+    load_all_feedback(wh, raw_logs(spark, data_dir), chunk_size)
     return wh.users.read()
 
 
 def upsert_user_dim_job(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
     """Load one batch (default: the latest) and return the upserted user dimension."""
-    raw = logs(spark, data_dir)
+    raw = raw_logs(spark, data_dir)
     batch_id = batch_id or latest_batch(raw)
     wh = new_warehouse(spark, data_dir)
     load_batches(wh, raw, [batch_id])

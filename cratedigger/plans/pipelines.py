@@ -41,6 +41,7 @@ from cratedigger.sources.storage import (
     overwrite_partitions,
     path_exists,
     replace_table,
+    spread,
 )
 
 STAGING_VIEW = "feedback_stg_tmp"
@@ -131,7 +132,7 @@ def stage_batches(warehouse: Warehouse, raw: DataFrame, batch_ids: Sequence[str]
     spark = warehouse.spark
     if not batch_ids:
         return spark.createDataFrame([], STAGED_FEEDBACK)
-    staged = dedup_events(clean_columns(batch_files(raw, batch_ids)))
+    staged = dedup_events(clean_columns(spread(batch_files(raw, batch_ids))))
     overwrite_partitions(staged, warehouse.staged_path)
     return warehouse.read_staged().where(F.col("batch_id").isin(*batch_ids))
 
@@ -240,7 +241,7 @@ def loaded_through(warehouse: Warehouse) -> str:
 def load_all_feedback(
     warehouse: Warehouse,
     raw: DataFrame,
-    chunk_size: int = 64,
+    chunk_size: int = 128,
     calendar: DataFrame | None = None,
 ) -> DataFrame:
     """Backfill every batch of ``raw`` not loaded yet, in ascending order, and

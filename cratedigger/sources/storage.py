@@ -90,7 +90,9 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hash of the whole row: as even as round robin, and repeatable on a
+        # retry without the sort that round robin needs for that.
+        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
     return df
 
 
