@@ -623,3 +623,8 @@ def purchase_propensity_model_job(spark: SparkSession, data_dir: str, seed: int
     """Purchase probability of every fact row with a known outcome."""
     scored, _ = models.purchase_propensity(fact_history(spark, data_dir), user_snapshot(spark, data_dir), seed)
     return scored
+
+
+def release_recommendations_als_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top ``k`` unseen releases per user from implicit-feedback ALS."""
+    return models.release_recommendations(fact_history(spark, data_dir), k)

@@ -81,3 +81,13 @@ def test_quantiles_are_observed_values(spark, small_dir):
     durations = {r[0] for r in facts.select("session_duration").collect()}
     for r in out:
         assert {r["p50"], r["p90"], r["p99"]} <= durations
+
+
+def test_recommendations_are_unseen_and_at_most_k(spark, small_dir):
+    facts = jobs.fact_history(spark, small_dir)
+    recs = models.release_recommendations(facts, k=5, max_iter=5).persist()
+    seen = facts.select("user_id", F.col("input_release_id").alias("release_id")).distinct()
+    assert recs.join(seen, ["user_id", "release_id"]).count() == 0
+    assert recs.groupBy("user_id").count().agg(F.max("count")).first()[0] <= 5
+    ranks = recs.groupBy("user_id").agg(F.collect_list("rank").alias("r")).collect()
+    assert all(sorted(r["r"]) == list(range(1, len(r["r"]) + 1)) for r in ranks)
