@@ -17,7 +17,7 @@ from cratedigger.functions.expressions import (
     release_id_from_url,
     uint,
 )
-from cratedigger.operators import graph, models, reports
+from cratedigger.operators import graph, models, reports, similarity
 from cratedigger.operators.cleaning import clean_feedback
 from cratedigger.operators.dimensions import (
     date_dim,
@@ -628,3 +628,8 @@ def purchase_propensity_model_job(spark: SparkSession, data_dir: str, seed: int
 def release_recommendations_als_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` unseen releases per user from implicit-feedback ALS."""
     return models.release_recommendations(fact_history(spark, data_dir), k)
+
+
+def release_similarity_top10_job(spark: SparkSession, data_dir: str, heavy_threshold: int = 64) -> DataFrame:
+    """Ten most similar releases per release by shared buyers (exact Jaccard)."""
+    return similarity.release_similarity_top(fact_history(spark, data_dir), 10, heavy_threshold)
