@@ -95,3 +95,68 @@ def release_similarity_top(facts: DataFrame, k: int = 10, heavy_threshold: int =
         F.col("a").alias("release_id"), F.col("rank").cast("int").alias("rank"), F.col("b").alias("neighbour_id"),
         "jaccard",
     )
+
+
+def similar_release_pairs(facts: DataFrame, threshold: float = 0.5, heavy_threshold: int = 64) -> DataFrame:
+    """Pairs ``release_a < release_b`` whose buyer Jaccard is at least
+    ``threshold``, with that Jaccard.
+
+    Same split as ``release_similarity_top``: light pairs come from the bounded
+    self-join; for heavy-only pairs, ``h / (n_a + n_b - h) >= t`` is the bound
+    ``n_b <= h (1 + t) / t - n_a`` on the other release's buyer count, so inside
+    a signature group (ranked by buyers) only a prefix qualifies and is exploded.
+    The values are exact, so the estimate error is zero and nothing is missed.
+    """
+    pairs = buyers(facts).persist()
+    deg = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
+    n = pairs.groupBy("release_id").agg(F.count(F.lit(1)).alias("n"))
+    tagged = pairs.join(deg, "user_id")
+    light = tagged.where(F.col("deg") <= heavy_threshold).select("user_id", "release_id")
+    heavy = tagged.where(F.col("deg") > heavy_threshold).select("user_id", "release_id")
+    sig = heavy.groupBy("release_id").agg(F.array_sort(F.collect_set("user_id")).alias("sig"))
+    n_sig = n.join(sig, "release_id", "left").withColumn("sig", F.coalesce("sig", F.array().cast("array<string>")))
+
+    la = light.select("user_id", F.col("release_id").alias("a"))
+    lb = light.select("user_id", F.col("release_id").alias("b"))
+    c_light = la.join(lb, "user_id").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("c_light")
+    )
+    side_a = n_sig.select(F.col("release_id").alias("a"), F.col("n").alias("n_a"), F.col("sig").alias("sig_a"))
+    side_b = n_sig.select(F.col("release_id").alias("b"), F.col("n").alias("n_b"), F.col("sig").alias("sig_b"))
+    light_pairs = (
+        c_light.join(side_a, "a").join(side_b, "b")
+        .withColumn("c", F.col("c_light") + F.size(F.array_intersect("sig_a", "sig_b")))
+        .select("a", "b", "c", "n_a", "n_b")
+    ).persist()
+
+    groups = n_sig.where(F.size("sig") > 0)
+    ranked = groups.withColumn(
+        "r", F.row_number().over(Window.partitionBy("sig").orderBy("n", "release_id"))
+    ).select("sig", "r", F.col("release_id").alias("b"), F.col("n").alias("n_b"))
+    # Per group and buyer count: how many members have at most that many buyers.
+    prefix = ranked.groupBy("sig", "n_b").agg(F.max("r").alias("upto"))
+    members = groups.select("sig", F.explode("sig").alias("user_id")).distinct()
+    a_groups = (
+        groups.select(F.col("release_id").alias("a"), F.col("n").alias("n_a"), F.col("sig").alias("sig_a"),
+                      F.explode("sig").alias("user_id"))
+        .join(members, "user_id")
+        .select("a", "n_a", "sig_a", "sig")
+        .distinct()
+        .withColumn("h", F.size(F.array_intersect("sig_a", "sig")))
+        .withColumn("bound", F.floor(F.col("h") * F.lit((1 + threshold) / threshold) - F.col("n_a")))
+    )
+    reach = a_groups.join(prefix, "sig").where(F.col("n_b") <= F.col("bound")).groupBy("a", "n_a", "sig", "h").agg(
+        F.max("upto").alias("upto")
+    )
+    heavy_pairs = (
+        reach.select("a", "n_a", "sig", "h", F.explode(F.sequence(F.lit(1), F.col("upto"))).alias("r"))
+        .join(ranked, ["sig", "r"])
+        .where(F.col("a") < F.col("b"))
+        .select("a", "b", F.col("h").alias("c"), "n_a", "n_b")
+        .join(light_pairs.select("a", "b"), ["a", "b"], "left_anti")
+    )
+    both = light_pairs.unionByName(heavy_pairs)
+    scored = both.withColumn("est_jaccard", F.col("c") / (F.col("n_a") + F.col("n_b") - F.col("c")))
+    return scored.where(F.col("est_jaccard") >= threshold).select(
+        F.col("a").alias("release_a"), F.col("b").alias("release_b"), "est_jaccard"
+    )

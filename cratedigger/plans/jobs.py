@@ -633,3 +633,8 @@ def release_recommendations_als_job(spark: SparkSession, data_dir: str, k: int =
 def release_similarity_top10_job(spark: SparkSession, data_dir: str, heavy_threshold: int = 64) -> DataFrame:
     """Ten most similar releases per release by shared buyers (exact Jaccard)."""
     return similarity.release_similarity_top(fact_history(spark, data_dir), 10, heavy_threshold)
+
+
+def approx_similar_release_pairs_job(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Release pairs with strongly overlapping buyers (Jaccard at least 0.5)."""
+    return similarity.similar_release_pairs(fact_history(spark, data_dir), threshold)

@@ -41,3 +41,37 @@ def test_hot_buyer_with_tied_releases(spark):
     expected = brute_force_top([tuple(r) for r in S.buyers(facts).collect()])
     got = {(r[0], r[1]): (r[2], r[3]) for r in S.release_similarity_top(facts, 10, 5).collect()}
     assert got == expected
+
+
+def brute_force_pairs(pairs, threshold):
+    by_release = defaultdict(set)
+    for user, release in pairs:
+        by_release[release].add(user)
+    out = {}
+    rels = sorted(by_release)
+    for i, a in enumerate(rels):
+        for b in rels[i + 1:]:
+            inter = len(by_release[a] & by_release[b])
+            j = inter / len(by_release[a] | by_release[b])
+            if inter and j >= threshold:
+                out[(a, b)] = j
+    return out
+
+
+@pytest.mark.parametrize("threshold", [1, 3, 1000])
+def test_similar_pairs_match_brute_force(spark, small_dir, threshold):
+    facts = jobs.fact_history(spark, small_dir)
+    expected = brute_force_pairs([tuple(r) for r in S.buyers(facts).collect()], 0.5)
+    got = {(r[0], r[1]): r[2] for r in S.similar_release_pairs(facts, 0.5, threshold).collect()}
+    assert set(got) == set(expected)
+    assert all(abs(got[key] - j) < 1e-12 for key, j in expected.items())
+
+
+def test_similar_pairs_with_hot_buyer(spark):
+    # Made-up purchases: one buyer bought every release; releases 1-3 have no other buyer.
+    rows = [(i, "hot", r, 1) for i, r in enumerate(range(1, 12))]
+    rows += [(100 + r, f"u{r}", r, 1) for r in range(4, 12)] + [(200, "u4", 5, 1)]
+    facts = spark.createDataFrame(rows, "feedback_id long, user_id string, input_release_id long, purchased int")
+    expected = brute_force_pairs([tuple(r) for r in S.buyers(facts).collect()], 0.5)
+    got = {(r[0], r[1]): r[2] for r in S.similar_release_pairs(facts, 0.5, 5).collect()}
+    assert set(got) == set(expected) and (1, 2) in got
