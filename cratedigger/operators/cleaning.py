@@ -95,7 +95,7 @@ def nullify_sentinels(df: DataFrame, exclude: Iterable[str] = LINEAGE) -> DataFr
 
     Stripping is its own projection: the sentinel test then reads the stripped
     column twice, and Catalyst keeps the two projections apart rather than
-    computing the strip again for each reference.
+    computing the strip again for each use.
     """
     skip = set(exclude)
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in skip]

@@ -630,7 +630,7 @@ def release_recommendations_als_job(spark: SparkSession, data_dir: str, k: int =
     return models.release_recommendations(fact_history(spark, data_dir), k)
 
 
-def release_similarity_top10_job(spark: SparkSession, data_dir: str, heavy_threshold: int = 64) -> DataFrame:
+def release_neighbours_job(spark: SparkSession, data_dir: str, heavy_threshold: int = 64) -> DataFrame:
     """Ten most similar releases per release by shared buyers (exact Jaccard)."""
     return similarity.release_similarity_top(fact_history(spark, data_dir), 10, heavy_threshold)
 
