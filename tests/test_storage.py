@@ -52,3 +52,23 @@ def test_snapshots_never_overwrite_the_one_read(spark):
     table.write(current.withColumn("v", current["v"] + 1))
     assert [tuple(r) for r in table.read().collect()] == [("a", 2)]
     assert len(table.versions()) == 2
+
+
+def test_release_ids_from_csv(spark):
+    from cratedigger.sources.storage import read_release_ids_csv
+
+    folder = new_run_dir(spark, "csv")
+    spark.createDataFrame([("12",), ("x",), ("7",)], "release_id string").write.option("header", True).csv(folder)
+    got = sorted((r[0] is None, r[0]) for r in read_release_ids_csv(spark, folder).collect())
+    assert got == [(False, 7), (False, 12), (True, None)]
+
+
+def test_ensure_table_creates_once(spark):
+    from cratedigger.sources.storage import ensure_table
+
+    path = f"{new_run_dir(spark, 'ensure')}/t"
+    schema = _struct("k string, batch_id string")
+    ensure_table(spark, path, schema, ["batch_id"])
+    spark.createDataFrame([("a", "b1")], schema).write.mode("append").partitionBy("batch_id").parquet(path)
+    ensure_table(spark, path, schema, ["batch_id"])
+    assert spark.read.schema(schema).parquet(path).count() == 1
