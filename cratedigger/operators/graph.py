@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratedigger.operators.reports import facts_on_calendar
+from cratedigger.sources.storage import cut_lineage
 
 
 def approx_distinct_users_per_day(facts: DataFrame, calendar: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -65,6 +66,38 @@ def feedback_edges(facts: DataFrame) -> DataFrame:
     )
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """The component of each node of ``links`` (src, dst), as (node, component):
+    the smallest node that a chain of links reaches.
+
+    Each round hooks every node's larger neighbours, then its smaller ones, to the
+    least of them, until all nodes point at the least of their component. Long
+    chains shrink by a constant factor a round, so few rounds are needed, and the
+    loop ends only when nothing changes. Links with a null end are left out.
+    """
+
+    def hook(pairs: DataFrame, least: DataFrame) -> DataFrame:
+        moved = pairs.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        return moved.where("a != b")
+
+    up = links.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+    links = cut_lineage(up.where("a != b").distinct())
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = hook(both.where("b > a"), least).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = hook(large, least).unionByName(least.select("a", F.col("m").alias("b")))
+        links = cut_lineage(small.distinct())
+        new = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if new == state:
+            break
+        state = new
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
 def user_release_components(facts: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
     """Connected components of the user-release graph, labelled by their least
     user_id, with the number of users and releases in each.

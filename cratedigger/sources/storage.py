@@ -46,6 +46,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` kept in the shared checkpoint folder, so that nothing
+    before them runs again and a lost executor loses none of them."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
