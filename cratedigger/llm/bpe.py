@@ -176,7 +176,7 @@ class WordBpe:
             while len(level) > 1:
                 level = [self._join(*level[k : k + 2]) for k in range(0, len(level), 2)]
             out.append(level[0][1])
-        return Ragged.of(out)
+        return Ragged(np.concatenate(out), [len(x) for x in out])
 
     def decode(self, ids: Ragged) -> list[str]:
         """Text of each row of ids, special tokens included."""
