@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -182,6 +182,15 @@ def _word_scores(lexicon: DataFrame, model: bytes, pieces: dict[int, float], tot
     return lexicon.select("word", "n").mapInArrow(run, "word string, n bigint, log_p double")
 
 
+def _most_frequent(lexicon: DataFrame, most: int) -> DataFrame:
+    """All words from some count up, as many as fit ``most``. A table of how many
+    words have each count tells where to cut, so nothing is sorted."""
+    by_count = Window.orderBy(F.desc("n"))
+    sizes = lexicon.where("n > 0").groupBy("n").count().withColumn("so_far", F.sum("count").over(by_count))
+    cut = sizes.where(F.col("so_far") <= most).agg(F.min("n")).first()[0]
+    return lexicon.where(F.col("n") >= cut) if cut is not None else lexicon.limit(0)
+
+
 def score_documents(docs: DataFrame, held_out: Column, model: bytes, head_words: int = HEAD_WORDS) -> DataFrame:
     """Score all whole texts with a model trained on those that aren't held out.
 
@@ -200,7 +209,7 @@ def score_documents(docs: DataFrame, held_out: Column, model: bytes, head_words:
     words, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
     totals = Totals(n_docs, words + n_docs, distinct + (n_docs > 0), once)
     lexicon = cut_lineage(_word_scores(counts, model, _piece_counts(counts, model), totals))
-    top = lexicon.orderBy(F.desc("n"), "word").limit(head_words).toArrow()
+    top = _most_frequent(lexicon, head_words).toArrow()
     head = {c: top.column(c).combine_chunks() for c in ("word", "n", "log_p")}
     end_log_p = float(np.log10((1 - totals.new) * max(n_docs, 1) / max(totals.tokens, 1)))
 
