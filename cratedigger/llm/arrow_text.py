@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that an operator works on at once; a longer text goes alone.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_bytes(texts: pa.Array) -> np.ndarray:
@@ -25,6 +25,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
         yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 #: The bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -28,6 +29,8 @@ from cratedigger.llm.arrow_text import slices, split_words
 
 #: Texts of more characters than this are halved.
 PIECE_CHARS = 16_384
+#: Threads that encode the pieces of a task side by side. Tasks share the machine.
+THREADS = 2
 #: Characters on each side of a join that are encoded anew at first.
 WINDOW_CHARS = 64
 
@@ -81,6 +84,8 @@ class WordBpe:
     """
 
     def __init__(self, spec: str, piece_chars: int = PIECE_CHARS):
+        # Read when the library starts its threads: each one holds memory of its own.
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
