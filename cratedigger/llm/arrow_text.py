@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that an operator works on at once; a longer text goes alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 
 
 def text_bytes(texts: pa.Array) -> np.ndarray:

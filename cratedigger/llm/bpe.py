@@ -17,13 +17,14 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from cratedigger.llm.arrow_text import slices, split_words
 
@@ -40,6 +41,8 @@ WINDOW_CHARS = 64
 _LETTERS_THEN_MARKS = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 #: Lower-case Latin letters: one word to the tokenizer, whatever stands around.
 _PLAIN = "^[a-zß-öø-ÿ]+$"
+#: Distinct plain words whose ids a worker keeps, at most.
+MEMORY_WORDS = 400_000
 #: So many plain words are encoded as one text.
 _RUN = 512
 
@@ -89,35 +92,49 @@ class WordBpe:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Words of plain letters need no normalizing and no search for word limits.
+        self.plain = Tokenizer.from_str(spec)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.piece_chars = piece_chars
         self.window_chars = max([WINDOW_CHARS, *(2 * len(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())])
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocab.values()) + 1, dtype=bool)
         self.ends_word[[i for t, i in vocab.items() if t.endswith("</w>")]] = True
+        self.known, self.known_ids = pa.array([], pa.string()), Ragged(np.zeros(0, np.uint32), np.zeros(0, np.int64))
         probe = self.tokenizer.encode("a b", add_special_tokens=False).ids
         alone = [i for w in ("a", "b") for i in self.tokenizer.encode(w, add_special_tokens=False).ids]
         if probe != alone:
             raise ValueError("this tokenizer keeps white space; words can't be encoded one by one")
+        if not self.ends_word[alone].all():
+            raise ValueError("this tokenizer doesn't mark the ends of words")
 
     def _library(self, texts: list[str]) -> Ragged:
         return Ragged.of([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
+    def _plain(self, words: pa.Array) -> Ragged:
+        """Ids of distinct plain words: encoded in runs, told apart by the ids that
+        end a word, and remembered for the texts to come."""
+        at = pc.index_in(words, value_set=self.known)
+        new = words.filter(pc.is_null(at))
+        listed = new.to_pylist()
+        encoded = self.plain.encode_batch_fast([" ".join(listed[i : i + _RUN]) for i in range(0, len(listed), _RUN)], add_special_tokens=False)
+        flat = np.concatenate([self.known_ids.flat, *(np.array(e.ids, dtype=np.uint32) for e in encoded)])
+        ids = Ragged(flat, np.diff(np.flatnonzero(self.ends_word[flat]) + 1, prepend=0))
+        where = at.fill_null(-1).to_numpy().copy()
+        where[where < 0] = len(self.known) + np.arange(len(new))
+        if len(ids) <= MEMORY_WORDS:
+            self.known, self.known_ids = pa.concat_arrays([self.known, new]), ids
+        return ids.take(where)
+
     def _distinct(self, words: pa.Array) -> Ragged:
-        """Ids of words, each distinct one encoded once. Plain words are encoded
-        in runs and told apart by the ids that end a word."""
+        """Ids of words, each distinct one encoded once."""
         words = words.dictionary_encode()
         plain = pc.match_substring_regex(words.dictionary, _PLAIN)
-        runs = words.dictionary.filter(plain).to_pylist()
-        texts = [" ".join(runs[i : i + _RUN]) for i in range(0, len(runs), _RUN)]
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, dtype=np.uint32) for e in encoded)])
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(runs):
-            return self._library(words.dictionary.to_pylist()).take(words.indices.to_numpy())
-        rest = self._library(words.dictionary.filter(pc.invert(plain)).to_pylist())
-        both = Ragged(np.concatenate([ids, rest.flat]), np.concatenate([np.diff(ends, prepend=0), rest.lengths]))
+        ids, rest = self._plain(words.dictionary.filter(plain)), self._library(words.dictionary.filter(pc.invert(plain)).to_pylist())
+        both = Ragged(np.concatenate([ids.flat, rest.flat]), np.concatenate([ids.lengths, rest.lengths]))
         is_plain = plain.to_numpy(zero_copy_only=False)
-        at = np.where(is_plain, np.cumsum(is_plain) - 1, len(runs) + np.cumsum(~is_plain) - 1)
+        at = np.where(is_plain, np.cumsum(is_plain) - 1, len(ids) + np.cumsum(~is_plain) - 1)
         return both.take(at[words.indices.to_numpy()])
 
     def _words(self, words: pa.Array) -> Ragged:
@@ -188,6 +205,12 @@ class WordBpe:
         return self.tokenizer.decode_batch([ids[i].tolist() for i in range(len(ids))], skip_special_tokens=False)
 
 
+@lru_cache(maxsize=1)
+def word_bpe(spec: str) -> WordBpe:
+    """The coder of a worker process, kept from task to task."""
+    return WordBpe(spec)
+
+
 def tokenizer_spec(path: str) -> str:
     """The text of a tokenizers JSON file, for the functions that take a spec."""
     with open(path, encoding="utf-8") as file:
@@ -207,7 +230,7 @@ def bpe_round_trip(docs: DataFrame, spec: str, with_ids: bool = False) -> DataFr
     schema += ", ids array<int>, decoded string" if with_ids else ""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordBpe(spec)
+        coder = word_bpe(spec)
         for batch in (part for whole in batches for part in slices(whole)):
             ids = coder.encode(batch.column("text").to_pylist())
             decoded = coder.decode(ids)

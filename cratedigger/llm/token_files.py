@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedigger.llm.arrow_text import slices
-from cratedigger.llm.bpe import WordBpe
+from cratedigger.llm.bpe import word_bpe
 from cratedigger.sources.storage import new_run_dir
 
 MAX_BITS = 20
@@ -113,7 +113,7 @@ def _encoded(docs: DataFrame, spec: str) -> DataFrame:
     before the block in it, the documents' ids and lengths, and the token ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part, before = WordBpe(spec), TaskContext.get().partitionId(), 0
+        coder, part, before = word_bpe(spec), TaskContext.get().partitionId(), 0
         kind = "<u2" if len(coder.ends_word) <= 1 << 16 else "<u4"
         for batch in (s for whole in batches for s in slices(whole)):
             ids = coder.encode(batch.column("text").to_pylist())
