@@ -98,77 +98,67 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def user_release_components(facts: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
-    """Connected components of the user-release graph, labelled by their least
-    user_id, with the number of users and releases in each.
-
-    Min-label propagation: each release takes the least label of its users, each
-    user the least label of its releases (and its own). Both steps are grouped
-    aggregations with partial aggregation, so a very active user or a very
-    popular release is pre-reduced before the shuffle. Rounds stop when no label
-    changes.
-    """
-    edges = feedback_edges(facts).persist()
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id"))
-    for round_ in range(max_rounds):
-        release_label = edges.join(labels, "user_id").groupBy("release_id").agg(F.min("label").alias("rlabel"))
-        offered = edges.join(release_label, "release_id").groupBy("user_id").agg(F.min("rlabel").alias("offer"))
-        updated = labels.join(offered, "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
-        )
-        updated = updated.checkpoint() if (round_ + 1) % checkpoint_every == 0 else updated.persist()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels.unpersist()
-        labels = updated.select("user_id", "label")
-        if changed == 0:
-            break
-    release_label = edges.join(labels, "user_id").groupBy("release_id").agg(F.min("label").alias("label"))
-    sizes_u = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_users"))
-    sizes_r = release_label.groupBy("label").agg(F.count(F.lit(1)).alias("component_releases"))
-    out = labels.join(sizes_u, "label").join(sizes_r, "label", "left")
-    return out.select(
-        "user_id",
-        F.col("label").alias("component"),
-        "component_users",
-        F.coalesce("component_releases", F.lit(0)).cast("long").alias("component_releases"),
+def graph_nodes(facts: DataFrame) -> DataFrame:
+    """Every known user and release as one node: ``u:<user_id>`` or ``r:<release_id>``."""
+    users = facts.where("user_id is not null").select(F.concat(F.lit("u:"), "user_id").alias("node"))
+    releases = facts.where("input_release_id is not null").select(F.concat(F.lit("r:"), F.col("input_release_id").cast("string")).alias("node"))
+    return users.unionByName(releases).distinct()
+
+
+def graph_links(facts: DataFrame) -> DataFrame:
+    """Distinct links (src, dst) from the node of a user to that of a release."""
+    release = F.concat(F.lit("r:"), F.col("release_id").cast("string"))
+    return feedback_edges(facts).select(F.concat(F.lit("u:"), "user_id").alias("src"), release.alias("dst"))
+
+
+def user_release_components(facts: DataFrame) -> DataFrame:
+    """Connected components of the user-release graph, one row per user: the least
+    user_id of the component and how many users and releases it holds. A user
+    without any known release is a component alone."""
+    found = connected_components(graph_links(facts))
+    labels = cut_lineage(graph_nodes(facts).join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label")))
+    is_user = F.col("node").startswith("u:")
+    user_id = F.when(is_user, F.expr("substring(node, 3)"))
+    sizes = labels.groupBy("label").agg(
+        F.min(user_id).alias("component"), F.count_if(is_user).alias("component_users"), F.count_if(~is_user).alias("component_releases")
     )
+    return labels.where(is_user).join(sizes, "label").select(user_id.alias("user_id"), "component", "component_users", "component_releases")
 
 
-def release_graph_rank(
-    facts: DataFrame, damping: float = 0.85, max_rounds: int = 200, tolerance: float = 1e-4, checkpoint_every: int = 5
-) -> DataFrame:
+def release_graph_rank(facts: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, checkpoint_every: int = 5) -> DataFrame:
     """PageRank of release nodes in the undirected user-release graph.
 
     Every node passes its score in equal parts to its neighbours; a share
-    ``1 - damping`` is spread uniformly over all nodes. Power iteration runs until
-    no score changes by more than ``tolerance`` of itself in a round; the
-    remaining error is then below ``tolerance / (1 - damping)`` relative.
+    ``1 - damping`` is spread uniformly over all nodes, and so is the score of
+    nodes without neighbours. Power iteration runs until no score changes by more
+    than ``tolerance`` of itself in a round; the remaining error is then below
+    ``tolerance / (1 - damping)`` relative. Each round shrinks the change by the
+    damping factor, so the loop ends.
     """
-    pairs = feedback_edges(facts)
-    u = F.concat(F.lit("u:"), F.col("user_id"))
-    r = F.concat(F.lit("r:"), F.col("release_id").cast("string"))
-    edges = pairs.select(u.alias("src"), r.alias("dst")).unionByName(pairs.select(r.alias("src"), u.alias("dst")))
+    links = graph_links(facts)
+    edges = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    edges = edges.join(degree, "src").persist()
-    nodes = degree.select(F.col("src").alias("node"))
-    n = nodes.count()
+    edges = cut_lineage(edges.join(degree, "src"))
+    nodes = cut_lineage(graph_nodes(facts))
+    n, linked = nodes.count(), edges.select("src").distinct().count()
     if n == 0:
-        return pairs.select(F.col("release_id"), F.lit(0.0).alias("score")).limit(0)
-    scores = nodes.withColumn("score", F.lit(1.0 / n))
-    for round_ in range(max_rounds):
-        sent = edges.join(scores.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("score") / F.col("deg")).alias("incoming")
-        )
+        return nodes.select(F.lit(0).cast("long").alias("release_id"), F.lit(0.0).alias("score"))
+    # What every node gets besides its neighbours' parts. Nodes without neighbours
+    # get only this and give it back to all, which fixes it.
+    alone = (1 - damping) / n / (1 - damping * (n - linked) / n)
+    scores, round_ = nodes.withColumn("score", F.lit(1.0 / n)), 0
+    while True:
+        round_ += 1
+        sent = edges.join(scores.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.sum(F.col("score") / F.col("deg")).alias("incoming"))
         new = nodes.join(sent.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score")
+            "node", (F.lit(alone) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score")
         )
-        new = new.checkpoint() if (round_ + 1) % checkpoint_every == 0 else new.persist()
-        delta = new.join(scores.withColumnRenamed("score", "old"), "node").agg(
-            F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))
-        ).first()[0]
+        new = cut_lineage(new) if round_ % checkpoint_every == 0 else new.persist()
+        change = F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))
+        delta = new.join(scores.withColumnRenamed("score", "old"), "node").agg(change).first()[0]
         scores.unpersist()
         scores = new
-        if delta is not None and delta < tolerance:
+        if delta < tolerance:
             break
     releases = scores.where(F.col("node").startswith("r:"))
-    return releases.select(F.substring("node", 3, 1 << 20).cast("long").alias("release_id"), "score")
+    return releases.select(F.expr("cast(substring(node, 3) as bigint)").alias("release_id"), "score")

@@ -620,7 +620,7 @@ def user_segments_job(spark: SparkSession, data_dir: str, k: int = 4, seed: int
 
 
 def purchase_propensity_model_job(spark: SparkSession, data_dir: str, seed: int = 9) -> DataFrame:
-    """Purchase probability of every fact row with a known outcome."""
+    """Purchase probability of every fact row."""
     scored, _ = models.purchase_propensity(fact_history(spark, data_dir), user_snapshot(spark, data_dir), seed)
     return scored
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cratedigger.operators.cleaning import clean_columns, dedup_events
 from cratedigger.operators.dimensions import (
@@ -66,8 +67,24 @@ class Warehouse:
     def users(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.root}/user_dim", USER_DIM)
 
-    def table_path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def published(self, name: str, schema: StructType) -> SnapshotTable:
+        """A table that each build replaces whole."""
+        return SnapshotTable(self.spark, f"{self.root}/{name}", schema)
+
+    @property
+    def loads_path(self) -> str:
+        return f"{self.root}/finished_loads"
+
+    def finished_loads(self) -> set[str]:
+        """The batches whose load ran to its end: one short string per hour folder."""
+        if not path_exists(self.spark, self.loads_path):
+            return set()
+        return {r[0] for r in self.spark.read.schema("batch_id string").parquet(self.loads_path).distinct().collect()}
+
+    def finish_loads(self, batch_ids: Sequence[str]) -> None:
+        """Record that the facts and the users of these batches are in place."""
+        rows = self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
+        rows.coalesce(1).write.mode("append").parquet(self.loads_path)
 
     def read_staged(self) -> DataFrame:
         if not path_exists(self.spark, self.staged_path):
@@ -96,22 +113,23 @@ class Warehouse:
 
 def build_catalog(spark: SparkSession, raw_catalog: DataFrame, warehouse: Warehouse, **calendar) -> DataFrame:
     """Build and publish release_meta_dim, styles_dim, release_styles_bridge and
-    date_dim, each replacing its earlier version whole. Returns the row count
-    of each published table, read back from storage."""
-    releases = release_meta_with_styles(raw_catalog)
-    styles = styles_dim(raw_catalog)
-    replace_table(styles, warehouse.table_path("styles_dim"))
-    published_styles = spark.read.parquet(warehouse.table_path("styles_dim"))
-    replace_table(release_styles_bridge(raw_catalog, published_styles), warehouse.table_path("release_styles_bridge"))
-    replace_table(releases.select(*RELEASE_META_COLUMNS), warehouse.table_path("release_meta_dim"))
-    replace_table(date_dim(spark, **calendar), warehouse.table_path("date_dim"))
-    names = ["release_meta_dim", "styles_dim", "release_styles_bridge", "date_dim"]
-    counts = [
-        spark.read.parquet(warehouse.table_path(n)).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(n).alias("table_name"), "row_count"
-        )
-        for n in names
-    ]
+    date_dim. Each is a new snapshot that readers see once it is complete, so a
+    failed build leaves the earlier version in place. Returns the row count of
+    each published table, read back from storage."""
+
+    def publish(name: str, df: DataFrame) -> DataFrame:
+        table = warehouse.published(name, df.schema)
+        table.write(df)
+        return table.read()
+
+    styles = publish("styles_dim", styles_dim(raw_catalog))
+    tables = {
+        "release_meta_dim": publish("release_meta_dim", release_meta_with_styles(raw_catalog).select(*RELEASE_META_COLUMNS)),
+        "styles_dim": styles,
+        "release_styles_bridge": publish("release_styles_bridge", release_styles_bridge(raw_catalog, styles)),
+        "date_dim": publish("date_dim", date_dim(spark, **calendar)),
+    }
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in tables.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -204,7 +222,8 @@ def load_batches(
 
     The tables afterwards equal those of loading the batches one by one in
     ascending ``batch_id`` order. A replay of a loaded batch replaces its
-    partitions and gives it the ids it had.
+    partitions and numbers its rows above all others. Where a later batch is
+    loaded already, users keep their profile from the latest one they are in.
     """
     spark = warehouse.spark
     batch_ids = sorted(batch_ids)
@@ -212,11 +231,16 @@ def load_batches(
         return
     calendar = calendar if calendar is not None else date_dim(spark)
     staged = stage_batches(warehouse, raw, batch_ids)
+    profiles = None
+    if any(b > batch_ids[0] for b in warehouse.finished_loads()):
+        users = staged.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+        profiles = latest_profiles(warehouse.read_staged().join(users, "user_id", "left_semi"))
     staged.createOrReplaceTempView(STAGING_VIEW)
     try:
-        load_staged(warehouse, staged, batch_ids, calendar, tag=batch_ids[-1], collapse_anonymous=collapse_anonymous)
+        load_staged(warehouse, staged, batch_ids, calendar, batch_ids[-1], collapse_anonymous, profiles=profiles)
     finally:
         spark.catalog.dropTempView(STAGING_VIEW)
+    warehouse.finish_loads(batch_ids)
 
 
 def load_feedback_batch(warehouse: Warehouse, raw: DataFrame, batch_id: str, **kw) -> DataFrame:
@@ -230,14 +254,6 @@ def batch_ids_of(raw: DataFrame) -> list[str]:
     return sorted(r[0] for r in raw.select("batch_id").where(F.col("batch_id").isNotNull()).distinct().collect())
 
 
-def loaded_through(warehouse: Warehouse) -> str:
-    """Last batch whose load completed, as recorded by the newest user snapshot."""
-    last = warehouse.users.latest()
-    if last is None or last[1] in ("", "initial"):
-        return ""
-    return last[1]
-
-
 def load_all_feedback(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -249,12 +265,12 @@ def load_all_feedback(
 
     Batches are loaded in chunks of ``chunk_size`` consecutive batches; each chunk
     is one set-based load, equal to loading its batches one by one, and ends with
-    a new user snapshot tagged with its last batch. A restart resumes at the first
-    batch after the newest complete snapshot; a half-written chunk is replayed,
+    a new user snapshot tagged with its last batch. Every batch whose load hasn't
+    finished is loaded, whichever others have; a half-written chunk is replayed,
     which replaces its partitions.
     """
-    done = loaded_through(warehouse)
-    pending = [b for b in batch_ids_of(raw) if b > done]
+    done = warehouse.finished_loads()
+    pending = [b for b in batch_ids_of(raw) if b not in done]
     for i in range(0, len(pending), chunk_size):
         load_batches(warehouse, raw, pending[i : i + chunk_size], calendar)
     return warehouse.read_facts()

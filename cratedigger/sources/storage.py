@@ -12,9 +12,9 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from cratedigger.operators.cleaning import flatten_events, nest_events
 from cratedigger.schemas import NESTED_FEEDBACK, RAW_FEEDBACK_LOGS
@@ -197,21 +197,27 @@ class SnapshotTable:
 # --------------------------------------------------------------------------- raw events
 
 
+def batch_of_path(path: Column) -> Column:
+    """The hour batch of a landed file: the folder it lies in, ``<id>`` or
+    ``batch_id=<id>``; NULL for a folder of another name."""
+    return F.nullif(F.regexp_extract(path, r"/(?:batch_id=)?(\d{10})/[^/]*$", 1), F.lit(""))
+
+
 def write_feedback_json(flat: DataFrame, root: str) -> None:
     """Write raw events as nested JSON Lines, one folder per hour batch:
-    ``<root>/batch_id=<batch_id>/`` (the folder name carries the batch id, as
-    Spark's partition discovery reads it back).
+    ``<root>/<batch_id>/``. ``root`` must not exist yet.
 
     NULL fields are written as ``null`` so a reader sees every key. JSON Lines
-    files can be split, so later reads parallelise inside a file too.
+    files can be split, so later reads parallelise inside a file too. Spark names
+    the folders ``batch_id=<id>``; once all are complete they are renamed.
     """
     nested = nest_events(flat).drop("file_name")
-    (
-        nested.write.mode("overwrite")
-        .option("ignoreNullFields", False)
-        .partitionBy("batch_id")
-        .json(root)
-    )
+    nested.write.option("ignoreNullFields", False).partitionBy("batch_id").json(root)
+    fs, top = _fs(flat.sparkSession, root)
+    path = flat.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for name in list_subdirs(flat.sparkSession, root):
+        if name.startswith("batch_id=") and not fs.rename(path(top, name), path(top, name.removeprefix("batch_id="))):
+            raise OSError(f"couldn't rename {root}/{name}")
 
 
 def read_feedback_json(
@@ -222,15 +228,13 @@ def read_feedback_json(
 
     Age and ranks are declared as text, so numbers arrive as their text and a
     sentinel such as ``N/A`` survives. ``file_name`` comes from file metadata;
-    with ``with_batch_folder`` the ``batch_id`` comes from ``batch_id=<id>``
-    folder names.
+    with ``with_batch_folder`` the files of all folders below are read and
+    ``batch_id`` comes from the folder names.
     """
-    schema = NESTED_FEEDBACK
-    if with_batch_folder:
-        schema = StructType(NESTED_FEEDBACK.fields + [StructField("batch_id", StringType())])
-    reader = spark.read.schema(schema).option("multiLine", multi_line)
+    reader = spark.read.schema(NESTED_FEEDBACK).option("multiLine", multi_line).option("recursiveFileLookup", with_batch_folder)
     df = reader.json(list(paths) if not isinstance(paths, str) else paths)
-    return flatten_events(df.withColumn("file_name", F.col("_metadata.file_path")))
+    df = df.withColumn("file_name", F.col("_metadata.file_path"))
+    return flatten_events(df.withColumn("batch_id", batch_of_path(F.col("file_name"))) if with_batch_folder else df)
 
 
 def read_hour_batch(spark: SparkSession, logs_root: str, batch_id: str, suffix: str = "json") -> DataFrame:

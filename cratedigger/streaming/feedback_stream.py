@@ -27,18 +27,20 @@ from cratedigger.operators.dimensions import date_dim
 from cratedigger.operators.loading import latest_profiles
 from cratedigger.plans.pipelines import STAGING_VIEW, Warehouse, load_staged, restage_with_new_rows
 from cratedigger.schemas import NESTED_FEEDBACK
-from cratedigger.sources.storage import SnapshotTable
+from cratedigger.sources.storage import SnapshotTable, batch_of_path
 
 
 def raw_feedback_stream(spark: SparkSession, logs_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed JSON event files under ``<logs_root>/batch_id=<id>/`` as a stream of
-    flat raw rows, with a declared schema (a stream cannot infer one safely)."""
-    schema = StructType(NESTED_FEEDBACK.fields + [StructField("batch_id", StringType())])
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.json")
+    """Landed JSON event files under ``<logs_root>/<yyyyMMddHH>/`` (or
+    ``batch_id=<yyyyMMddHH>/``) as a stream of flat raw rows, with a declared
+    schema (a stream cannot infer one safely). A file in a folder of another name
+    stops the stream, rather than count as read."""
+    reader = spark.readStream.schema(NESTED_FEEDBACK).option("pathGlobFilter", "*.json").option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    nested = reader.json(logs_root)
-    return flatten_events(nested.withColumn("file_name", F.col("_metadata.file_path")))
+    nested = reader.json(logs_root).withColumn("file_name", F.col("_metadata.file_path"))
+    unknown = F.raise_error(F.concat(F.lit("no hour folder in the path of "), F.col("file_name"))).cast("string")
+    return flatten_events(nested.withColumn("batch_id", F.coalesce(batch_of_path(F.col("file_name")), unknown)))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -79,6 +81,7 @@ def load_feedback_stream(
             history = warehouse.read_staged().join(users, "user_id", "left_semi")
             staged.createOrReplaceTempView(STAGING_VIEW)
             load_staged(warehouse, staged, touched, calendar, tag=f"epoch{epoch_id}", profiles=latest_profiles(history))
+            warehouse.finish_loads(touched)
             spark.catalog.dropTempView(STAGING_VIEW)
         finally:
             batch.unpersist()

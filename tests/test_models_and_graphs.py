@@ -20,16 +20,24 @@ def test_classifier_scores_only_unlabelled_rows(spark, small_dir):
     assert out.where((F.col("p_negative") < 0) | (F.col("p_negative") > 1)).count() == 0
 
 
-def _edges(spark, small_dir):
-    return [tuple(r) for r in graph.feedback_edges(jobs.fact_history(spark, small_dir)).collect()]
+def _graph(facts):
+    """Nodes and edges of the feedback graph, taken from the fact rows themselves."""
+    rows = facts.select("user_id", "input_release_id").collect()
+    nodes = {("u", u) for u, _ in rows if u is not None} | {("r", r) for _, r in rows if r is not None}
+    return nodes, {(u, r) for u, r in rows if u is not None and r is not None}
+
+
+def test_long_chain_is_one_component(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(1_000)] + [(5_000, 5_001), (5_002, None)], "src int, dst int")
+    found = {r["node"]: r["component"] for r in graph.connected_components(chain).collect()}
+    assert found == {i: 0 for i in range(1_001)} | {5_000: 5_000, 5_001: 5_000}
 
 
 def test_components_match_union_find(spark, small_dir):
-    edges = _edges(spark, small_dir)
-    parent = {}
+    nodes, edges = _graph(jobs.fact_history(spark, small_dir))
+    parent = {n: n for n in nodes}
 
     def find(x):
-        parent.setdefault(x, x)
         while parent[x] != x:
             parent[x] = parent[parent[x]]
             x = parent[x]
@@ -54,8 +62,8 @@ def test_components_match_union_find(spark, small_dir):
 
 
 def test_pagerank_matches_power_iteration(spark, small_dir):
-    edges = _edges(spark, small_dir)
-    nodes = sorted({("u", u) for u, _ in edges} | {("r", r) for _, r in edges})
+    nodes, edges = _graph(jobs.fact_history(spark, small_dir))
+    nodes = sorted(nodes)
     index = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)
     adj = [[] for _ in range(n)]
@@ -68,6 +76,7 @@ def test_pagerank_matches_power_iteration(spark, small_dir):
         for i, nb in enumerate(adj):
             for j in nb:
                 y[j] += 0.85 * x[i] / len(nb)
+        y += 0.85 * sum(x[i] for i, nb in enumerate(adj) if not nb) / n
         x = y
     got = {r["release_id"]: r["score"] for r in graph.release_graph_rank(jobs.fact_history(spark, small_dir)).collect()}
     for node, i in index.items():
@@ -91,3 +100,12 @@ def test_recommendations_are_unseen_and_at_most_k(spark, small_dir):
     assert recs.groupBy("user_id").count().agg(F.max("count")).first()[0] <= 5
     ranks = recs.groupBy("user_id").agg(F.collect_list("rank").alias("r")).collect()
     assert all(sorted(r["r"]) == list(range(1, len(r["r"]) + 1)) for r in ranks)
+
+
+def test_models_cover_every_row_and_account(spark, small_dir):
+    facts = jobs.fact_history(spark, small_dir)
+    scored = jobs.purchase_propensity_model_job(spark, small_dir)
+    assert scored.count() == facts.count() and scored.where("purchased is null").count() > 0
+    segments = jobs.user_segments_job(spark, small_dir)
+    assert segments.count() == facts.where("user_id is not null").select("user_id").distinct().count()
+    assert segments.groupBy("segment").count().agg(F.min("count")).first()[0] > 1

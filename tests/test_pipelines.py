@@ -1,7 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cratedigger.plans import jobs
-from cratedigger.plans.pipelines import Warehouse, load_batches
+from cratedigger.plans.pipelines import Warehouse, build_catalog, load_all_feedback, load_batches
 from cratedigger.sources.storage import new_run_dir
 
 
@@ -30,3 +32,28 @@ def test_loading_together_equals_loading_one_by_one(spark, small_dir):
         b = sorted(map(tuple, read(together).collect()), key=repr)
         assert a == b
     assert one_by_one.read_facts().where(F.col("batch_id").isNotNull()).count() > 0
+
+
+def test_backfill_loads_every_batch_after_the_latest_one(spark, small_dir):
+    raw = jobs.raw_logs(spark, small_dir)
+    batches = sorted(r[0] for r in raw.select("batch_id").distinct().collect())[:8]
+    raw = raw.where(F.col("batch_id").isin(batches))
+    ordered, late = _fresh(spark, small_dir), _fresh(spark, small_dir)
+    load_all_feedback(ordered, raw)
+    load_batches(late, raw, batches[-1:])
+    load_all_feedback(late, raw.where(F.col("batch_id") < batches[4]), chunk_size=3)
+    load_all_feedback(late, raw, chunk_size=2)
+    load_batches(late, raw, batches[:1])  # a replay leaves newer profiles alone
+    for read in (lambda w: w.read_facts().drop("feedback_id"), lambda w: w.users.read()):
+        assert sorted(map(repr, read(late).collect())) == sorted(map(repr, read(ordered).collect()))
+
+
+def test_failed_publish_leaves_the_earlier_catalog(spark, small_dir):
+    catalog = jobs.read_table(spark, small_dir, "release_catalog")
+    warehouse = Warehouse(spark, new_run_dir(spark, "catalog"))
+    counts = {r["table_name"]: r["row_count"] for r in build_catalog(spark, catalog, warehouse).collect()}
+    broken = catalog.withColumn("styles", F.raise_error(F.lit("made to fail")).cast("array<string>"))
+    with pytest.raises(Exception, match="made to fail"):
+        build_catalog(spark, broken, warehouse).collect()
+    styles = warehouse.published("styles_dim", StructType.fromDDL("style_id long, style string"))
+    assert spark.read.parquet(f"{styles.path}/{styles.latest()[2]}").count() == counts["styles_dim"]
