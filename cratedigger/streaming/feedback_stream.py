@@ -20,7 +20,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from cratedigger.operators.cleaning import EVENT_KEY, clean_columns, flatten_events
 from cratedigger.operators.dimensions import date_dim
