@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cratedigger.sources.storage import cut_lineage
 
 #: Documents that meet in one group of the tree, about.
-GROUP = 32
+GROUP = 128
 
 
 def word_count(text: Column) -> Column:
