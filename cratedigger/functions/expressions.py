@@ -131,11 +131,9 @@ def round_ratio(num: Column, den: Column, scale: int = 100) -> Column:
     surprises: 201/200 gives exactly 1.01. NULL when ``den`` is 0 or NULL.
     """
     n = num.cast("long")
-    d = den.cast("long")
-    a = F.lit(200 * scale) * n + d
-    b = F.lit(2) * d
-    hundredths = ((a - F.pmod(a, b)) / b).cast("long")
-    return F.when(d > 0, hundredths / F.lit(100.0))
+    d = F.when(den > 0, den.cast("long"))
+    hundredths = F.call_function("div", F.lit(200 * scale) * n + d, F.lit(2) * d)
+    return hundredths / F.lit(100.0)
 
 
 def round_mean(total: Column, count: Column, divisor: int = 1) -> Column:

@@ -68,14 +68,14 @@ def fact_rows(staged: DataFrame, collapse_anonymous: bool = False) -> DataFrame:
     )
 
 
-def _id_bucket(df: DataFrame) -> Column:
+def _id_hash() -> Column:
     text = F.concat_ws(
         "|",
         F.coalesce(F.col("user_id"), F.lit("")),
         F.coalesce(F.date_format("interaction_timestamp", "yyyy-MM-dd HH:mm:ss"), F.lit("")),
         F.coalesce(F.col("session_id"), F.lit("")),
     )
-    return F.conv(F.substring(F.md5(text), 1, 3), 16, 10).cast("int")
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
 
 
 def assign_surrogate_ids(rows: DataFrame, start_after: int, buckets: int = ID_BUCKETS) -> DataFrame:
@@ -83,17 +83,13 @@ def assign_surrogate_ids(rows: DataFrame, start_after: int, buckets: int = ID_BU
     from ``start_after + 1`` without gaps.
 
     A global ``row_number`` would pull every row into one partition. Instead rows
-    are hashed into buckets (an md5 prefix of the interaction key), each
+    are hashed into buckets (by an md5 prefix of the interaction key), each
     (batch, bucket) is counted, a running sum over those few counts gives every
     bucket its first id, and ``row_number`` runs inside each bucket. Within a
     batch the order is (bucket, user_id, interaction time, session_id), so the ids
     are repeatable.
     """
-    bucket_count = 16 ** 3 if buckets > 16 ** 3 else buckets
-    b = _id_bucket(rows)
-    if bucket_count != 16 ** 3:
-        b = F.pmod(b, F.lit(bucket_count))
-    with_bucket = rows.withColumn("_bucket", b)
+    with_bucket = rows.withColumn("_bucket", F.pmod(_id_hash(), F.lit(buckets)))
     counts = with_bucket.groupBy("batch_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per (batch, bucket): at most batches x buckets rows, numbered in order.
     running = Window.orderBy(F.col("batch_id").asc_nulls_first(), "_bucket").rowsBetween(
@@ -149,10 +145,10 @@ def user_interaction_span(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def latest_profiles(staged: DataFrame, by_batch: bool = True) -> DataFrame:
-    """One staged row per non-NULL user: from the latest batch (unless
-    ``by_batch`` is off), then the latest interaction time, then the lowest
-    ``session_id`` and ``email`` (NULLs last).
+def latest_profiles(staged: DataFrame, by_batch: bool = True, per_batch: bool = False) -> DataFrame:
+    """One staged row per non-NULL user (with ``per_batch``: per user and batch): from
+    the latest batch (unless ``by_batch`` is off), then the latest interaction time,
+    then the lowest ``session_id`` and ``email`` (NULLs last).
 
     Two aggregations, each pre-aggregated before its shuffle: the lowest
     (session, email) per (user, batch, time), then the greatest (batch, time)
@@ -167,7 +163,7 @@ def latest_profiles(staged: DataFrame, by_batch: bool = True) -> DataFrame:
         .groupBy("user_id", "batch_id", "interaction_timestamp")
         .agg(F.min(F.struct(*_nulls_last("session_id"), *_nulls_last("email"), *profile)).alias("_p"))
     )
-    latest = per_instant.groupBy("user_id").agg(
+    latest = per_instant.groupBy("user_id", *[F.col("batch_id").alias("_b")][: int(per_batch)]).agg(
         F.max(
             F.struct(
                 F.col("batch_id").isNotNull().alias("b_known"),
@@ -186,24 +182,50 @@ def latest_profiles(staged: DataFrame, by_batch: bool = True) -> DataFrame:
         F.col("_l._p.country").alias("country"),
         F.col("_l._p.city").alias("city"),
         F.col("_l.t").alias("interaction_timestamp"),
+        F.col("_l.b").alias("batch_id"),
     )
 
 
-def user_upsert_source(profiles: DataFrame, span: DataFrame) -> DataFrame:
-    """Latest profiles with their interaction span; without history in the
-    calendar both dates fall back to the profile's own event date."""
+def seed_user_loads(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """What loads remember of each user, from facts without a batch: the first and
+    latest calendar date, and no last batch."""
+    span = _date_span(facts, calendar)
+    return span.select("user_id", "first_date", "latest_date", F.lit(None).cast("string").alias("last_batch"))
+
+
+def _date_span(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    dates = F.broadcast(calendar.select("date_id", "date"))
+    dated = facts.where(F.col("user_id").isNotNull()).join(dates, "date_id", "inner")
+    return dated.groupBy("user_id").agg(F.min("date").alias("first_date"), F.max("date").alias("latest_date"))
+
+
+def merge_user_loads(loads: DataFrame, facts: DataFrame, profiles: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``loads`` after a load of ``facts``, whose users have ``profiles``: spans grow,
+    and the last batch is the latest seen. Merging the same load twice changes
+    nothing."""
+    last = profiles.select("user_id", F.col("batch_id").alias("last_batch"))
+    new = last.join(_date_span(facts, calendar), "user_id", "left").select(*loads.columns)
+    return loads.unionByName(new).groupBy("user_id").agg(
+        F.min("first_date").alias("first_date"), F.max("latest_date").alias("latest_date"), F.max("last_batch").alias("last_batch")
+    )
+
+
+def current_profiles(profiles: DataFrame, loads: DataFrame, users: DataFrame) -> DataFrame:
+    """Source rows for the user dimension from the ``profiles`` of a load. A user whom a
+    later batch also holds keeps the profile in ``users``, with new dates. Without a
+    fact in the calendar, both dates are the profile's own."""
     own = F.to_date("interaction_timestamp")
-    joined = profiles.join(span.select("user_id", "first_interaction_date", "latest_interaction_date"), "user_id", "left")
-    return joined.select(
-        "user_id",
-        "username",
-        "email",
-        "age",
-        "country",
-        "city",
-        F.coalesce("first_interaction_date", own).alias("first_interaction_date"),
-        F.coalesce("latest_interaction_date", own).alias("latest_interaction_date"),
+    known = profiles.join(loads, "user_id", "inner")
+    newest = F.col("batch_id") >= F.col("last_batch")
+    first, latest = "first_interaction_date", "latest_interaction_date"
+    fresh = known.where(newest).select(
+        *USER_COLUMNS[:6], F.coalesce("first_date", own).alias(first), F.coalesce("latest_date", own).alias(latest)
+    )
+    stale = known.where(~newest).select("user_id", "first_date", "latest_date")
+    kept = users.dropDuplicates(["user_id"]).join(stale, "user_id", "inner").select(
+        *USER_COLUMNS[:6], F.coalesce("first_date", first).alias(first), F.coalesce("latest_date", latest).alias(latest)
     )
+    return fresh.unionByName(kept)
 
 
 def upsert_user_dim(target: DataFrame, source: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ own group; ``avg`` and ``sum`` skip NULLs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,82 +59,86 @@ def recommendation_relevance(facts: DataFrame) -> DataFrame:
     )
 
 
+def totals_per_key(facts: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
+    """One row per non-NULL ``key``: its rows (``_rows``), and of each measure the sum
+    (``_sum_<measure>``) and the number of values (``_n_<measure>``).
+
+    Reports join these totals, not the facts, so that a very active account or a
+    very popular release is a single row in the join."""
+    parts = [_rows().alias("_rows")]
+    for m in measures:
+        parts += [F.sum(m).cast("long").alias(f"_sum_{m}"), F.count(m).alias(f"_n_{m}")]
+    return facts.where(F.col(key).isNotNull()).groupBy(key).agg(*parts)
+
+
+def _total(measure: str) -> F.Column:
+    return F.sum(f"_sum_{measure}").cast("long")
+
+
+def _mean(measure: str) -> F.Column:
+    return F.try_divide(F.sum(f"_sum_{measure}"), F.sum(f"_n_{measure}"))
+
+
+def _rounded_mean(measure: str, divisor: int = 1) -> F.Column:
+    return round_mean(F.sum(f"_sum_{measure}"), F.sum(f"_n_{measure}"), divisor)
+
+
 def stats_release_label(facts: DataFrame, releases: DataFrame) -> DataFrame:
     """Mean ranks and duration, and rows, per record label of the recommended
     release; facts on unknown releases drop out. Most rows first."""
-    joined = facts.join(
+    measures = ["recommendation_rank", "would_recommend_to_friend_rank", "session_duration"]
+    joined = totals_per_key(facts, "input_release_id", measures).join(
         releases.select(F.col("release_id").alias("input_release_id"), "label_name"), "input_release_id", "inner"
     )
     agg = joined.groupBy("label_name").agg(
-        F.avg("recommendation_rank").alias("avg_recommendation_rank"),
-        F.avg("would_recommend_to_friend_rank").alias("avg_would_recommend_to_friend_rank"),
-        F.avg("session_duration").alias("avg_session_duration"),
-        _rows().alias("cnt"),
+        *[_mean(m).alias(f"avg_{m}") for m in measures], F.sum("_rows").cast("long").alias("cnt")
     )
     return agg.orderBy(F.col("cnt").desc(), F.col("label_name").asc_nulls_first())
 
 
-def fact_styles(facts: DataFrame, releases: DataFrame, bridge: DataFrame, styles: DataFrame) -> DataFrame:
-    """Facts joined to their release's styles: one row per fact, catalog row of its
-    release and style of that release."""
+def with_styles(per_release: DataFrame, releases: DataFrame, bridge: DataFrame, styles: DataFrame) -> DataFrame:
+    """Rows with an ``input_release_id`` joined to that release's styles: one row per
+    input row, catalog row of the release and style of it."""
     rel = releases.select(F.col("release_id").alias("input_release_id"))
     linked = bridge.join(styles, "style_id", "inner").select(F.col("release_id").alias("input_release_id"), "style")
-    return facts.join(rel, "input_release_id", "inner").join(linked, "input_release_id", "inner")
+    return per_release.join(rel, "input_release_id", "inner").join(linked, "input_release_id", "inner")
 
 
 def stats_release_style(facts: DataFrame, releases: DataFrame, bridge: DataFrame, styles: DataFrame) -> DataFrame:
     """Rows and means per style of the recommended release; only the first mean is
     rounded. Most rows first."""
-    joined = fact_styles(facts, releases, bridge, styles)
+    measures = ["recommendation_rank", "would_recommend_to_friend_rank", "n_recs_purchased", "n_recs_added_in_wantlist"]
+    joined = with_styles(totals_per_key(facts, "input_release_id", measures), releases, bridge, styles)
     agg = joined.groupBy("style").agg(
-        _rows().alias("cnt"),
-        F.sum("recommendation_rank").alias("_rank_sum"),
-        F.count("recommendation_rank").alias("_rank_n"),
-        F.avg("would_recommend_to_friend_rank").alias("avg_recommend_to_friend_rank"),
-        F.avg("n_recs_purchased").alias("average_recs_purchased"),
-        F.avg("n_recs_added_in_wantlist").alias("average_recs_added_in_wantlist"),
+        F.sum("_rows").cast("long").alias("cnt"),
+        _rounded_mean("recommendation_rank").alias("avg_recommendation_rank"),
+        _mean("would_recommend_to_friend_rank").alias("avg_recommend_to_friend_rank"),
+        _mean("n_recs_purchased").alias("average_recs_purchased"),
+        _mean("n_recs_added_in_wantlist").alias("average_recs_added_in_wantlist"),
     )
-    return agg.select(
-        "style",
-        "cnt",
-        round_mean(F.col("_rank_sum"), F.col("_rank_n")).alias("avg_recommendation_rank"),
-        "avg_recommend_to_friend_rank",
-        "average_recs_purchased",
-        "average_recs_added_in_wantlist",
-    ).orderBy(F.col("cnt").desc(), F.col("style").asc_nulls_first())
+    return agg.orderBy(F.col("cnt").desc(), F.col("style").asc_nulls_first())
 
 
 def stats_user_city_country(facts: DataFrame, users: DataFrame, friend_rank_divisor: int = 1) -> DataFrame:
     """Per user's current country and city: rounded means of both ranks, clicks and
     minutes; sums of purchases, wantlist adds and shares."""
-    joined = facts.join(
+    measures = [
+        "recommendation_rank", "would_recommend_to_friend_rank", "n_clicks", "session_duration", "n_recs_purchased",
+        "n_recs_added_in_wantlist", "shared_with_friends",
+    ]
+    joined = totals_per_key(facts, "user_id", measures).join(
         users.select("user_id", F.col("country").alias("user_country"), F.col("city").alias("user_city")),
         "user_id",
         "inner",
     )
-    agg = joined.groupBy("user_country", "user_city").agg(
-        F.sum("recommendation_rank").alias("_r"),
-        F.count("recommendation_rank").alias("_rn"),
-        F.sum("would_recommend_to_friend_rank").alias("_f"),
-        F.count("would_recommend_to_friend_rank").alias("_fn"),
-        F.sum("n_clicks").alias("_c"),
-        F.count("n_clicks").alias("_cn"),
-        F.sum("session_duration").alias("_d"),
-        F.count("session_duration").alias("_dn"),
-        F.sum("n_recs_purchased").cast("long").alias("n_recs_purchased"),
-        F.sum("n_recs_added_in_wantlist").cast("long").alias("n_recs_added_in_wantlist"),
-        F.sum("shared_with_friends").cast("long").alias("shared_with_friends_count"),
-    )
-    return agg.select(
-        "user_country",
-        "user_city",
-        round_mean(F.col("_r"), F.col("_rn")).alias("avg_recommendation_rank"),
-        round_mean(F.col("_f"), F.col("_fn"), friend_rank_divisor).alias("avg_would_recommend_to_friend_rank"),
-        round_mean(F.col("_c"), F.col("_cn")).alias("avg_links_clicked"),
-        round_mean(F.col("_d"), F.col("_dn"), 60).alias("avg_session_duration_minutes"),
-        "n_recs_purchased",
-        "n_recs_added_in_wantlist",
-        "shared_with_friends_count",
+    return joined.groupBy("user_country", "user_city").agg(
+        _rounded_mean("recommendation_rank").alias("avg_recommendation_rank"),
+        _rounded_mean("would_recommend_to_friend_rank", friend_rank_divisor).alias("avg_would_recommend_to_friend_rank"),
+        _rounded_mean("n_clicks").alias("avg_links_clicked"),
+        _rounded_mean("session_duration", 60).alias("avg_session_duration_minutes"),
+        _total("n_recs_purchased").alias("n_recs_purchased"),
+        _total("n_recs_added_in_wantlist").alias("n_recs_added_in_wantlist"),
+        _total("shared_with_friends").alias("shared_with_friends_count"),
     )
 
 
@@ -319,8 +325,14 @@ def top_style_per_country(
 ) -> DataFrame:
     """Per user country, the style with the most joined feedback rows and its share."""
     usr = users.select("user_id", F.col("country").alias("user_country"))
-    joined = fact_styles(facts.join(usr, "user_id", "inner"), releases, bridge, styles)
-    per = joined.groupBy("user_country", "style").agg(_rows().alias("n_feedback"))
+    per_pair = facts.where(F.col("user_id").isNotNull() & F.col("input_release_id").isNotNull()).groupBy(
+        "user_id", "input_release_id"
+    ).agg(_rows().alias("_rows"))
+    per_release = per_pair.join(usr, "user_id", "inner").groupBy("user_country", "input_release_id").agg(
+        F.sum("_rows").alias("_rows")
+    )
+    joined = with_styles(per_release, releases, bridge, styles)
+    per = joined.groupBy("user_country", "style").agg(F.sum("_rows").cast("long").alias("n_feedback"))
     best = per.groupBy("user_country").agg(
         F.sum("n_feedback").alias("_total"),
         F.min(F.struct((-F.col("n_feedback")).alias("neg_n"), F.col("style"))).alias("_best"),
@@ -392,3 +404,39 @@ def weekly_retention_cohorts(facts: DataFrame, calendar: DataFrame) -> DataFrame
     )
     per = active.groupBy("cohort_week", "week_offset").agg(_rows().alias("users"))
     return per.join(sized, "cohort_week", "inner").select("cohort_week", "week_offset", "users", "cohort_size")
+
+
+def user_style_taste(facts: DataFrame, bridge: DataFrame, styles: DataFrame) -> DataFrame:
+    """Per user and style: likes, their share of the user's likes, and the lift: that
+    share over the style's share of all likes."""
+    liked = facts.where(F.col("feedback").isin("like", "strong like") & F.col("user_id").isNotNull())
+    per_release = liked.groupBy("user_id", F.col("input_release_id").alias("release_id")).agg(_rows().alias("_rows"))
+    likes = per_release.join(bridge, "release_id", "inner").groupBy("user_id", "style_id").agg(F.sum("_rows").alias("likes"))
+    # One row per style: the vocabulary is small enough to sum in one task.
+    overall = likes.groupBy("style_id").agg(F.sum("likes").alias("_n")).select(
+        "style_id", (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("_overall")
+    )
+    share = F.col("likes") / F.sum("likes").over(Window.partitionBy("user_id"))
+    shares = likes.withColumn("share", share).join(overall, "style_id", "inner").join(styles, "style_id", "inner")
+    return shares.select("user_id", "style", "likes", "share", (F.col("share") / F.col("_overall")).alias("lift"))
+
+
+def batch_anomaly_report(staged: DataFrame, window: int = 14, limit: float = 3.0) -> DataFrame:
+    """Per batch and measure, the value beside its mean and standard deviation over the
+    ``window`` batches before, and whether it lies more than ``limit`` deviations off.
+    With fewer batches before it, a batch has no baseline and is no outlier."""
+    events = F.count(F.lit(1)).cast("double")
+    per_batch = staged.groupBy("batch_id").agg(
+        events.alias("events"),
+        (F.count_if(F.col("user_id").isNull()) / events).alias("no_user_share"),
+        (F.count_if(F.col("interaction_timestamp").isNull()) / events).alias("no_time_share"),
+        (flag_count("purchased") / events).alias("purchase_share"),
+    )
+    values = per_batch.unpivot("batch_id", ["events", "no_user_share", "no_time_share", "purchase_share"], "measure", "value")
+    before = Window.partitionBy("measure").orderBy("batch_id").rowsBetween(-window, -1)
+    whole = F.count(F.lit(1)).over(before) == window
+    framed = values.withColumns({
+        "mean": F.when(whole, F.avg("value").over(before)), "deviation": F.when(whole, F.stddev_samp("value").over(before)),
+    })
+    off = F.abs(F.col("value") - F.col("mean")) > limit * F.col("deviation")
+    return framed.withColumn("is_outlier", F.coalesce(off, F.lit(False)))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,16 +157,23 @@ def inject_missing_values(df: DataFrame, rate: float = 0.0625, seed: int = 7) ->
 def inject_duplicates(df: DataFrame, lo: float = 0.025, hi: float = 0.10, seed: int = 11) -> DataFrame:
     """Every input row plus exact copies of rows drawn with replacement.
 
-    The table's copy share is drawn once in ``[lo, hi]``; each row then gets a
-    binomial(3, share / 3) number of copies, so the expected number of extra rows
-    is that share of the input and a row can be copied more than once.
+    The table's copy share is drawn once in ``[lo, hi]``. Drawing that share of the
+    rows with replacement takes each row a Poisson number of times, so each row
+    draws its own number of copies. Equal rows are told apart by a
+    number, so that each has its own draws, and equal parameters give equal output
+    whatever the partitioning.
     """
     draw = int(hashlib.md5(f"{seed}|share".encode()).hexdigest()[:8], 16) % 10_000
     share = lo + (hi - lo) * draw / 10_000.0
-    key = _row_key(df)
-    extra = sum(
-        (hashed_unit(seed, F.lit(f"copy{j}"), key) < F.lit(share / 3)).cast("int") for j in range(3)
-    )
-    return df.withColumn("_copies", F.sequence(F.lit(0), extra)).select(
-        *df.columns, F.explode("_copies").alias("_copy")
-    ).drop("_copy")
+    same = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = same.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_i"))
+    unit = hashed_unit(seed, F.lit("copies"), _row_key(df), F.col("_i"))
+    # The inverse of the Poisson distribution at ``unit``, term by term until the
+    # terms are below what a draw can tell apart.
+    copies, term, below, j = F.lit(0), math.exp(-share), math.exp(-share), 0
+    while term > 2.0**-31:
+        copies = copies + (unit >= below).cast("int")
+        j += 1
+        term *= share / j
+        below += term
+    return rows.select(*df.columns, F.explode(F.sequence(F.lit(0), copies)).alias("_copy")).drop("_copy")

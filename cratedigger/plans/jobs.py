@@ -10,15 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cratedigger.functions.expressions import (
+    flag_count,
     nullify_sentinel,
     parse_event_time,
     release_id_from_url,
     uint,
 )
 from cratedigger.operators import graph, models, reports, similarity
-from cratedigger.operators.cleaning import clean_feedback
+from cratedigger.operators.cleaning import (
+    clean_feedback,
+    dedup_events,
+    nullify_sentinels,
+    parse_event_times,
+    rename_raw_columns,
+    title_case,
+    yes_no_flags,
+)
 from cratedigger.operators.dimensions import (
     date_dim,
     release_meta_dim,
@@ -26,6 +36,7 @@ from cratedigger.operators.dimensions import (
     release_styles_bridge,
     styles_dim,
 )
+from cratedigger.operators.identity import extend_history, first_profiles, profile_history, recover_users
 from cratedigger.operators.loading import latest_profiles, user_interaction_span
 from cratedigger.operators.synthetic import inject_duplicates, inject_missing_values, synthesize_feedback
 from cratedigger.plans.pipelines import (
@@ -35,15 +46,24 @@ from cratedigger.plans.pipelines import (
     load_batches,
     stage_batches,
 )
-from cratedigger.schemas import FEEDBACK_FACT, RAW_FEEDBACK_LOGS, RAW_RELEASE, STAGED_FEEDBACK, USER_DIM
+from cratedigger.plans.warehouse_reports import check_star_schema, publish_reports
+from cratedigger.schemas import (
+    FEEDBACK_FACT,
+    RAW_FEEDBACK_LOGS,
+    RAW_RELEASE,
+    RELEASE_META,
+    STAGED_COLUMNS,
+    STAGED_FEEDBACK,
+    USER_DIM,
+)
 from cratedigger.sources.storage import (
+    SnapshotTable,
     infer_schema,
-    load_by_name,
+    load_files_by_name,
     new_run_dir,
     read_feedback_json,
     read_table,
     scratch_root,
-    spread,
     write_feedback_json,
 )
 
@@ -58,15 +78,10 @@ def utc(spark: SparkSession) -> SparkSession:
 
 
 def raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw logs as stored; loaders filter batches at the scan and spread
-    only the rows they keep."""
+    """The raw logs as stored."""
     return read_table(utc(spark), data_dir, "feedback_logs", RAW_FEEDBACK_LOGS)
 
 
-def logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(raw_logs(spark, data_dir))
-
-
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "release_catalog", RAW_RELEASE)
 
@@ -81,7 +96,7 @@ def user_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_feedback(logs(spark, data_dir))
+    return clean_feedback(raw_logs(spark, data_dir))
 
 
 def latest_batch(raw: DataFrame) -> str | None:
@@ -158,7 +173,7 @@ def infer_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_file_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, raw rows and first and last file name per hour folder."""
-    raw = logs(spark, data_dir)
+    raw = raw_logs(spark, data_dir)
     return raw.groupBy("batch_id").agg(
         F.count_distinct("file_name").alias("n_files"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -168,17 +183,17 @@ def batch_file_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage every batch as Parquet files, then bulk-load those files into the
-    staging schema by case-insensitive column name. Rows that cannot be typed
-    are written to their own rejects table; the loaded rows are returned."""
-    raw = logs(spark, data_dir)
+    """Bulk-load staged files into the staging schema by case-insensitive column
+    name. The files hold the raw text of ages and ranks under upper-case names, so
+    rows whose text is no number can't be typed: they are written to their own
+    rejects table. The loaded rows are returned."""
+    raw = raw_logs(spark, data_dir)
     run = new_run_dir(spark, "bulk-load")
-    staged_files = f"{run}/staged_files"
-    clean_feedback(raw).write.mode("overwrite").partitionBy("batch_id").parquet(staged_files)
-    source = spark.read.parquet(staged_files)
-    source = source.toDF(*[c.upper() for c in source.columns])
-    loaded, rejected = load_by_name(spark, source, STAGED_FEEDBACK)
-    rejected.write.mode("overwrite").parquet(f"{run}/rejected")
+    text = title_case(nullify_sentinels(rename_raw_columns(raw)))
+    staged = dedup_events(parse_event_times(yes_no_flags(text, assume_stripped=True)).select(*STAGED_COLUMNS))
+    staged.toDF(*[c.upper() for c in staged.columns]).write.parquet(f"{run}/staged_files")
+    loaded, rejected = load_files_by_name(spark, f"{run}/staged_files", STAGED_FEEDBACK)
+    rejected.write.parquet(f"{run}/rejected")
     return loaded
 
 
@@ -390,9 +405,67 @@ def weekly_retention_cohorts_job(spark: SparkSession, data_dir: str) -> DataFram
     return reports.weekly_retention_cohorts(fact_history(spark, data_dir), date_dim(spark))
 
 
+def user_style_taste_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the styles they like, and how much more than users do on the whole."""
+    raw = catalog(spark, data_dir)
+    styles = styles_dim(raw)
+    return reports.user_style_taste(fact_history(spark, data_dir), release_styles_bridge(raw, styles), styles)
+
+
+# --------------------------------------------------------------------------- loaded warehouse
+
+
+def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with the catalog published and every batch loaded."""
+    wh = new_warehouse(spark, data_dir)
+    build_catalog(spark, catalog(spark, data_dir), wh)
+    load_all_feedback(wh, raw_logs(spark, data_dir))
+    return wh
+
+
+def check_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load everything, then count the rows that break what reports rely on."""
+    wh = _loaded_warehouse(spark, data_dir)
+    releases = wh.published("release_meta_dim", RELEASE_META).read()
+    return check_star_schema(wh.read_facts(), wh.users.read(), releases, wh.calendar)
+
+
+def publish_feedback_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw logs and catalog to the six standard reports, each its own table."""
+    return publish_reports(_loaded_warehouse(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- users
+
+
+def recover_missing_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all staged events with lost user ids filled in; return those that had lost
+    theirs, with the user found."""
+    path = f"{new_run_dir(spark, 'recovered')}/feedback_stg"
+    recover_users(cleaned(spark, data_dir), user_snapshot(spark, data_dir)).write.partitionBy("batch_id").parquet(path)
+    rows = spark.read.schema(StructType([*STAGED_FEEDBACK.fields, StructField("matched_by", StringType())])).parquet(path).where(F.col("matched_by").isNotNull())
+    return rows.select(
+        "batch_id", "session_id", "interaction_timestamp", "email", F.col("user_id").alias("found_user_id"), "matched_by"
+    )
+
+
+def user_dim_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each user's profile with the batches it was valid for, written as
+    a table that ``extend_history`` carries on with later batches."""
+    history = profile_history(first_profiles(user_snapshot(spark, data_dir)))
+    table = SnapshotTable(spark, f"{new_run_dir(spark, 'history')}/user_dim_history", history.schema)
+    table.write(extend_history(history, cleaned(spark, data_dir)))
+    return table.read()
+
+
 # --------------------------------------------------------------------------- log audits
 
 
+def batch_anomaly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches whose volume, gaps or purchase rate stray from those just before them."""
+    return reports.batch_anomaly_report(cleaned(spark, data_dir))
+
+
 # The 20 text fields of the raw logs that a quality profile covers.
 PROFILED_FIELDS = (
     "username", "email", "user_id", "location_country", "location_city", "device_type", "device_os",
@@ -417,7 +490,7 @@ def _invalid(field: str):
 def feedback_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw text field: NULLs, sentinel text and values cleaning cannot use,
     counted over all raw rows in a single scan."""
-    raw = logs(spark, data_dir)
+    raw = raw_logs(spark, data_dir)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for f in PROFILED_FIELDS:
         c = F.col(f)
@@ -474,7 +547,7 @@ def quarantine_bad_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_events_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: raw rows, exact copies, staged rows and redelivered events."""
-    raw = logs(spark, data_dir)
+    raw = raw_logs(spark, data_dir)
     per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
     raw_counts = per_row.groupBy("batch_id").agg(
         F.sum("_n").cast("long").alias("raw_rows"), F.count(F.lit(1)).cast("long").alias("_distinct")
@@ -522,7 +595,7 @@ def hourly_event_counts(staged: DataFrame) -> DataFrame:
     return timed.groupBy(F.date_trunc("hour", "interaction_timestamp").alias("hour_start")).agg(
         F.count(F.lit(1)).cast("long").alias("events"),
         F.count_distinct("user_id").alias("users"),
-        F.sum((F.col("purchased") == 1).cast("long")).alias("purchases"),
+        flag_count("purchased").alias("purchases"),
     )
 
 
@@ -552,7 +625,7 @@ def write_feedback_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every raw event as nested JSON, one folder per batch, and read all
     folders back flattened."""
     root = f"{new_run_dir(spark, 'json')}/logs"
-    write_feedback_json(logs(spark, data_dir), root)
+    write_feedback_json(raw_logs(spark, data_dir), root)
     back = read_feedback_json(spark, root, with_batch_folder=True)
     return back.select(*[c for c in RAW_FEEDBACK_LOGS.fieldNames() if c != "file_name"])
 
@@ -562,23 +635,23 @@ def write_feedback_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- test data
 
 
-def synthesize_feedback_job(spark: SparkSession, data_dir: str, rows_per_release: int = 8, seed: int = 42) -> DataFrame:
-    """A seeded raw event table drawn from the release and place lookups, with
-    ``rows_per_release`` events per catalog row (so it grows with the catalog)."""
+def synthesize_feedback_job(spark: SparkSession, data_dir: str, n_rows: int | None = None, seed: int = 42) -> DataFrame:
+    """A seeded raw event table of ``n_rows`` events drawn from the release and place
+    lookups (default: eight per catalog row, so that it grows with the catalog)."""
     releases = catalog(spark, data_dir)
     places = read_table(spark, data_dir, "place_names")
-    n = releases.count() * rows_per_release
+    n = 8 * releases.count() if n_rows is None else n_rows
     return synthesize_feedback(spark, releases, places, n, seed)
 
 
 def inject_missing_values_job(spark: SparkSession, data_dir: str, rate: float = 0.0625, seed: int = 7) -> DataFrame:
     """The raw logs with one scalar field blanked in about ``rate`` of rows."""
-    return inject_missing_values(logs(spark, data_dir), rate, seed)
+    return inject_missing_values(raw_logs(spark, data_dir), rate, seed)
 
 
 def inject_duplicates_job(spark: SparkSession, data_dir: str, lo: float = 0.025, hi: float = 0.10, seed: int = 11) -> DataFrame:
     """The raw logs plus exact copies of a random share of rows."""
-    return inject_duplicates(logs(spark, data_dir), lo, hi, seed)
+    return inject_duplicates(raw_logs(spark, data_dir), lo, hi, seed)
 
 
 # --------------------------------------------------------------------------- sketches and graphs

@@ -23,29 +23,33 @@ from cratedigger.operators.dimensions import (
     styles_dim,
 )
 from cratedigger.operators.loading import (
-    ID_BUCKETS,
     append_feedback_fact,
+    current_profiles,
     latest_profiles,
+    merge_user_loads,
+    seed_user_loads,
     upsert_user_dim,
-    user_interaction_span,
-    user_upsert_source,
 )
 from cratedigger.schemas import (
     FEEDBACK_FACT,
+    FINISHED_LOADS,
     RELEASE_META_COLUMNS,
     STAGED_FEEDBACK,
     USER_DIM,
+    USER_LOADS,
 )
 from cratedigger.sources.storage import (
     SnapshotTable,
     ensure_table,
+    list_subdirs,
     overwrite_partitions,
     path_exists,
     replace_table,
-    spread,
 )
 
 STAGING_VIEW = "feedback_stg_tmp"
+# The folder value that Spark gives to rows without a batch.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass
@@ -54,6 +58,11 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    calendar: DataFrame | None = None  # dates that count as interaction dates; default: date_dim
+
+    def __post_init__(self) -> None:
+        if self.calendar is None:
+            self.calendar = date_dim(self.spark)
 
     @property
     def staged_path(self) -> str:
@@ -67,6 +76,11 @@ class Warehouse:
     def users(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.root}/user_dim", USER_DIM)
 
+    @property
+    def user_loads(self) -> SnapshotTable:
+        """What loads need to know of earlier ones: a user's fact dates and last batch."""
+        return SnapshotTable(self.spark, f"{self.root}/user_loads", USER_LOADS)
+
     def published(self, name: str, schema: StructType) -> SnapshotTable:
         """A table that each build replaces whole."""
         return SnapshotTable(self.spark, f"{self.root}/{name}", schema)
@@ -75,16 +89,35 @@ class Warehouse:
     def loads_path(self) -> str:
         return f"{self.root}/finished_loads"
 
-    def finished_loads(self) -> set[str]:
-        """The batches whose load ran to its end: one short string per hour folder."""
+    def _loads(self) -> dict[str | None, int]:
+        """Finished batches, each with its highest feedback id (None: facts without a
+        batch). There is one short row per hour folder."""
         if not path_exists(self.spark, self.loads_path):
-            return set()
-        return {r[0] for r in self.spark.read.schema("batch_id string").parquet(self.loads_path).distinct().collect()}
+            return {}
+        rows = self.spark.read.schema(FINISHED_LOADS).parquet(self.loads_path)
+        return dict(rows.groupBy("batch_id").agg(F.max("max_feedback_id")).collect())
 
-    def finish_loads(self, batch_ids: Sequence[str]) -> None:
-        """Record that the facts and the users of these batches are in place."""
-        rows = self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
-        rows.coalesce(1).write.mode("append").parquet(self.loads_path)
+    def finished_loads(self) -> set[str]:
+        """The batches whose load ran to its end."""
+        return {b for b in self._loads() if b is not None}
+
+    def finish_loads(self, highest: dict[str | None, int]) -> None:
+        """Record that the facts and the users of these batches are in place, and each
+        one's highest feedback id."""
+        self.spark.createDataFrame(list(highest.items()), FINISHED_LOADS).coalesce(1).write.mode("append").parquet(self.loads_path)
+
+    def max_feedback_id(self, excluding: Sequence[str] = ()) -> int:
+        """Largest feedback id outside the given batches (0 if there is none), so that a
+        replay numbers its rows above all others. Finished loads have theirs on
+        record; facts are read only where a load stopped halfway."""
+        known = self._loads()
+        folders = {f.removeprefix("batch_id=") for f in list_subdirs(self.spark, self.fact_path) if f.startswith("batch_id=")}
+        halfway = [b for b in folders if b != NULL_PARTITION and b not in known and b not in excluding]
+        ids = [n for b, n in known.items() if b not in excluding]
+        if halfway:
+            facts = self.read_facts().where(F.col("batch_id").isin(halfway))
+            ids.append(facts.agg(F.max("feedback_id")).first()[0] or 0)
+        return max(ids, default=0)
 
     def read_staged(self) -> DataFrame:
         if not path_exists(self.spark, self.staged_path):
@@ -103,6 +136,10 @@ class Warehouse:
             else:
                 seed = fact_seed.withColumn("batch_id", F.lit(None).cast("string"))
                 replace_table(seed.select(*FEEDBACK_FACT.fieldNames()), self.fact_path, ["batch_id"])
+        if self.user_loads.latest() is None:
+            old = self.read_facts().where(F.col("batch_id").isNull())
+            self.finish_loads({None: old.agg(F.max("feedback_id")).first()[0] or 0})
+            self.user_loads.write(seed_user_loads(old, self.calendar), version=0)
         if self.users.latest() is None:
             seed = user_seed if user_seed is not None else self.spark.createDataFrame([], USER_DIM)
             self.users.write(seed, version=0, tag="initial")
@@ -150,73 +187,56 @@ def stage_batches(warehouse: Warehouse, raw: DataFrame, batch_ids: Sequence[str]
     spark = warehouse.spark
     if not batch_ids:
         return spark.createDataFrame([], STAGED_FEEDBACK)
-    staged = dedup_events(clean_columns(spread(batch_files(raw, batch_ids))))
+    staged = dedup_events(clean_columns(batch_files(raw, batch_ids)))
     overwrite_partitions(staged, warehouse.staged_path)
     return warehouse.read_staged().where(F.col("batch_id").isin(*batch_ids))
 
 
-def restage_with_new_rows(warehouse: Warehouse, new_raw: DataFrame, batch_ids: Sequence[str]) -> DataFrame:
+def restage_with_new_rows(warehouse: Warehouse, new_raw: DataFrame, batch_ids: Sequence[str], landed: str, epoch: int) -> DataFrame:
     """Add newly arrived raw rows to batches that may already be staged in part
     (a batch's files can arrive in different stream micro-batches).
 
-    The union of the cleaned new rows and the batch's staged rows is deduplicated
-    again, checkpointed to cut the read of the partitions it replaces, and
-    written back over those partitions only.
+    The rows first go to their own folder below ``landed``, one per micro-batch.
+    Staged partitions are then rebuilt from all rows landed for them and those
+    staged before, so a stop between the two steps loses none.
     """
-    old = warehouse.read_staged().where(F.col("batch_id").isin(*batch_ids))
-    merged = dedup_events(clean_columns(new_raw).unionByName(old)).checkpoint()
-    overwrite_partitions(merged, warehouse.staged_path)
+    spark = warehouse.spark
+    clean_columns(new_raw).write.mode("overwrite").partitionBy("batch_id").parquet(f"{landed}/epoch={epoch}")
+    arrived = spark.read.schema(STAGED_FEEDBACK).option("basePath", landed).parquet(landed).select(*STAGED_FEEDBACK.fieldNames())
+    rows = arrived.unionByName(warehouse.read_staged()).where(F.col("batch_id").isin(*batch_ids))
+    overwrite_partitions(dedup_events(rows).checkpoint(), warehouse.staged_path)
     return warehouse.read_staged().where(F.col("batch_id").isin(*batch_ids))
 
 
 # --------------------------------------------------------------------------- loading
 
 
-def max_feedback_id(warehouse: Warehouse, excluding: Sequence[str] = ()) -> int:
-    """Largest feedback id in the fact table outside the given batches (0 if empty).
-
-    Excluding the batches being (re)loaded makes a replay number its rows as the
-    first load did."""
-    facts = warehouse.read_facts()
-    if excluding:
-        facts = facts.where(F.col("batch_id").isNull() | ~F.col("batch_id").isin(*excluding))
-    value = facts.agg(F.max("feedback_id")).first()[0]
-    return int(value or 0)
-
-
 def load_staged(
-    warehouse: Warehouse,
-    staged: DataFrame,
-    batch_ids: Sequence[str],
-    calendar: DataFrame,
-    tag: str,
-    collapse_anonymous: bool = False,
-    buckets: int = ID_BUCKETS,
-    profiles: DataFrame | None = None,
+    warehouse: Warehouse, staged: DataFrame, batch_ids: Sequence[str], tag: str, collapse_anonymous: bool = False
 ) -> None:
     """Append the facts of staged batches (replacing their partitions) and then
     upsert the user dimension into a new snapshot.
 
-    ``profiles`` overrides the users' latest profiles (by default taken from
-    ``staged``), for callers that see batches out of order."""
-    start_after = max_feedback_id(warehouse, batch_ids)
-    facts = append_feedback_fact(staged, start_after, collapse_anonymous, buckets)
+    Facts and staged rows of other batches aren't read: the highest id, and each
+    user's dates and last batch, are kept from load to load."""
+    facts = append_feedback_fact(staged, warehouse.max_feedback_id(batch_ids), collapse_anonymous)
     overwrite_partitions(facts, warehouse.fact_path)
+    written = warehouse.read_facts().where(F.col("batch_id").isin(*batch_ids))
 
-    profiles = profiles if profiles is not None else latest_profiles(staged)
-    all_facts = warehouse.read_facts().join(profiles.select("user_id"), "user_id", "left_semi")
-    source = user_upsert_source(profiles, user_interaction_span(all_facts, calendar))
-    users = warehouse.users
-    last = users.latest()
-    users.write(upsert_user_dim(users.read(), source), version=(last[0] + 1) if last else 0, tag=tag)
+    profiles = latest_profiles(staged).persist()
+    try:
+        loads, users = warehouse.user_loads, warehouse.users
+        loads.write(merge_user_loads(loads.read(), written, profiles, warehouse.calendar))
+        target = users.read()
+        users.write(upsert_user_dim(target, current_profiles(profiles, loads.read(), target)), tag=tag)
+    finally:
+        profiles.unpersist()
+    highest = dict(written.groupBy("batch_id").agg(F.max("feedback_id")).collect())
+    warehouse.finish_loads({b: highest.get(b, 0) for b in batch_ids})
 
 
 def load_batches(
-    warehouse: Warehouse,
-    raw: DataFrame,
-    batch_ids: Sequence[str],
-    calendar: DataFrame | None = None,
-    collapse_anonymous: bool = False,
+    warehouse: Warehouse, raw: DataFrame, batch_ids: Sequence[str], collapse_anonymous: bool = False
 ) -> None:
     """Load hour batches end to end: stage, append facts with new ids, upsert users.
 
@@ -229,18 +249,12 @@ def load_batches(
     batch_ids = sorted(batch_ids)
     if not batch_ids:
         return
-    calendar = calendar if calendar is not None else date_dim(spark)
     staged = stage_batches(warehouse, raw, batch_ids)
-    profiles = None
-    if any(b > batch_ids[0] for b in warehouse.finished_loads()):
-        users = staged.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-        profiles = latest_profiles(warehouse.read_staged().join(users, "user_id", "left_semi"))
     staged.createOrReplaceTempView(STAGING_VIEW)
     try:
-        load_staged(warehouse, staged, batch_ids, calendar, batch_ids[-1], collapse_anonymous, profiles=profiles)
+        load_staged(warehouse, staged, batch_ids, batch_ids[-1], collapse_anonymous)
     finally:
         spark.catalog.dropTempView(STAGING_VIEW)
-    warehouse.finish_loads(batch_ids)
 
 
 def load_feedback_batch(warehouse: Warehouse, raw: DataFrame, batch_id: str, **kw) -> DataFrame:
@@ -258,7 +272,6 @@ def load_all_feedback(
     warehouse: Warehouse,
     raw: DataFrame,
     chunk_size: int = 128,
-    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """Backfill every batch of ``raw`` not loaded yet, in ascending order, and
     return the complete fact table.
@@ -272,5 +285,5 @@ def load_all_feedback(
     done = warehouse.finished_loads()
     pending = [b for b in batch_ids_of(raw) if b not in done]
     for i in range(0, len(pending), chunk_size):
-        load_batches(warehouse, raw, pending[i : i + chunk_size], calendar)
+        load_batches(warehouse, raw, pending[i : i + chunk_size])
     return warehouse.read_facts()

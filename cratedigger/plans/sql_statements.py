@@ -116,7 +116,7 @@ def _new_facts_cte(batch_filter: str) -> str:
     """Facts of the selected batches with dense ids above the fact history."""
     bucket = (
         "(CAST(('0x' || substr(md5(concat_ws('|', coalesce(user_id, ''), "
-        "coalesce(strftime(interaction_timestamp, '%Y-%m-%d %H:%M:%S'), ''), coalesce(session_id, ''))), 1, 3)) AS INTEGER) % 1024)"
+        "coalesce(strftime(interaction_timestamp, '%Y-%m-%d %H:%M:%S'), ''), coalesce(session_id, ''))), 1, 8)) AS BIGINT) % 1024)"
     )
     return f"""
 picked AS (
@@ -587,9 +587,84 @@ WRITE_FEEDBACK_JSON_SQL = """
 SELECT * EXCLUDE (file_name) FROM feedback_logs"""
 
 
+USER_STYLE_TASTE_SQL = f"""WITH {STYLES_CTE},
+likes AS (
+  SELECT user_id, style, count(*) AS likes
+  FROM fact_history JOIN bridge ON input_release_id = bridge.release_id JOIN styles_dim USING (style_id)
+  WHERE feedback IN ('like', 'strong like') AND user_id IS NOT NULL
+  GROUP BY ALL
+)
+SELECT user_id, style, likes, likes / sum(likes) OVER (PARTITION BY user_id) AS share,
+  (likes / sum(likes) OVER (PARTITION BY user_id)) / (sum(likes) OVER (PARTITION BY style) / sum(likes) OVER ()) AS lift
+FROM likes"""
+
+BATCH_ANOMALY_REPORT_SQL = f"""WITH {CLEAN_FEEDBACK_CTE},
+per AS (
+  SELECT batch_id, count(*)::DOUBLE AS events, count_if(user_id IS NULL) / count(*) AS no_user_share,
+    count_if(interaction_timestamp IS NULL) / count(*) AS no_time_share, count_if(purchased = 1) / count(*) AS purchase_share
+  FROM clean GROUP BY batch_id
+),
+long AS (UNPIVOT per ON events, no_user_share, no_time_share, purchase_share INTO NAME measure VALUE value),
+framed AS (
+  SELECT *, count(*) OVER w AS n, avg(value) OVER w AS m, stddev_samp(value) OVER w AS d
+  FROM long WINDOW w AS (PARTITION BY measure ORDER BY batch_id ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+)
+SELECT batch_id, measure, value, CASE WHEN n = 14 THEN m END AS mean, CASE WHEN n = 14 THEN d END AS deviation,
+  n = 14 AND abs(value - m) > 3 * d AS is_outlier
+FROM framed"""
+
+RECOVER_MISSING_USERS_SQL = f"""WITH {CLEAN_FEEDBACK_CTE},
+people AS (SELECT user_id, email, username FROM clean UNION ALL SELECT user_id, email, username FROM user_snapshot),
+by_email AS (
+  SELECT lower({_strip('email')}) AS e, min(user_id) AS e_user, count(DISTINCT user_id) AS e_n
+  FROM people WHERE email IS NOT NULL AND user_id IS NOT NULL GROUP BY 1
+),
+by_name AS (
+  SELECT lower({_strip('username')}) AS u, min(user_id) AS u_user, count(DISTINCT user_id) AS u_n
+  FROM people WHERE username IS NOT NULL AND user_id IS NOT NULL GROUP BY 1
+)
+SELECT batch_id, session_id, interaction_timestamp, email,
+  CASE WHEN e_n = 1 THEN e_user WHEN e_n IS NULL AND u_n = 1 THEN u_user END AS found_user_id,
+  CASE WHEN e_n = 1 THEN 'email' WHEN e_n > 1 THEN 'ambiguous' WHEN u_n = 1 THEN 'username'
+    WHEN u_n > 1 THEN 'ambiguous' ELSE 'none' END AS matched_by
+FROM clean LEFT JOIN by_email ON lower({_strip('email')}) = e LEFT JOIN by_name ON lower({_strip('username')}) = u
+WHERE user_id IS NULL"""
+
+
+def _unique_sql(name: str, table: str, key: str) -> str:
+    return f"""SELECT '{name}' AS check_name, coalesce(sum(n), 0)::BIGINT AS n_rows, coalesce(sum(n) FILTER (n > 1), 0)::BIGINT AS n_violations
+FROM (SELECT count(*) AS n FROM {table} WHERE {key} IS NOT NULL GROUP BY {key})"""
+
+
+def _facts_sql(name: str, broken: str, looked_at: str = "true") -> str:
+    return f"SELECT '{name}', count(*), count_if(coalesce({broken}, false)) FROM facts WHERE {looked_at}"
+
+
+CHECK_STAR_SCHEMA_SQL = f"""WITH {CALENDAR_CTE}, {RELEASE_META_CTE},
+facts AS ({LOAD_ALL_FEEDBACK_SQL}), users AS ({REFRESH_USER_DIM_SQL})
+""" + "\nUNION ALL\n".join([
+    _unique_sql("unique_feedback_id", "facts", "feedback_id"),
+    _unique_sql("unique_user_id", "users", "user_id"),
+    _unique_sql("unique_release_id", "release_meta", "release_id"),
+    _facts_sql("fact_user", "user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)", "user_id IS NOT NULL"),
+    _facts_sql("fact_date", "date_id NOT IN (SELECT date_id FROM date_dim)", "date_id IS NOT NULL"),
+    _facts_sql("fact_release", "input_release_id NOT IN (SELECT release_id FROM release_meta WHERE release_id IS NOT NULL)", "input_release_id IS NOT NULL"),
+    _facts_sql("no_user", "user_id IS NULL"),
+    _facts_sql("no_date", "date_id IS NULL"),
+    _facts_sql("no_release", "input_release_id IS NULL"),
+    _facts_sql("rank_range", "coalesce(recommendation_rank > 5, false) OR coalesce(would_recommend_to_friend_rank > 5, false)"),
+    _facts_sql("purchase_count", "purchased = 1 AND n_recs_purchased = 0 OR purchased = 0 AND n_recs_purchased > 0"),
+    _facts_sql("wantlist_count", "added_to_wantlist = 1 AND n_recs_added_in_wantlist = 0 OR added_to_wantlist = 0 AND n_recs_added_in_wantlist > 0"),
+])
+
+
 def statements() -> dict[str, str]:
     """Query name -> SQL text."""
     return {
+        "user_style_taste": USER_STYLE_TASTE_SQL,
+        "batch_anomaly_report": BATCH_ANOMALY_REPORT_SQL,
+        "recover_missing_users": RECOVER_MISSING_USERS_SQL,
+        "check_star_schema": CHECK_STAR_SCHEMA_SQL,
         "clean_feedback": CLEAN_FEEDBACK_SQL,
         "stage_feedback_batch": STAGE_FEEDBACK_BATCH_SQL,
         "load_feedback_batch": LOAD_FEEDBACK_BATCH_SQL,

@@ -145,3 +145,7 @@ DATE_DIM = _struct(
 )
 
 PLACE_NAMES = _struct("country string, city string")
+
+# What a warehouse remembers between loads.
+FINISHED_LOADS = _struct("batch_id string, max_feedback_id bigint")
+USER_LOADS = _struct("user_id string, first_date date, latest_date date, last_batch string")

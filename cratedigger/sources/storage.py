@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, NumericType, StructType
 
 from cratedigger.operators.cleaning import flatten_events, nest_events
 from cratedigger.schemas import NESTED_FEEDBACK, RAW_FEEDBACK_LOGS
@@ -88,21 +88,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when a scan yields fewer partitions than the
-    session has cores (a small file with one row group is read by one task).
-
-    Large inputs already arrive in many splits and pass through unchanged, so
-    this adds a shuffle only where it is cheap and buys parallelism.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hash of the whole row: as even as round robin, and repeatable on a
-        # retry without the sort that round robin needs for that.
-        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
-    return df
-
-
 def read_release_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The raw release catalog, list columns included."""
     return spark.read.parquet(path)
@@ -293,9 +278,10 @@ def load_by_name(
     """Fit rows into a fixed ``schema`` by case-insensitive column name.
 
     Extra source columns are ignored and missing ones are NULL. Values are cast
-    with ``try_cast``; a row where some non-NULL value cannot be typed goes to the
-    rejects frame, together with the names of the columns that failed, instead of
-    failing the load or silently losing the value. Returns (loaded, rejected).
+    with ``try_cast``; a row where some non-NULL value cannot be typed, or a number
+    would change (33.7 as an integer), goes to the rejects frame as it came,
+    together with the names of the columns that failed, instead of failing the load
+    or silently losing the value. Returns (loaded, rejected).
     """
     by_lower = {c.lower(): c for c in source.columns}
     casts, failures = [], []
@@ -310,11 +296,24 @@ def load_by_name(
         else:
             typed = value.try_cast(field.dataType)
         casts.append(typed.alias(field.name))
-        failures.append(F.when(value.isNotNull() & typed.isNull(), F.lit(field.name)))
-    checked = source.select(*casts, F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("_failed"))
-    loaded = checked.where(F.size("_failed") == 0).drop("_failed")
-    rejected = checked.where(F.size("_failed") > 0).withColumnRenamed("_failed", "failed_columns")
-    return loaded, rejected
+        bad = typed.isNull()
+        if isinstance(source.schema[src].dataType, NumericType) and isinstance(field.dataType, NumericType):
+            bad = bad | (typed.try_cast(source.schema[src].dataType) != value)
+        failures.append(F.when(value.isNotNull() & bad, F.lit(field.name)))
+    failed = F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures else F.array().cast("array<string>")
+    checked = source.withColumn("failed_columns", failed)
+    return checked.where(F.size("failed_columns") == 0).select(*casts), checked.where(F.size("failed_columns") > 0)
+
+
+def load_files_by_name(
+    spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet"
+) -> tuple[DataFrame, DataFrame]:
+    """Bulk-load the Parquet files below ``folder`` whose names match ``pattern`` with
+    ``load_by_name``. A file that can't be read is logged and passed over; the load
+    goes on with the others. Partition folders give no columns: files hold all of
+    their own."""
+    reader = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
+    return load_by_name(spark, reader.option("ignoreCorruptFiles", True).parquet(folder), schema)
 
 
 def local_path(path: str) -> str:

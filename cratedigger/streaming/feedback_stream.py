@@ -21,13 +21,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratedigger.functions.expressions import flag_count
 from cratedigger.operators.cleaning import EVENT_KEY, clean_columns, flatten_events
-from cratedigger.operators.dimensions import date_dim
-from cratedigger.operators.loading import latest_profiles
 from cratedigger.plans.pipelines import STAGING_VIEW, Warehouse, load_staged, restage_with_new_rows
 from cratedigger.schemas import NESTED_FEEDBACK
 from cratedigger.sources.storage import SnapshotTable, batch_of_path
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def raw_feedback_stream(spark: SparkSession, logs_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed JSON event files under ``<logs_root>/<yyyyMMddHH>/`` (or
@@ -42,9 +43,11 @@ def raw_feedback_stream(spark: SparkSession, logs_root: str, max_files_per_trigg
     return flatten_events(nested.withColumn("batch_id", F.coalesce(batch_of_path(F.col("file_name")), unknown)))
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Process what has arrived, and stop. State lies on the executors' disks, not in
+    their memory, as it holds every event seen."""
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 # --------------------------------------------------------------------------- loading
@@ -56,7 +59,6 @@ def load_feedback_stream(
     warehouse: Warehouse,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    calendar: DataFrame | None = None,
 ) -> None:
     """Load every file that arrived since the last run into the fact table and
     the user dimension, then stop.
@@ -64,10 +66,10 @@ def load_feedback_stream(
     Each micro-batch: (1) re-stages the hour batches it touches, merging the new
     rows with rows already staged for them; (2) replaces those batches' fact
     partitions, numbering rows above every other batch's ids; (3) upserts the
-    touched users into a new user snapshot, each from their latest staged row
-    over all batches, so the result does not depend on arrival order.
+    touched users into a new user snapshot, each from the latest batch they are in,
+    so the result does not depend on arrival order. Rows that arrived are kept
+    beside the checkpoint.
     """
-    calendar = calendar if calendar is not None else date_dim(spark)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
@@ -75,18 +77,15 @@ def load_feedback_stream(
             touched = sorted(r[0] for r in batch.select("batch_id").distinct().collect() if r[0] is not None)
             if not touched:
                 return
-            staged = restage_with_new_rows(warehouse, batch, touched)
-            users = staged.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-            history = warehouse.read_staged().join(users, "user_id", "left_semi")
+            staged = restage_with_new_rows(warehouse, batch, touched, f"{checkpoint}-landed", epoch_id)
             staged.createOrReplaceTempView(STAGING_VIEW)
-            load_staged(warehouse, staged, touched, calendar, tag=f"epoch{epoch_id}", profiles=latest_profiles(history))
-            warehouse.finish_loads(touched)
+            load_staged(warehouse, staged, touched, tag=f"epoch{epoch_id}")
             spark.catalog.dropTempView(STAGING_VIEW)
         finally:
             batch.unpersist()
 
     raw = raw_feedback_stream(spark, logs_root, max_files_per_trigger)
-    _run(raw.writeStream.foreachBatch(process), checkpoint)
+    _run(spark, raw.writeStream.foreachBatch(process), checkpoint)
 
 
 # --------------------------------------------------------------------------- stateful aggregates
@@ -102,23 +101,6 @@ def _snapshot_sink(table: SnapshotTable) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def _merge_sink(table: SnapshotTable, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """Merge each micro-batch's updated rows into the previous snapshot by key
-    (NULLs equal), writing snapshot ``epoch_id``."""
-
-    def sink(updates: DataFrame, epoch_id: int) -> None:
-        version = epoch_id + 1
-        previous = table.read(below=version)
-        cond = None
-        for k in keys:
-            c = previous[k].eqNullSafe(updates[k])
-            cond = c if cond is None else cond & c
-        kept = previous.join(updates, cond, "left_anti")
-        table.write(kept.unionByName(updates.select(*previous.columns)), version=version)
-
-    return sink
-
-
 def cleaned_stream(raw: DataFrame) -> DataFrame:
     """Per-row cleaning of a raw stream (stateless)."""
     return clean_columns(raw)
@@ -141,13 +123,13 @@ def hourly_counts_stream(
     )
     hour = F.date_trunc("hour", "interaction_timestamp").alias("hour_start")
     events = clean.dropDuplicates(list(EVENT_KEY)).groupBy(hour).agg(
-        F.count(F.lit(1)).alias("events"), F.sum((F.col("purchased") == 1).cast("long")).alias("purchases")
+        F.count(F.lit(1)).alias("events"), flag_count("purchased").alias("purchases")
     )
-    _run(events.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(events_table)), f"{checkpoint}/events")
+    _run(spark, events.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(events_table)), f"{checkpoint}/events")
     users = clean.select(hour, "user_id").dropDuplicates(["hour_start", "user_id"]).groupBy("hour_start").agg(
         F.count("user_id").alias("users")
     )
-    _run(users.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(users_table)), f"{checkpoint}/users")
+    _run(spark, users.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(users_table)), f"{checkpoint}/users")
 
 
 def read_hourly_counts(events_table: SnapshotTable, users_table: SnapshotTable) -> DataFrame:
@@ -167,28 +149,41 @@ def device_totals_stream(
     clean = cleaned_stream(raw_feedback_stream(spark, logs_root, max_files_per_trigger))
     totals = clean.dropDuplicates(list(EVENT_KEY)).groupBy("device_type").agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum((F.col("purchased") == 1).cast("long")).alias("purchases"),
-        F.sum((F.col("added_to_wantlist") == 1).cast("long")).alias("wantlist_adds"),
+        flag_count("purchased").alias("purchases"),
+        flag_count("added_to_wantlist").alias("wantlist_adds"),
         F.coalesce(F.sum("n_recs_purchased"), F.lit(0)).cast("long").alias("items_purchased"),
     )
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(table)), checkpoint)
+    _run(spark, totals.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(table)), checkpoint)
 
 
 DEDUP_KEY = ["session_id", "user_id", "interaction_timestamp", "email"]
 
 
 def dedup_events_stream(
-    spark: SparkSession, logs_root: str, table: SnapshotTable, checkpoint: str,
+    spark: SparkSession, logs_root: str, table_path: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """One row per event across all batches: the first batch that delivered it
-    and how many batches did. State holds each (event, batch) once; only keys
-    updated in a micro-batch are merged into the result."""
+    and how many batches did. State holds each (event, batch) once. A micro-batch
+    writes the events that it changed to a folder of its own; read the result with
+    ``read_dedup_events``."""
     clean = cleaned_stream(raw_feedback_stream(spark, logs_root, max_files_per_trigger))
     per_event = clean.dropDuplicates(DEDUP_KEY + ["batch_id"]).groupBy(*DEDUP_KEY).agg(
         F.min("batch_id").alias("first_batch_id"), F.count(F.lit(1)).alias("deliveries")
     )
-    _run(per_event.writeStream.outputMode("update").foreachBatch(_merge_sink(table, DEDUP_KEY)), checkpoint)
+
+    def sink(changed: DataFrame, epoch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{table_path}/epoch={epoch_id}")
+
+    _run(spark, per_event.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+
+
+def read_dedup_events(spark: SparkSession, table_path: str) -> DataFrame:
+    """The events written so far, each as it stood last: its first batch only falls and
+    its deliveries only grow."""
+    return spark.read.parquet(table_path).groupBy(*DEDUP_KEY).agg(
+        F.min("first_batch_id").alias("first_batch_id"), F.max("deliveries").alias("deliveries")
+    )
 
 
 def late_events_watermarked_stream(
@@ -197,18 +192,15 @@ def late_events_watermarked_stream(
 ) -> None:
     """Hourly event counts that are final once the watermark (latest event time
     seen minus ``lateness``) passes the end of the hour; events arriving after
-    that are dropped by the watermark. Closed hours are appended to a table."""
+    that are dropped by the watermark. Copies of an event count once. Closed hours are appended to a table."""
     clean = cleaned_stream(raw_feedback_stream(spark, logs_root, max_files_per_trigger)).where(
         F.col("interaction_timestamp").isNotNull()
     )
     counts = (
         clean.withWatermark("interaction_timestamp", lateness)
+        .dropDuplicates(list(EVENT_KEY))
         .groupBy(F.window("interaction_timestamp", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("events"), F.sum((F.col("purchased") == 1).cast("long")).alias("purchases"))
+        .agg(F.count(F.lit(1)).alias("events"), flag_count("purchased").alias("purchases"))
         .select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"), "events", "purchases")
     )
-    query = (
-        counts.writeStream.outputMode("append").format("parquet").option("path", table_path)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    _run(spark, counts.writeStream.outputMode("append").format("parquet").option("path", table_path), checkpoint)

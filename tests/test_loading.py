@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from cratedigger.operators.dimensions import date_dim
 from cratedigger.operators.loading import (
     append_feedback_fact,
+    current_profiles,
     dense_index,
     latest_profiles,
+    merge_user_loads,
     one_row_per_interaction,
     upsert_user_dim,
-    user_upsert_source,
 )
-from cratedigger.schemas import STAGED_FEEDBACK, USER_DIM
+from cratedigger.schemas import STAGED_FEEDBACK, USER_DIM, USER_LOADS
 
 T0 = dt.datetime(2025, 1, 6, 10, 0, 0)
 
@@ -92,9 +93,9 @@ def test_upsert_cases(spark):
         STAGED_FEEDBACK,
     )
     facts = spark.createDataFrame([("u1", 20241226)], "user_id string, date_id int")
-    from cratedigger.operators.loading import user_interaction_span
-
-    source = user_upsert_source(latest_profiles(staged), user_interaction_span(facts, date_dim(spark)))
+    profiles = latest_profiles(staged)
+    loads = merge_user_loads(spark.createDataFrame([], USER_LOADS), facts, profiles, date_dim(spark))
+    source = current_profiles(profiles, loads, target)
     out = {(r["user_id"], r["username"]): r.asDict() for r in upsert_user_dim(target, source).collect()}
     assert out[("u1", "new")]["email"] is None
     assert out[("u1", "new")]["first_interaction_date"] == dt.date(2024, 12, 26)

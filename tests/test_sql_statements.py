@@ -10,7 +10,7 @@ from cratedigger.plans import jobs
 from cratedigger.plans.sql_statements import statements
 
 JOBS = {name: getattr(jobs, f"{name}_job") for name in statements() if hasattr(jobs, f"{name}_job")}
-SLOW = {"load_all_feedback", "refresh_user_dim"}
+SLOW = {"load_all_feedback", "refresh_user_dim", "check_star_schema"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

@@ -4,6 +4,7 @@ from cratedigger.sources.storage import (
     SnapshotTable,
     infer_schema,
     load_by_name,
+    load_files_by_name,
     new_run_dir,
     read_feedback_json,
     read_hour_batch,
@@ -35,7 +36,24 @@ def test_load_by_name_matches_case_and_sets_aside_bad_rows(spark):
     loaded, rejected = load_by_name(spark, src, STAGED_FEEDBACK)
     assert loaded.columns == STAGED_FEEDBACK.fieldNames()
     assert [(r["user_id"], r["age"]) for r in loaded.collect()] == [("u1", 31)]
-    assert [r["failed_columns"] for r in rejected.collect()] == [["age"]]
+    assert [(r["Age"], r["failed_columns"]) for r in rejected.collect()] == [("abc", ["age"])]
+
+
+def test_load_by_name_rejects_numbers_that_would_change(spark):
+    src = spark.createDataFrame([("a", 33.7), ("b", 33.0), ("c", None)], "user_id string, age double")
+    loaded, rejected = load_by_name(spark, src, STAGED_FEEDBACK)
+    assert sorted((r["user_id"], r["age"]) for r in loaded.collect()) == [("b", 33), ("c", None)]
+    assert [(r["user_id"], r["age"]) for r in rejected.collect()] == [("a", 33.7)]
+
+
+def test_file_load_takes_matching_names_and_passes_over_damaged_files(spark, tmp_path):
+    spark.createDataFrame([("u1", "31")], "USER_ID string, AGE string").coalesce(1).write.parquet(f"{tmp_path}/in/b1")
+    # A file made up for the test: it only ends like a Parquet file.
+    (tmp_path / "in" / "b1" / "z-damaged.parquet").write_bytes(b"no parquet inside, but long enough to have a footer PAR1")
+    (tmp_path / "in" / "notes.txt").write_text("not to be read")
+    loaded, rejected = load_files_by_name(spark, f"{tmp_path}/in", STAGED_FEEDBACK)
+    assert [(r["user_id"], r["age"]) for r in loaded.collect()] == [("u1", 31)]
+    assert rejected.count() == 0
 
 
 def test_infer_schema_reports_stored_order(spark, small_dir):

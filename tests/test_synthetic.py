@@ -23,7 +23,7 @@ def test_synthesis_is_repeatable_and_follows_rules(spark, small_dir):
 
 
 def test_dirtying_shares(spark, small_dir):
-    raw = jobs.logs(spark, small_dir)
+    raw = jobs.raw_logs(spark, small_dir)
     n = raw.count()
     dirty = inject_missing_values(raw, rate=0.2, seed=3)
     assert dirty.count() == n
@@ -32,3 +32,10 @@ def test_dirtying_shares(spark, small_dir):
     extra = dup.count() - n
     assert abs(extra / n - 0.05) < 0.03
     assert dup.subtract(raw).count() == 0  # every extra row copies an input row
+
+
+def test_equal_rows_are_copied_apart(spark):
+    same = spark.range(20000).select(F.lit("a").alias("x"), (F.col("id") % 2).alias("y"))
+    copied = inject_duplicates(same, 0.1, 0.1, seed=4)
+    assert abs(copied.count() - 22000) < 200
+    assert inject_duplicates(same.repartition(7), 0.1, 0.1, seed=4).exceptAll(copied).count() == 0
