@@ -694,12 +694,11 @@ def user_segments_job(spark: SparkSession, data_dir: str, k: int = 4, seed: int
 
 def purchase_propensity_model_job(spark: SparkSession, data_dir: str, seed: int = 9) -> DataFrame:
     """Purchase probability of every fact row."""
-    scored, _ = models.purchase_propensity(fact_history(spark, data_dir), user_snapshot(spark, data_dir), seed)
-    return scored
+    return models.purchase_propensity(fact_history(spark, data_dir), user_snapshot(spark, data_dir), seed)
 
 
 def release_recommendations_als_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Top ``k`` unseen releases per user from implicit-feedback ALS."""
+    """Top ``k`` unseen releases for every user, by implicit-feedback ALS."""
     return models.release_recommendations(fact_history(spark, data_dir), k)
 
 

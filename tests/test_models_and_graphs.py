@@ -92,12 +92,17 @@ def test_quantiles_are_observed_values(spark, small_dir):
         assert {r["p50"], r["p90"], r["p99"]} <= durations
 
 
-def test_recommendations_are_unseen_and_at_most_k(spark, small_dir):
+def test_every_user_gets_k_unseen_releases(spark, small_dir):
     facts = jobs.fact_history(spark, small_dir)
-    recs = models.release_recommendations(facts, k=5, max_iter=5).persist()
+    recs = models.release_recommendations(facts, k=5).persist()
     seen = facts.select("user_id", F.col("input_release_id").alias("release_id")).distinct()
     assert recs.join(seen, ["user_id", "release_id"]).count() == 0
-    assert recs.groupBy("user_id").count().agg(F.max("count")).first()[0] <= 5
+    users = facts.where("user_id is not null").select("user_id").distinct().count()
+    n_releases = facts.select("input_release_id").distinct().count()
+    assert recs.select("user_id").distinct().count() == users and n_releases > 5
+    # Only an account that has seen nearly all releases may get fewer.
+    full = recs.groupBy("user_id").count().where("count = 5").count()
+    assert full >= users - 1
     ranks = recs.groupBy("user_id").agg(F.collect_list("rank").alias("r")).collect()
     assert all(sorted(r["r"]) == list(range(1, len(r["r"]) + 1)) for r in ranks)
 
@@ -109,3 +114,10 @@ def test_models_cover_every_row_and_account(spark, small_dir):
     segments = jobs.user_segments_job(spark, small_dir)
     assert segments.count() == facts.where("user_id is not null").select("user_id").distinct().count()
     assert segments.groupBy("segment").count().agg(F.min("count")).first()[0] > 1
+
+
+def test_recommendations_without_any_purchase_follow_popularity(spark, small_dir):
+    facts = jobs.fact_history(spark, small_dir).withColumns({"n_recs_purchased": F.lit(0), "n_recs_added_in_wantlist": F.lit(None)})
+    recs = models.release_recommendations(facts, k=3)
+    assert recs.where("score is not null").count() == 0 and recs.count() > 0
+    assert models.release_recommendations(facts.limit(0), k=3).count() == 0
