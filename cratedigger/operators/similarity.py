@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratedigger.sources.storage import cut_lineage
+
 
 def buyers(facts: DataFrame) -> DataFrame:
     """Distinct (user_id, release_id) with a purchase."""
@@ -33,7 +35,7 @@ def buyers(facts: DataFrame) -> DataFrame:
 def release_similarity_top(facts: DataFrame, k: int = 10, heavy_threshold: int = 64) -> DataFrame:
     """The ``k`` most similar releases per release by buyer Jaccard (ties by
     neighbour id), exact."""
-    pairs = buyers(facts).persist()
+    pairs = cut_lineage(buyers(facts))
     deg = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
     n = pairs.groupBy("release_id").agg(F.count(F.lit(1)).alias("n"))
     tagged = pairs.join(deg, "user_id")
@@ -51,11 +53,11 @@ def release_similarity_top(facts: DataFrame, k: int = 10, heavy_threshold: int =
     )
     side_a = n_sig.select(F.col("release_id").alias("a"), F.col("n").alias("n_a"), F.col("sig").alias("sig_a"))
     side_b = n_sig.select(F.col("release_id").alias("b"), F.col("n").alias("n_b"), F.col("sig").alias("sig_b"))
-    light_cands = (
+    light_cands = cut_lineage(
         c_light.join(side_a, "a").join(side_b, "b")
         .withColumn("c", F.col("c_light") + F.size(F.array_intersect("sig_a", "sig_b")))
         .select("a", "b", "c", "n_a", "n_b", "sig_b")
-    ).persist()
+    )
 
     # Heavy-only part: signature groups ranked by (buyers, id).
     groups = n_sig.where(F.size("sig") > 0)
@@ -107,7 +109,7 @@ def similar_release_pairs(facts: DataFrame, threshold: float = 0.5, heavy_thresh
     a signature group (ranked by buyers) only a prefix qualifies and is exploded.
     The values are exact, so the estimate error is zero and nothing is missed.
     """
-    pairs = buyers(facts).persist()
+    pairs = cut_lineage(buyers(facts))
     deg = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
     n = pairs.groupBy("release_id").agg(F.count(F.lit(1)).alias("n"))
     tagged = pairs.join(deg, "user_id")
@@ -123,11 +125,11 @@ def similar_release_pairs(facts: DataFrame, threshold: float = 0.5, heavy_thresh
     )
     side_a = n_sig.select(F.col("release_id").alias("a"), F.col("n").alias("n_a"), F.col("sig").alias("sig_a"))
     side_b = n_sig.select(F.col("release_id").alias("b"), F.col("n").alias("n_b"), F.col("sig").alias("sig_b"))
-    light_pairs = (
+    light_pairs = cut_lineage(
         c_light.join(side_a, "a").join(side_b, "b")
         .withColumn("c", F.col("c_light") + F.size(F.array_intersect("sig_a", "sig_b")))
         .select("a", "b", "c", "n_a", "n_b")
-    ).persist()
+    )
 
     groups = n_sig.where(F.size("sig") > 0)
     ranked = groups.withColumn(
