@@ -555,7 +555,9 @@ USER_PROFILE_CHANGES_SQL = f"""WITH {CLEAN_FEEDBACK_CTE},
 newest AS (
   SELECT * FROM clean WHERE user_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY interaction_timestamp DESC NULLS LAST,
-                                                        session_id NULLS LAST, email NULLS LAST) = 1
+                                                        session_id NULLS LAST, email NULLS LAST,
+                                                        -- copies of one event in several batches: the lowest profile
+                                                        username NULLS FIRST, age NULLS FIRST, country NULLS FIRST, city NULLS FIRST) = 1
 ),
 j AS (
   SELECT u.user_id,
