@@ -70,6 +70,25 @@ def test_line_dedup_keeps_the_first_occurrence(odd_docs, no_docs):
     assert line_dedup.dedup_lines(no_docs).count() == 0
 
 
+def test_passages_inside_lines_are_cut(spark):
+    rng = random.Random(8)
+    made_up = lambda n: " ".join(rng.choice("abcdefgh") + str(rng.randrange(900)) + rng.choice(["", "", "", "", "", "", "."]) for _ in range(n))
+    rows, passages = [], []
+    for i in range(60):
+        passage = made_up(50)
+        wrapped = passage.replace(" ", "\n", 40).replace("\n", " ", 39)  # another line break inside the copy
+        passages.append(passage.split())
+        rows += [(i, f"{made_up(70)} {passage} {made_up(30)}"), (100 + i, f"É {made_up(40)} {wrapped} {made_up(60)}\nEnd {i}")]
+    given = dict(rows)
+    found = texts(line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert all(found[i] == given[i] for i in range(60))
+    left = [sum(w in set(found[100 + i].split()) for w in own) for i, own in enumerate(passages)]
+    assert sum(n < 40 for n in left) >= 58 and sum(left) < 60 * 20
+    for i, own in enumerate(passages):
+        others = [w for w in given[100 + i].split() if w not in own]
+        assert [w for w in found[100 + i].split() if w not in own] == others and found[100 + i].endswith(f"\nEnd {i}")
+
+
 def test_simhash_groups_equal_all_pairs(spark, no_docs):
     rng = random.Random(4)
     base = [rng.choice("abcdefghij") * 3 + str(rng.randrange(40)) for _ in range(300)]
