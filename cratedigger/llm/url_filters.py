@@ -22,13 +22,21 @@ class Rule:
     """``pattern`` is a host with a path (``example.com/en/``), which fits that
     host and its subdomains and every path that starts so; or, without a host,
     text anywhere in the address (``*/login``). A ``*`` inside a pattern stands
-    for any text. Where several rules fit, the longest pattern wins."""
+    for any text. With ``part``, the pattern is plain text that stands whole in the
+    ``host``, between other characters than letters and digits, or is a whole step of
+    the ``path``, whatever its case or file ending. Where several rules fit, the
+    longest pattern wins."""
 
     pattern: str
     allow: bool = False
+    part: str | None = None
 
     @property
     def regex(self) -> str:
+        if self.part == "host":
+            return rf"^[^/]*(?<![a-z0-9]){re.escape(self.pattern)}(?![a-z0-9])"
+        if self.part == "path":
+            return rf"(?i)^[^/]*/(?:.*/)?{re.escape(self.pattern)}(?:[/.;]|$)"
         body = ".*".join(re.escape(p) for p in self.pattern.lstrip("*").split("*"))
         return body if self.pattern.startswith("*") else rf"^[^/]*\.{body}"
 
@@ -36,15 +44,45 @@ class Rule:
     def words(self) -> list[str]:
         """Words that stand whole in every address the rule fits: those with a
         bound on both sides. The start of a host is one; an open end is none."""
+        if self.part:
+            return re.findall("[a-z0-9]+", self.pattern.lower())
         text = self.pattern.lower() if self.pattern.startswith("*") else f".{self.pattern.lower()}"
         return re.findall(r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])", text)
 
 
-#: Addresses that hold no prose of their own: accounts, shops' carts, adverts, trackers, files.
+#: Words of hosts that hold adverts, trackers or sales talk instead of prose.
+BLOCKED_HOST_WORDS = """
+    baccarat bet bets betting bingo blackjack bookmaker bookmakers casino casinos gamble gambling jackpot jackpots
+    lotto poker roulette slots sportsbet sportsbook sportsbooks wager wagering
+    adult camgirl camgirls erotic erotica escort escorts fetish hentai milf nude nudes nsfw onlyfans porn porno pornhub
+    sex sexcam sexcams sexy xhamster xnxx xvideos xxx
+    adclick adnxs adserver adservers adservice ads adsense adsystem adtech advert adverts advertising adwords banners
+    criteo doubleclick googleadservices googlesyndication outbrain popads popunder popup popups taboola
+    beacon clicktrack google-analytics googletagmanager hotjar mixpanel pixel quantserve scorecardresearch telemetry
+    tracker trackers tracking webstats
+    ambien cialis drugstore levitra meds pharmacies pharmacy phentermine pill pills tramadol valium viagra xanax
+    clickbait payday spam warez
+""".split()
+
+#: Longer names that hold such a word and mean something else.
+ALLOWED_HOST_WORDS = """
+    adult-education adult-learning adult-literacy anti-spam college-of-pharmacy school-of-pharmacy
+    sex-ed sex-education
+""".split()
+
+#: Steps of paths that lead to accounts, shops' carts, adverts and trackers.
+BLOCKED_PATH_STEPS = """
+    account login log-in logout my-account password-reset register signin sign-in signup sign-up wp-admin wp-login
+    basket cart checkout wishlist
+    ads adserver adverts banners popup beacon pixel redirect track tracking
+    cgi-bin
+""".split()
+
 GENERAL_RULES = (
-    Rule("*/login/"), Rule("*/signup/"), Rule("*/cart/"), Rule("*/checkout/"), Rule("*/ads/"), Rule("*/track/"),
-    Rule("*.doubleclick."), Rule("*-pills."), Rule("*-casino."), Rule("*.spam-"),
-)
+    *(Rule(word, part="host") for word in BLOCKED_HOST_WORDS),
+    *(Rule(word, allow=True, part="host") for word in ALLOWED_HOST_WORDS),
+    *(Rule(step, part="path") for step in BLOCKED_PATH_STEPS),
+)
 
 
 def host_of(url: Column) -> Column:

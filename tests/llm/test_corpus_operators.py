@@ -44,6 +44,27 @@ def test_url_rules_fit_host_subdomains_and_path_start(spark):
     assert found[2]["verdict"] == "block" and found[3]["verdict"] == "allow"
 
 
+def test_general_rules_fit_whole_words_and_steps(spark):
+    verdicts = {  # addresses made up for the test
+        "http://m.lucky-casino-club.example.com/a": "block",
+        "http://BETTING.example.org": "block",
+        "http://x.adserver.example.org/1": "block",
+        "http://buy-viagra-now.example.org/en/1": "block",
+        "http://free.porn/": "block",
+        "http://example.org/shop/Cart": "block",
+        "http://example.org/login.php?next=/": "block",
+        "http://example.org/login/": "block",
+        "http://alphabets.example.org/essex/": "allow",
+        "http://adult-education.example.org/courses": "allow",
+        "http://example.org/casino/history": "allow",
+        "http://example.org/cartoons/blogin": "allow",
+    }
+    pages = spark.createDataFrame(list(enumerate(verdicts)), "page_id int, url string")
+    found = {r["page_id"]: r for r in url_filters.filter_urls(pages, ()).collect()}
+    assert [found[i]["verdict"] for i in range(len(verdicts))] == list(verdicts.values())
+    assert all(r["rule"] is None for r in found.values())
+
+
 def test_repetition_counts(odd_docs, no_docs):
     found = {r["doc_id"]: r for r in repetition.repetition_report(odd_docs).collect()}
     for i, text in texts(odd_docs).items():
