@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedigger.llm import bpe, compression_langid, hamming_search, lattice_lm, line_dedup, repetition, simhash, source_mixing, token_files, url_filters
+from cratedigger.llm import bpe, compression_langid, hamming_search, html_extraction, lattice_lm, line_dedup, repetition, simhash, source_mixing, token_files, url_filters, whitening
 from cratedigger.llm.url_filters import Rule
 from cratedigger.sources.storage import new_run_dir, read_table
 
@@ -94,3 +94,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionaries = compression_langid.fit_dictionaries(docs.where(fold(4) != 2))
     found = compression_langid.identify_language(docs, dictionaries)
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score", "certain")
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and other side matter."""
+    return html_extraction.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight leading components, each with variance one."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
