@@ -24,12 +24,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from cratedigger.llm.arrow_text import slices, split_words
 
 #: Texts of more characters than this are halved.
 PIECE_CHARS = 16_384
+#: Bytes of text encoded and decoded at once; ids and the library's notes on them take many times that.
+TEXT_BYTES = 2 << 20
 #: Threads that encode the pieces of a task side by side. Tasks share the machine.
 THREADS = 2
 #: Characters on each side of a join that are encoded anew at first.
@@ -92,9 +94,9 @@ class WordBpe:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # Words of plain letters need no normalizing and no search for word limits.
-        self.plain = Tokenizer.from_str(spec)
-        self.plain.normalizer = normalizers.Sequence([])
+        # Words of plain letters need no normalizing and no search for word limits. Both
+        # tokenizers share one vocabulary in memory.
+        self.plain = Tokenizer(self.tokenizer.model)
         self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.piece_chars = piece_chars
         self.window_chars = max([WINDOW_CHARS, *(2 * len(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())])
@@ -217,21 +219,21 @@ def tokenizer_spec(path: str) -> str:
         return json.dumps(json.load(file), ensure_ascii=False, separators=(",", ":"))
 
 
-def bpe_round_trip(docs: DataFrame, spec: str, with_ids: bool = False) -> DataFrame:
+def bpe_round_trip(docs: DataFrame, spec: str, with_ids: bool = False, with_text: bool = False) -> DataFrame:
     """Encode every text and decode its ids again.
 
     Returns doc_id, n_tokens, ids_sha256 (of the ids as little-endian unsigned
-    32-bit integers) and decoded_sha256 (of the decoded text in UTF-8), and with
-    ``with_ids`` also the ids and the decoded text. One row per input row,
+    32-bit integers) and decoded_sha256 (of the decoded text in UTF-8), with
+    ``with_ids`` also the ids, and with ``with_text`` the decoded text. One row per input row,
     repeated rows included; a null or empty text has no tokens; other columns of
     ``docs`` are not read.
     """
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    schema += ", ids array<int>, decoded string" if with_ids else ""
+    schema += (", ids array<int>" if with_ids else "") + (", decoded string" if with_text else "")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_bpe(spec)
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in slices(whole, limit=TEXT_BYTES)):
             ids = coder.encode(batch.column("text").to_pylist())
             decoded = coder.decode(ids)
             columns = [
@@ -241,7 +243,9 @@ def bpe_round_trip(docs: DataFrame, spec: str, with_ids: bool = False) -> DataFr
                 pa.array([hashlib.sha256(t.encode()).hexdigest() for t in decoded]),
             ]
             if with_ids:
-                columns += [pa.array([ids[i].astype(np.int32) for i in range(len(ids))], pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+                columns.append(pa.ListArray.from_arrays(pa.array(ids.starts.astype(np.int32)), pa.array(ids.flat.astype(np.int32))))
+            if with_text:
+                columns.append(pa.array(decoded, pa.string()))
             yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
 
     return docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).mapInArrow(run, schema)

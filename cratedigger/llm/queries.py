@@ -59,7 +59,9 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the mix takes of each document, so that sources meet their targets."""
-    return source_mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    mix = source_mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    first = ["doc_id", "size", "source_size", "target", "taken"]
+    return mix.select(*first, *[c for c in mix.columns if c not in first])
 
 
 def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +71,9 @@ def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the quality rules keep, with what they counted."""
-    counts = repetition.repetition_report(read_table(spark, data_dir, "documents"))
-    return counts.withColumnRenamed("run_words_5", "n_repeat_words")
+    counts = repetition.repetition_report(read_table(spark, data_dir, "documents")).withColumnRenamed("run_words_5", "n_repeat_words")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return counts.select(*first, *[c for c in counts.columns if c not in first])
 
 
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:

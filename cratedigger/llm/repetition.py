@@ -13,6 +13,8 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from cratedigger.llm.arrow_text import joined_bytes, slices, word_spans
 
@@ -21,7 +23,9 @@ MEASURE_BYTES = 4 << 20
 
 #: Largest share of a text's word characters that may lie in repeated runs of so
 #: many words (first occurrence included), and in repeated lines.
-RUN_LIMITS: Mapping[int, float] = {5: 0.25, 7: 0.22, 10: 0.20}
+#: Short runs find phrases that come back between other words; measured in
+#: characters, runs of long words weigh more.
+RUN_LIMITS: Mapping[int, float] = {2: 0.35, 3: 0.28, 5: 0.25, 10: 0.20}
 LINE_LIMIT = 0.30
 #: Largest share of words that may equal the word before them.
 STAMMER_LIMIT = 0.20
@@ -151,11 +155,15 @@ def repetition_report(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).mapInArrow(run, schema)
 
 
-def keep_unrepetitive(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text the rules keep, all columns unchanged."""
+@F.arrow_udf(BooleanType())
+def _keeps(texts: pa.Array) -> pa.Array:
+    column = pa.RecordBatch.from_arrays([texts], names=["text"])
+    verdicts = [judge(part.column("text"))["kept"] for part in slices(column, limit=MEASURE_BYTES)]
+    return pa.array(np.concatenate(verdicts) if verdicts else np.zeros(0, bool))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, limit=MEASURE_BYTES)):
-            yield batch.filter(pa.array(judge(batch.column("text"))["kept"]))
 
-    return docs.mapInArrow(run, docs.schema)
+def keep_unrepetitive(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text the rules keep, all columns unchanged. Rows with a
+    null, empty or blank text go. Only texts are sent to Python, and only verdicts
+    come back."""
+    return docs.where(_keeps("text"))

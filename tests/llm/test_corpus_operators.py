@@ -65,6 +65,17 @@ def test_general_rules_fit_whole_words_and_steps(spark):
     assert all(r["rule"] is None for r in found.values())
 
 
+def test_repetition_limits_decide_beyond_the_base_check(spark):
+    """Texts made up for the test: a phrase between changing words, long words repeated,
+    and a clean text in which one sentence occurs twice."""
+    unlike = [f"w{i}" for i in range(80)]
+    phrase = " ".join(f"buy now {w}" for w in unlike[:20])
+    long_words = " ".join(["extraordinarily incomprehensible internationalization notwithstanding counterrevolutionary"] * 2 + unlike)
+    clean = " ".join([*unlike, "and so it ends here again.", *(f"v{i}" for i in range(20)), "and so it ends here again."])
+    found = repetition.repetition_report(spark.createDataFrame(list(enumerate([phrase, long_words, clean])), "doc_id int, text string"))
+    assert [(r["base_failed"], r["kept"]) for r in found.orderBy("doc_id").collect()] == [(False, False), (False, False), (False, True)]
+
+
 def test_repetition_counts(odd_docs, no_docs):
     found = {r["doc_id"]: r for r in repetition.repetition_report(odd_docs).collect()}
     for i, text in texts(odd_docs).items():
@@ -78,6 +89,7 @@ def test_repetition_counts(odd_docs, no_docs):
         assert r["base_failed"] == (len(own) < 10 or 100 * len(covered) > 20 * len(own))
     assert found[3]["kept"] and not found[7]["kept"]
     kept = repetition.keep_unrepetitive(odd_docs)
+    assert kept.columns == odd_docs.columns
     assert kept.columns == odd_docs.columns and {r["doc_id"] for r in kept.collect()} == {i for i, r in found.items() if r["kept"]}
     assert repetition.repetition_report(no_docs).count() == 0
 
