@@ -40,7 +40,7 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with digests of them and of the decoded text."""
-    return bpe.bpe_round_trip(docs, bpe.tokenizer_spec(tokenizer_file(WORD_BPE)), with_ids=True).drop("decoded")
+    return bpe.bpe_round_trip(docs, bpe.tokenizer_spec(tokenizer_file(WORD_BPE)), with_ids=True)
 
 
 STAGES = [
