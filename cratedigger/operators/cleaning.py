@@ -136,15 +136,16 @@ def dedup_events(df: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def clean_columns(raw: DataFrame) -> DataFrame:
-    """All per-row cleaning of the raw flat events, without de-duplication."""
+def clean_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """All per-row cleaning of the raw flat events, without de-duplication. Columns in
+    ``keep`` stay beside the staged ones."""
     df = rename_raw_columns(raw)
     df = nullify_sentinels(df)
     df = title_case(df)
     df = cast_unsigned(df, UNSIGNED, assume_stripped=True)
     df = yes_no_flags(df, assume_stripped=True)
     df = parse_event_times(df)
-    return df.select(*STAGED_COLUMNS)
+    return df.select(*STAGED_COLUMNS, *keep)
 
 
 def clean_feedback(raw: DataFrame) -> DataFrame:

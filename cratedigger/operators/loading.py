@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratedigger.functions.expressions import date_key, release_id_from_url
-from cratedigger.schemas import FACT_COLUMNS, USER_COLUMNS
+from cratedigger.schemas import FACT_COLUMNS, USER_CHANGES, USER_COLUMNS
 
 # Number of hash buckets used to number rows densely in parallel.
 ID_BUCKETS = 1024
@@ -186,46 +186,41 @@ def latest_profiles(staged: DataFrame, by_batch: bool = True, per_batch: bool =
     )
 
 
-def seed_user_loads(facts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """What loads remember of each user, from facts without a batch: the first and
-    latest calendar date, and no last batch."""
-    span = _date_span(facts, calendar)
-    return span.select("user_id", "first_date", "latest_date", F.lit(None).cast("string").alias("last_batch"))
-
-
-def _date_span(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+def fact_dates(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """First and latest calendar date of each non-NULL user in each batch of ``facts``, as
+    user changes without a profile."""
     dates = F.broadcast(calendar.select("date_id", "date"))
     dated = facts.where(F.col("user_id").isNotNull()).join(dates, "date_id", "inner")
-    return dated.groupBy("user_id").agg(F.min("date").alias("first_date"), F.max("date").alias("latest_date"))
+    spans = dated.groupBy("user_id", "batch_id").agg(F.min("date").alias("first_date"), F.max("date").alias("latest_date"))
+    return spans.select(*[F.col(f.name) if f.name in spans.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in USER_CHANGES])
 
 
-def merge_user_loads(loads: DataFrame, facts: DataFrame, profiles: DataFrame, calendar: DataFrame) -> DataFrame:
-    """``loads`` after a load of ``facts``, whose users have ``profiles``: spans grow,
-    and the last batch is the latest seen. Merging the same load twice changes
-    nothing."""
-    last = profiles.select("user_id", F.col("batch_id").alias("last_batch"))
-    new = last.join(_date_span(facts, calendar), "user_id", "left").select(*loads.columns)
-    return loads.unionByName(new).groupBy("user_id").agg(
-        F.min("first_date").alias("first_date"), F.max("latest_date").alias("latest_date"), F.max("last_batch").alias("last_batch")
-    )
+def user_changes(staged: DataFrame, facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """What a load says of each user: one row for each user and batch, with the profile
+    from ``staged`` and the dates of the batch's ``facts``."""
+    profiles = latest_profiles(staged, per_batch=True).withColumn("own_date", F.to_date("interaction_timestamp"))
+    dates = fact_dates(facts, calendar).select("user_id", "batch_id", "first_date", "latest_date")
+    return profiles.join(dates, ["user_id", "batch_id"], "left").select(*USER_CHANGES.fieldNames())
 
 
-def current_profiles(profiles: DataFrame, loads: DataFrame, users: DataFrame) -> DataFrame:
-    """Source rows for the user dimension from the ``profiles`` of a load. A user whom a
-    later batch also holds keeps the profile in ``users``, with new dates. Without a
-    fact in the calendar, both dates are the profile's own."""
-    own = F.to_date("interaction_timestamp")
-    known = profiles.join(loads, "user_id", "inner")
-    newest = F.col("batch_id") >= F.col("last_batch")
-    first, latest = "first_interaction_date", "latest_interaction_date"
-    fresh = known.where(newest).select(
-        *USER_COLUMNS[:6], F.coalesce("first_date", own).alias(first), F.coalesce("latest_date", own).alias(latest)
+def merge_user_changes(changes: DataFrame) -> DataFrame:
+    """One change for each user: the profile of the latest batch, and the dates of all. The
+    order and number of the loads doesn't matter."""
+    profile = ["batch_id", "username", "email", "age", "country", "city", "own_date"]
+    merged = changes.groupBy("user_id").agg(
+        F.max(F.struct(*profile)).alias("_p"), F.min("first_date").alias("first_date"), F.max("latest_date").alias("latest_date")
     )
-    stale = known.where(~newest).select("user_id", "first_date", "latest_date")
-    kept = users.dropDuplicates(["user_id"]).join(stale, "user_id", "inner").select(
-        *USER_COLUMNS[:6], F.coalesce("first_date", first).alias(first), F.coalesce("latest_date", latest).alias(latest)
+    return merged.select("user_id", *[f"_p.{c}" for c in profile], "first_date", "latest_date").select(*USER_CHANGES.fieldNames())
+
+
+def users_of_changes(merged: DataFrame) -> DataFrame:
+    """Rows for the user dimension from merged changes. Users that only facts without a batch
+    name have none. Without a fact in the calendar, both dates are the profile's own."""
+    return merged.where(F.col("batch_id").isNotNull()).select(
+        *USER_COLUMNS[:6],
+        F.coalesce("first_date", "own_date").alias("first_interaction_date"),
+        F.coalesce("latest_date", "own_date").alias("latest_interaction_date"),
     )
-    return fresh.unionByName(kept)
 
 
 def upsert_user_dim(target: DataFrame, source: DataFrame) -> DataFrame:

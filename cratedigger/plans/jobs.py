@@ -56,12 +56,12 @@ from cratedigger.schemas import (
     STAGED_FEEDBACK,
     USER_DIM,
 )
+from cratedigger.sources.landed_files import read_feedback_json
 from cratedigger.sources.storage import (
     SnapshotTable,
     infer_schema,
     load_files_by_name,
     new_run_dir,
-    read_feedback_json,
     read_table,
     scratch_root,
     write_feedback_json,
@@ -135,7 +135,7 @@ def load_feedback_batch_job(spark: SparkSession, data_dir: str, batch_id: str |
     batch_id = batch_id or latest_batch(raw)
     wh = new_warehouse(spark, data_dir)
     load_batches(wh, raw, [batch_id])
-    return wh.read_facts().where(F.col("batch_id") == batch_id)
+    return wh.read_facts([batch_id])
 
 
 def load_all_feedback_job(spark: SparkSession, data_dir: str, chunk_size: int = 128) -> DataFrame:
@@ -148,7 +148,7 @@ def refresh_user_dim_job(spark: SparkSession, data_dir: str, chunk_size: int = 1
     """Backfill every batch and return the user dimension left behind."""
     wh = new_warehouse(spark, data_dir)
     load_all_feedback(wh, raw_logs(spark, data_dir), chunk_size)
-    return wh.users.read()
+    return wh.read_users()
 
 
 def upsert_user_dim_job(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
@@ -157,7 +157,7 @@ def upsert_user_dim_job(spark: SparkSession, data_dir: str, batch_id: str | None
     batch_id = batch_id or latest_batch(raw)
     wh = new_warehouse(spark, data_dir)
     load_batches(wh, raw, [batch_id])
-    return wh.users.read()
+    return wh.read_users()
 
 
 def build_release_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,7 +427,7 @@ def check_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load everything, then count the rows that break what reports rely on."""
     wh = _loaded_warehouse(spark, data_dir)
     releases = wh.published("release_meta_dim", RELEASE_META).read()
-    return check_star_schema(wh.read_facts(), wh.users.read(), releases, wh.calendar)
+    return check_star_schema(wh.read_facts(), wh.read_users(), releases, wh.calendar)
 
 
 def publish_feedback_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -626,7 +626,7 @@ def write_feedback_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folders back flattened."""
     root = f"{new_run_dir(spark, 'json')}/logs"
     write_feedback_json(raw_logs(spark, data_dir), root)
-    back = read_feedback_json(spark, root, with_batch_folder=True)
+    back = read_feedback_json(spark, root)
     return back.select(*[c for c in RAW_FEEDBACK_LOGS.fieldNames() if c != "file_name"])
 
 

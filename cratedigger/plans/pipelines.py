@@ -9,11 +9,9 @@ per-batch load, the backfill and the file stream all call it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cratedigger.operators.cleaning import clean_columns, dedup_events
 from cratedigger.operators.dimensions import (
@@ -22,127 +20,11 @@ from cratedigger.operators.dimensions import (
     release_styles_bridge,
     styles_dim,
 )
-from cratedigger.operators.loading import (
-    append_feedback_fact,
-    current_profiles,
-    latest_profiles,
-    merge_user_loads,
-    seed_user_loads,
-    upsert_user_dim,
-)
-from cratedigger.schemas import (
-    FEEDBACK_FACT,
-    FINISHED_LOADS,
-    RELEASE_META_COLUMNS,
-    STAGED_FEEDBACK,
-    USER_DIM,
-    USER_LOADS,
-)
-from cratedigger.sources.storage import (
-    SnapshotTable,
-    ensure_table,
-    list_subdirs,
-    overwrite_partitions,
-    path_exists,
-    replace_table,
-)
+from cratedigger.operators.loading import append_feedback_fact, user_changes
+from cratedigger.plans.warehouse import CHANGES, FACTS, STAGED, Warehouse
+from cratedigger.schemas import RELEASE_META_COLUMNS, STAGED_FEEDBACK
 
 STAGING_VIEW = "feedback_stg_tmp"
-# The folder value that Spark gives to rows without a batch.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass
-class Warehouse:
-    """Folder layout of the feedback warehouse under one root."""
-
-    spark: SparkSession
-    root: str
-    calendar: DataFrame | None = None  # dates that count as interaction dates; default: date_dim
-
-    def __post_init__(self) -> None:
-        if self.calendar is None:
-            self.calendar = date_dim(self.spark)
-
-    @property
-    def staged_path(self) -> str:
-        return f"{self.root}/feedback_stg"
-
-    @property
-    def fact_path(self) -> str:
-        return f"{self.root}/feedback_fct"
-
-    @property
-    def users(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/user_dim", USER_DIM)
-
-    @property
-    def user_loads(self) -> SnapshotTable:
-        """What loads need to know of earlier ones: a user's fact dates and last batch."""
-        return SnapshotTable(self.spark, f"{self.root}/user_loads", USER_LOADS)
-
-    def published(self, name: str, schema: StructType) -> SnapshotTable:
-        """A table that each build replaces whole."""
-        return SnapshotTable(self.spark, f"{self.root}/{name}", schema)
-
-    @property
-    def loads_path(self) -> str:
-        return f"{self.root}/finished_loads"
-
-    def _loads(self) -> dict[str | None, int]:
-        """Finished batches, each with its highest feedback id (None: facts without a
-        batch). There is one short row per hour folder."""
-        if not path_exists(self.spark, self.loads_path):
-            return {}
-        rows = self.spark.read.schema(FINISHED_LOADS).parquet(self.loads_path)
-        return dict(rows.groupBy("batch_id").agg(F.max("max_feedback_id")).collect())
-
-    def finished_loads(self) -> set[str]:
-        """The batches whose load ran to its end."""
-        return {b for b in self._loads() if b is not None}
-
-    def finish_loads(self, highest: dict[str | None, int]) -> None:
-        """Record that the facts and the users of these batches are in place, and each
-        one's highest feedback id."""
-        self.spark.createDataFrame(list(highest.items()), FINISHED_LOADS).coalesce(1).write.mode("append").parquet(self.loads_path)
-
-    def max_feedback_id(self, excluding: Sequence[str] = ()) -> int:
-        """Largest feedback id outside the given batches (0 if there is none), so that a
-        replay numbers its rows above all others. Finished loads have theirs on
-        record; facts are read only where a load stopped halfway."""
-        known = self._loads()
-        folders = {f.removeprefix("batch_id=") for f in list_subdirs(self.spark, self.fact_path) if f.startswith("batch_id=")}
-        halfway = [b for b in folders if b != NULL_PARTITION and b not in known and b not in excluding]
-        ids = [n for b, n in known.items() if b not in excluding]
-        if halfway:
-            facts = self.read_facts().where(F.col("batch_id").isin(halfway))
-            ids.append(facts.agg(F.max("feedback_id")).first()[0] or 0)
-        return max(ids, default=0)
-
-    def read_staged(self) -> DataFrame:
-        if not path_exists(self.spark, self.staged_path):
-            return self.spark.createDataFrame([], STAGED_FEEDBACK)
-        return self.spark.read.schema(STAGED_FEEDBACK).parquet(self.staged_path)
-
-    def read_facts(self) -> DataFrame:
-        return self.spark.read.schema(FEEDBACK_FACT).parquet(self.fact_path)
-
-    def ensure_tables(self, fact_seed: DataFrame | None = None, user_seed: DataFrame | None = None) -> None:
-        """Create the fact table and the user dimension if absent, optionally
-        from rows loaded before batch tracking (their ``batch_id`` is NULL)."""
-        if not path_exists(self.spark, self.fact_path):
-            if fact_seed is None:
-                ensure_table(self.spark, self.fact_path, FEEDBACK_FACT, ["batch_id"])
-            else:
-                seed = fact_seed.withColumn("batch_id", F.lit(None).cast("string"))
-                replace_table(seed.select(*FEEDBACK_FACT.fieldNames()), self.fact_path, ["batch_id"])
-        if self.user_loads.latest() is None:
-            old = self.read_facts().where(F.col("batch_id").isNull())
-            self.finish_loads({None: old.agg(F.max("feedback_id")).first()[0] or 0})
-            self.user_loads.write(seed_user_loads(old, self.calendar), version=0)
-        if self.users.latest() is None:
-            seed = user_seed if user_seed is not None else self.spark.createDataFrame([], USER_DIM)
-            self.users.write(seed, version=0, tag="initial")
 
 
 # --------------------------------------------------------------------------- catalog
@@ -182,85 +64,65 @@ def batch_files(raw: DataFrame, batch_ids: Sequence[str], suffix: str = "json")
 
 
 def stage_batches(warehouse: Warehouse, raw: DataFrame, batch_ids: Sequence[str]) -> DataFrame:
-    """Clean the given batches and write them as staged partitions, replacing only
-    those partitions. Returns the staged rows read back."""
-    spark = warehouse.spark
+    """Clean the given batches and stage them, replacing only what these batches had
+    before. Returns the staged rows."""
     if not batch_ids:
-        return spark.createDataFrame([], STAGED_FEEDBACK)
-    staged = dedup_events(clean_columns(batch_files(raw, batch_ids)))
-    overwrite_partitions(staged, warehouse.staged_path)
-    return warehouse.read_staged().where(F.col("batch_id").isin(*batch_ids))
-
-
-def restage_with_new_rows(warehouse: Warehouse, new_raw: DataFrame, batch_ids: Sequence[str], landed: str, epoch: int) -> DataFrame:
-    """Add newly arrived raw rows to batches that may already be staged in part
-    (a batch's files can arrive in different stream micro-batches).
-
-    The rows first go to their own folder below ``landed``, one per micro-batch.
-    Staged partitions are then rebuilt from all rows landed for them and those
-    staged before, so a stop between the two steps loses none.
-    """
-    spark = warehouse.spark
-    clean_columns(new_raw).write.mode("overwrite").partitionBy("batch_id").parquet(f"{landed}/epoch={epoch}")
-    arrived = spark.read.schema(STAGED_FEEDBACK).option("basePath", landed).parquet(landed).select(*STAGED_FEEDBACK.fieldNames())
-    rows = arrived.unionByName(warehouse.read_staged()).where(F.col("batch_id").isin(*batch_ids))
-    overwrite_partitions(dedup_events(rows).checkpoint(), warehouse.staged_path)
-    return warehouse.read_staged().where(F.col("batch_id").isin(*batch_ids))
+        return warehouse.spark.createDataFrame([], STAGED_FEEDBACK)
+    load = warehouse.next_load()
+    staged = warehouse.write(STAGED, dedup_events(clean_columns(batch_files(raw, batch_ids))), load)
+    warehouse.finish(load, [STAGED], batch_ids)
+    return staged
 
 
 # --------------------------------------------------------------------------- loading
 
 
-def load_staged(
-    warehouse: Warehouse, staged: DataFrame, batch_ids: Sequence[str], tag: str, collapse_anonymous: bool = False
-) -> None:
-    """Append the facts of staged batches (replacing their partitions) and then
-    upsert the user dimension into a new snapshot.
-
-    Facts and staged rows of other batches aren't read: the highest id, and each
-    user's dates and last batch, are kept from load to load."""
-    facts = append_feedback_fact(staged, warehouse.max_feedback_id(batch_ids), collapse_anonymous)
-    overwrite_partitions(facts, warehouse.fact_path)
-    written = warehouse.read_facts().where(F.col("batch_id").isin(*batch_ids))
-
-    profiles = latest_profiles(staged).persist()
+def load_staged(warehouse: Warehouse, staged: DataFrame, batch_ids: Sequence[str], load: int, collapse_anonymous: bool = False) -> None:
+    """Write the facts and the user changes of staged rows that ``load`` wrote, and then
+    make the load count. What other loads wrote isn't read."""
+    staged.createOrReplaceTempView(STAGING_VIEW)
     try:
-        loads, users = warehouse.user_loads, warehouse.users
-        loads.write(merge_user_loads(loads.read(), written, profiles, warehouse.calendar))
-        target = users.read()
-        users.write(upsert_user_dim(target, current_profiles(profiles, loads.read(), target)), tag=tag)
+        facts = append_feedback_fact(staged, warehouse.max_feedback_id(batch_ids), collapse_anonymous)
+        written = warehouse.write(FACTS, facts, load)
+        warehouse.write(CHANGES, user_changes(staged, written, warehouse.calendar), load)
+        warehouse.finish(load, [STAGED, FACTS, CHANGES], batch_ids)
     finally:
-        profiles.unpersist()
-    highest = dict(written.groupBy("batch_id").agg(F.max("feedback_id")).collect())
-    warehouse.finish_loads({b: highest.get(b, 0) for b in batch_ids})
+        warehouse.spark.catalog.dropTempView(STAGING_VIEW)
 
 
 def load_batches(
     warehouse: Warehouse, raw: DataFrame, batch_ids: Sequence[str], collapse_anonymous: bool = False
 ) -> None:
-    """Load hour batches end to end: stage, append facts with new ids, upsert users.
+    """Load hour batches end to end: stage, append facts with new ids, update users.
 
     The tables afterwards equal those of loading the batches one by one in
-    ascending ``batch_id`` order. A replay of a loaded batch replaces its
-    partitions and numbers its rows above all others. Where a later batch is
-    loaded already, users keep their profile from the latest one they are in.
+    ascending ``batch_id`` order. A replay of a loaded batch replaces its rows, also if
+    it has fewer or none now, and numbers its facts above all others. Where a later
+    batch is loaded already, users keep their profile from the latest one they are in.
     """
-    spark = warehouse.spark
     batch_ids = sorted(batch_ids)
     if not batch_ids:
         return
-    staged = stage_batches(warehouse, raw, batch_ids)
-    staged.createOrReplaceTempView(STAGING_VIEW)
-    try:
-        load_staged(warehouse, staged, batch_ids, batch_ids[-1], collapse_anonymous)
-    finally:
-        spark.catalog.dropTempView(STAGING_VIEW)
+    load = warehouse.next_load()
+    staged = warehouse.write(STAGED, dedup_events(clean_columns(batch_files(raw, batch_ids))), load)
+    load_staged(warehouse, staged, batch_ids, load, collapse_anonymous)
+
+
+def withdraw_batches(warehouse: Warehouse, batch_ids: Sequence[str]) -> None:
+    """Take batches back out: their staged rows, facts and user changes no longer count, and
+    users are as if the batches had never come. Other facts keep all values, and a
+    batch that was never loaded changes nothing."""
+    known = sorted(warehouse.finished_loads() & set(batch_ids))
+    if known:
+        load = warehouse.next_load()
+        warehouse.write(STAGED, warehouse.spark.createDataFrame([], STAGED_FEEDBACK), load)
+        warehouse.finish(load, [STAGED, FACTS, CHANGES], known)
 
 
 def load_feedback_batch(warehouse: Warehouse, raw: DataFrame, batch_id: str, **kw) -> DataFrame:
     """Load one hour batch and return the fact rows appended for it."""
     load_batches(warehouse, raw, [batch_id], **kw)
-    return warehouse.read_facts().where(F.col("batch_id") == batch_id)
+    return warehouse.read_facts([batch_id])
 
 
 def batch_ids_of(raw: DataFrame) -> list[str]:
@@ -277,10 +139,9 @@ def load_all_feedback(
     return the complete fact table.
 
     Batches are loaded in chunks of ``chunk_size`` consecutive batches; each chunk
-    is one set-based load, equal to loading its batches one by one, and ends with
-    a new user snapshot tagged with its last batch. Every batch whose load hasn't
-    finished is loaded, whichever others have; a half-written chunk is replayed,
-    which replaces its partitions.
+    is one set-based load, equal to loading its batches one by one. Every batch
+    whose load hasn't finished is loaded, whichever others have; a half-written
+    chunk never counts and is loaded again.
     """
     done = warehouse.finished_loads()
     pending = [b for b in batch_ids_of(raw) if b not in done]

@@ -63,7 +63,7 @@ def publish_reports(warehouse: Warehouse) -> DataFrame:
     """Run the six standard reports over all facts and current users, and publish each
     as a table that readers see once it is whole. Returns them as one table: report, its
     key values, measure and value."""
-    facts, users = warehouse.read_facts(), warehouse.users.read()
+    facts, users = warehouse.read_facts(), warehouse.read_users()
     releases = warehouse.published("release_meta_dim", RELEASE_META).read()
     bridge = warehouse.published("release_styles_bridge", RELEASE_STYLES_BRIDGE).read()
     styles = warehouse.published("styles_dim", STYLES_DIM).read()

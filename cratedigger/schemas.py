@@ -146,6 +146,14 @@ DATE_DIM = _struct(
 
 PLACE_NAMES = _struct("country string, city string")
 
-# What a warehouse remembers between loads.
-FINISHED_LOADS = _struct("batch_id string, max_feedback_id bigint")
-USER_LOADS = _struct("user_id string, first_date date, latest_date date, last_batch string")
+# What a load says of a user: the profile in one of its batches, the date of the
+# interaction it comes from, and the first and latest calendar date of the facts there.
+USER_CHANGES = _struct(
+    "user_id string, username string, email string, age bigint, country string, city string, "
+    "own_date date, first_date date, latest_date date, batch_id string"
+)
+# Which load counts for which batch of which table.
+LOAD_LOG = _struct("load bigint, table_name string, batch_id string, has_rows boolean, highest_id bigint")
+# Landed files as last read, and their cleaned events with the file each comes from.
+LANDED_FILES = _struct("file_name string, size bigint, modified timestamp, raw_rows bigint, damaged boolean, batch_id string")
+LANDED_EVENTS = StructType([*STAGED_FEEDBACK.fields[:-1], *_struct("file_name string, damaged boolean, is_event boolean, batch_id string").fields])

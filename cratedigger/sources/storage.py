@@ -12,12 +12,11 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StructType
 
-from cratedigger.operators.cleaning import flatten_events, nest_events
-from cratedigger.schemas import NESTED_FEEDBACK, RAW_FEEDBACK_LOGS
+from cratedigger.operators.cleaning import nest_events
 
 
 # --------------------------------------------------------------------------- paths
@@ -59,6 +58,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, as Spark names the files it reads."""
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -72,6 +77,12 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A Spark write finished when its ``_SUCCESS`` marker exists."""
     return path_exists(spark, f"{path}/_SUCCESS")
@@ -88,11 +99,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_release_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """The raw release catalog, list columns included."""
-    return spark.read.parquet(path)
-
-
 def read_release_ids_csv(spark: SparkSession, path: str) -> DataFrame:
     """Release ids from a CSV file with a header row; bad ids become NULL."""
     df = spark.read.option("header", True).csv(path)
@@ -117,22 +123,6 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_b
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "batch_id") -> None:
-    """Replace only the partitions that ``df`` holds rows for; others stay.
-
-    The rebalance hint clusters rows by partition value before the write, so
-    each batch folder gets a few files instead of one per task, while adaptive
-    execution still splits a very large batch over several tasks.
-    """
-    (
-        df.hint("rebalance", partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
-
-
 # --------------------------------------------------------------------------- snapshots
 
 
@@ -182,12 +172,6 @@ class SnapshotTable:
 # --------------------------------------------------------------------------- raw events
 
 
-def batch_of_path(path: Column) -> Column:
-    """The hour batch of a landed file: the folder it lies in, ``<id>`` or
-    ``batch_id=<id>``; NULL for a folder of another name."""
-    return F.nullif(F.regexp_extract(path, r"/(?:batch_id=)?(\d{10})/[^/]*$", 1), F.lit(""))
-
-
 def write_feedback_json(flat: DataFrame, root: str) -> None:
     """Write raw events as nested JSON Lines, one folder per hour batch:
     ``<root>/<batch_id>/``. ``root`` must not exist yet.
@@ -205,42 +189,6 @@ def write_feedback_json(flat: DataFrame, root: str) -> None:
             raise OSError(f"couldn't rename {root}/{name}")
 
 
-def read_feedback_json(
-    spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False, with_batch_folder: bool = False
-) -> DataFrame:
-    """Read nested JSON events (JSON Lines, or one array per file with
-    ``multi_line``) with the declared schema and flatten them.
-
-    Age and ranks are declared as text, so numbers arrive as their text and a
-    sentinel such as ``N/A`` survives. ``file_name`` comes from file metadata;
-    with ``with_batch_folder`` the files of all folders below are read and
-    ``batch_id`` comes from the folder names.
-    """
-    reader = spark.read.schema(NESTED_FEEDBACK).option("multiLine", multi_line).option("recursiveFileLookup", with_batch_folder)
-    df = reader.json(list(paths) if not isinstance(paths, str) else paths)
-    df = df.withColumn("file_name", F.col("_metadata.file_path"))
-    return flatten_events(df.withColumn("batch_id", batch_of_path(F.col("file_name"))) if with_batch_folder else df)
-
-
-def read_hour_batch(spark: SparkSession, logs_root: str, batch_id: str, suffix: str = "json") -> DataFrame:
-    """Raw events of one hour folder, ``<logs_root>/batch_id=<batch_id>/`` or
-    ``<logs_root>/<batch_id>/``: only files whose name ends in ``suffix``. A
-    missing or empty folder gives zero rows, not an error."""
-    folder = f"{logs_root.rstrip('/')}/batch_id={batch_id}"
-    if not path_exists(spark, folder):
-        folder = f"{logs_root.rstrip('/')}/{batch_id}"
-    if not path_exists(spark, folder) or not _has_files(spark, folder, suffix):
-        return spark.createDataFrame([], RAW_FEEDBACK_LOGS)
-    nested = spark.read.schema(NESTED_FEEDBACK).option("pathGlobFilter", f"*{suffix}").json(folder)
-    flat = flatten_events(nested.withColumn("file_name", F.col("_metadata.file_path")))
-    return flat.withColumn("batch_id", F.lit(batch_id)).select(*RAW_FEEDBACK_LOGS.fieldNames())
-
-
-def _has_files(spark: SparkSession, folder: str, suffix: str) -> bool:
-    fs, p = _fs(spark, folder)
-    return any(s.isFile() and s.getPath().getName().endswith(suffix) for s in fs.listStatus(p))
-
-
 # --------------------------------------------------------------------------- schemas
 
 
@@ -314,8 +262,3 @@ def load_files_by_name(
     their own."""
     reader = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
     return load_by_name(spark, reader.option("ignoreCorruptFiles", True).parquet(folder), schema)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local checks in tools and tests."""
-    return path[len("file:"):] if path.startswith("file:") else os.fspath(path)

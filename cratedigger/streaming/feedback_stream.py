@@ -22,25 +22,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedigger.functions.expressions import flag_count
-from cratedigger.operators.cleaning import EVENT_KEY, clean_columns, flatten_events
-from cratedigger.plans.pipelines import STAGING_VIEW, Warehouse, load_staged, restage_with_new_rows
-from cratedigger.schemas import NESTED_FEEDBACK
-from cratedigger.sources.storage import SnapshotTable, batch_of_path
+from cratedigger.operators.cleaning import EVENT_KEY, clean_columns, dedup_events
+from cratedigger.plans.pipelines import load_staged
+from cratedigger.plans.warehouse import STAGED, Warehouse
+from cratedigger.schemas import STAGED_FEEDBACK
+from cratedigger.sources.landed_files import flat_events, stream_files
+from cratedigger.sources.storage import SnapshotTable, list_subdirs
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def raw_feedback_stream(spark: SparkSession, logs_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed JSON event files under ``<logs_root>/<yyyyMMddHH>/`` (or
-    ``batch_id=<yyyyMMddHH>/``) as a stream of flat raw rows, with a declared
-    schema (a stream cannot infer one safely). A file in a folder of another name
-    stops the stream, rather than count as read."""
-    reader = spark.readStream.schema(NESTED_FEEDBACK).option("pathGlobFilter", "*.json").option("recursiveFileLookup", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    nested = reader.json(logs_root).withColumn("file_name", F.col("_metadata.file_path"))
+    """Events of the JSON files landed under ``<logs_root>/<yyyyMMddHH>/`` (or
+    ``batch_id=<yyyyMMddHH>/``) as a stream of flat raw rows. A damaged file gives none. A
+    file in a folder of another name stops the stream, rather than count as read."""
+    return in_hour_folders(flat_events(stream_files(spark, logs_root, max_files_per_trigger)))
+
+
+def in_hour_folders(events: DataFrame) -> DataFrame:
     unknown = F.raise_error(F.concat(F.lit("no hour folder in the path of "), F.col("file_name"))).cast("string")
-    return flatten_events(nested.withColumn("batch_id", F.coalesce(batch_of_path(F.col("file_name")), unknown)))
+    return events.withColumn("batch_id", F.coalesce("batch_id", unknown))
 
 
 def _run(spark: SparkSession, writer, checkpoint: str) -> None:
@@ -63,29 +64,32 @@ def load_feedback_stream(
     """Load every file that arrived since the last run into the fact table and
     the user dimension, then stop.
 
-    Each micro-batch: (1) re-stages the hour batches it touches, merging the new
-    rows with rows already staged for them; (2) replaces those batches' fact
-    partitions, numbering rows above every other batch's ids; (3) upserts the
-    touched users into a new user snapshot, each from the latest batch they are in,
-    so the result does not depend on arrival order. Rows that arrived are kept
-    beside the checkpoint.
+    Each micro-batch writes its events, cleaned, to a folder of its own beside the
+    checkpoint, stages the hour batches it touches anew from all events landed for them
+    and those staged before, and loads them like a batch job. So a batch may arrive in
+    several micro-batches, and a stop at any point loses nothing. Users keep the profile
+    from the latest batch they are in, whatever the order of arrival. Damaged files are
+    passed over; their names lie in ``<checkpoint>-damaged``.
     """
+    landed = f"{checkpoint}-landed"
 
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+    def process(files: DataFrame, epoch_id: int) -> None:
+        files = files.persist()
         try:
-            touched = sorted(r[0] for r in batch.select("batch_id").distinct().collect() if r[0] is not None)
-            if not touched:
-                return
-            staged = restage_with_new_rows(warehouse, batch, touched, f"{checkpoint}-landed", epoch_id)
-            staged.createOrReplaceTempView(STAGING_VIEW)
-            load_staged(warehouse, staged, touched, tag=f"epoch{epoch_id}")
-            spark.catalog.dropTempView(STAGING_VIEW)
+            files.where("events is null").select("file_name").coalesce(1).write.mode("overwrite").parquet(f"{checkpoint}-damaged/epoch={epoch_id}")
+            events = clean_columns(in_hour_folders(flat_events(files)))
+            events.write.mode("overwrite").partitionBy("batch_id").parquet(f"{landed}/epoch={epoch_id}")
         finally:
-            batch.unpersist()
-
-    raw = raw_feedback_stream(spark, logs_root, max_files_per_trigger)
-    _run(spark, raw.writeStream.foreachBatch(process), checkpoint)
+            files.unpersist()
+        touched = sorted(f.removeprefix("batch_id=") for f in list_subdirs(spark, f"{landed}/epoch={epoch_id}"))
+        if touched:
+            arrived = spark.read.schema(STAGED_FEEDBACK).option("basePath", landed).parquet(landed).select(*STAGED_FEEDBACK.fieldNames())
+            rows = arrived.where(F.col("batch_id").isin(touched)).unionByName(warehouse.read_staged(touched))
+            load = warehouse.next_load()
+            load_staged(warehouse, warehouse.write(STAGED, dedup_events(rows), load), touched, load)
+
+    files = stream_files(spark, logs_root, max_files_per_trigger)
+    _run(spark, files.writeStream.foreachBatch(process), checkpoint)
 
 
 # --------------------------------------------------------------------------- stateful aggregates

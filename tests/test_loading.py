@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from cratedigger.operators.dimensions import date_dim
 from cratedigger.operators.loading import (
     append_feedback_fact,
-    current_profiles,
     dense_index,
     latest_profiles,
-    merge_user_loads,
+    merge_user_changes,
     one_row_per_interaction,
     upsert_user_dim,
+    user_changes,
+    users_of_changes,
 )
-from cratedigger.schemas import STAGED_FEEDBACK, USER_DIM, USER_LOADS
+from cratedigger.schemas import STAGED_FEEDBACK, USER_DIM
 
 T0 = dt.datetime(2025, 1, 6, 10, 0, 0)
 
@@ -92,10 +93,8 @@ def test_upsert_cases(spark):
         ],
         STAGED_FEEDBACK,
     )
-    facts = spark.createDataFrame([("u1", 20241226)], "user_id string, date_id int")
-    profiles = latest_profiles(staged)
-    loads = merge_user_loads(spark.createDataFrame([], USER_LOADS), facts, profiles, date_dim(spark))
-    source = current_profiles(profiles, loads, target)
+    facts = spark.createDataFrame([("u1", 20241226, staged.first()["batch_id"])], "user_id string, date_id int, batch_id string")
+    source = users_of_changes(merge_user_changes(user_changes(staged, facts, date_dim(spark))))
     out = {(r["user_id"], r["username"]): r.asDict() for r in upsert_user_dim(target, source).collect()}
     assert out[("u1", "new")]["email"] is None
     assert out[("u1", "new")]["first_interaction_date"] == dt.date(2024, 12, 26)

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratedigger.plans import jobs
-from cratedigger.plans.pipelines import Warehouse, build_catalog, load_all_feedback, load_batches
+from cratedigger.plans.pipelines import Warehouse, build_catalog, load_all_feedback, load_batches, withdraw_batches
 from cratedigger.sources.storage import new_run_dir
 
 
@@ -27,7 +27,7 @@ def test_loading_together_equals_loading_one_by_one(spark, small_dir):
     for b in batches:
         load_batches(one_by_one, raw, [b])
     load_batches(together, raw, batches)
-    for read in (lambda w: w.read_facts(), lambda w: w.users.read()):
+    for read in (lambda w: w.read_facts(), lambda w: w.read_users()):
         a = sorted(map(tuple, read(one_by_one).collect()), key=repr)
         b = sorted(map(tuple, read(together).collect()), key=repr)
         assert a == b
@@ -44,7 +44,7 @@ def test_backfill_loads_every_batch_after_the_latest_one(spark, small_dir):
     load_all_feedback(late, raw.where(F.col("batch_id") < batches[4]), chunk_size=3)
     load_all_feedback(late, raw, chunk_size=2)
     load_batches(late, raw, batches[:1])  # a replay leaves newer profiles alone
-    for read in (lambda w: w.read_facts().drop("feedback_id"), lambda w: w.users.read()):
+    for read in (lambda w: w.read_facts().drop("feedback_id"), lambda w: w.read_users()):
         assert sorted(map(repr, read(late).collect())) == sorted(map(repr, read(ordered).collect()))
 
 
@@ -57,3 +57,31 @@ def test_failed_publish_leaves_the_earlier_catalog(spark, small_dir):
         build_catalog(spark, broken, warehouse).collect()
     styles = warehouse.published("styles_dim", StructType.fromDDL("style_id long, style string"))
     assert spark.read.parquet(f"{styles.path}/{styles.latest()[2]}").count() == counts["styles_dim"]
+
+
+def _rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_replays_and_withdrawals_leave_what_a_fresh_load_gives(spark, small_dir):
+    raw = jobs.raw_logs(spark, small_dir)
+    batches = sorted(r[0] for r in raw.select("batch_id").distinct().collect())[:5]
+    raw = raw.where(F.col("batch_id").isin(batches))
+    fewer = raw.where((F.col("batch_id") != batches[1]) & ((F.col("batch_id") != batches[4]) | (F.crc32("session_id") % 2 == 0)))
+    replayed, withdrawn, fresh = _fresh(spark, small_dir), _fresh(spark, small_dir), _fresh(spark, small_dir)
+    load_all_feedback(replayed, raw)
+    before = _rows(replayed.read_users())
+    load_batches(replayed, fewer, [batches[1], batches[4]])  # one lost all its rows, one lost half
+    load_all_feedback(fresh, fewer)
+    for read in (lambda w: w.read_facts().drop("feedback_id"), lambda w: w.read_users(), lambda w: w.read_staged()):
+        assert _rows(read(replayed)) == _rows(read(fresh))
+    assert _rows(replayed.read_users(as_of=1)) == before  # earlier loads stay readable
+
+    load_all_feedback(withdrawn, raw)
+    kept = _rows(withdrawn.read_facts().where(~F.coalesce(F.col("batch_id").isin(batches[1:3]), F.lit(False))))
+    for _ in range(2):
+        withdraw_batches(withdrawn, [batches[1], batches[2], "2099010100"])
+        assert _rows(withdrawn.read_facts()) == kept
+    without = _fresh(spark, small_dir)
+    load_all_feedback(without, raw.where(~F.col("batch_id").isin(batches[1:3])))
+    assert _rows(withdrawn.read_users()) == _rows(without.read_users())

@@ -1,13 +1,12 @@
 from cratedigger.operators.cleaning import nest_events
 from cratedigger.schemas import STAGED_FEEDBACK, _struct
+from cratedigger.sources.landed_files import read_feedback_json, read_hour_batch
 from cratedigger.sources.storage import (
     SnapshotTable,
     infer_schema,
     load_by_name,
     load_files_by_name,
     new_run_dir,
-    read_feedback_json,
-    read_hour_batch,
     write_feedback_json,
 )
 from test_cleaning import RAW_FEEDBACK_LOGS, raw_row
@@ -24,7 +23,7 @@ def test_json_round_trip_keeps_text(spark):
     df = spark.createDataFrame(rows, RAW_FEEDBACK_LOGS)
     root = f"{new_run_dir(spark, 'json')}/logs"
     write_feedback_json(df, root)
-    back = read_feedback_json(spark, root, with_batch_folder=True).select(*[c for c in df.columns if c != "file_name"])
+    back = read_feedback_json(spark, root).select(*[c for c in df.columns if c != "file_name"])
     assert sorted(back.collect(), key=repr) == sorted(df.drop("file_name").collect(), key=repr)
     one = read_hour_batch(spark, root, "2025010612")
     assert one.count() == 1 and one.first()["batch_id"] == "2025010612"

@@ -44,7 +44,7 @@ def test_load_survives_a_stop_and_takes_files_added_later(spark, small_dir, halv
     whole = jobs.new_warehouse(spark, small_dir, "whole")
     load_all_feedback(whole, raw)
     assert _rows(streamed.read_facts().drop("feedback_id")) == _rows(whole.read_facts().drop("feedback_id"))
-    assert _rows(streamed.users.read()) == _rows(whole.users.read())
+    assert _rows(streamed.read_users()) == _rows(whole.read_users())
     ids = streamed.read_facts().select("feedback_id")
     assert ids.distinct().count() == ids.count()
 
