@@ -8,6 +8,8 @@ return what they read back, so a result always reflects what was stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -39,12 +41,14 @@ from cratedigger.operators.dimensions import (
 from cratedigger.operators.identity import extend_history, first_profiles, profile_history, recover_users
 from cratedigger.operators.loading import latest_profiles, user_interaction_span
 from cratedigger.operators.synthetic import inject_duplicates, inject_missing_values, synthesize_feedback
+from cratedigger.plans.erasure import erase_users, plain_email
 from cratedigger.plans.pipelines import (
     Warehouse,
     build_catalog,
     load_all_feedback,
     load_batches,
     stage_batches,
+    withdraw_batches,
 )
 from cratedigger.plans.warehouse_reports import check_star_schema, publish_reports
 from cratedigger.schemas import (
@@ -138,13 +142,13 @@ def load_feedback_batch_job(spark: SparkSession, data_dir: str, batch_id: str |
     return wh.read_facts([batch_id])
 
 
-def load_all_feedback_job(spark: SparkSession, data_dir: str, chunk_size: int = 128) -> DataFrame:
+def load_all_feedback_job(spark: SparkSession, data_dir: str, chunk_size: int = 512) -> DataFrame:
     """Backfill every batch onto the fact history; return the whole fact table."""
     wh = new_warehouse(spark, data_dir)
     return load_all_feedback(wh, raw_logs(spark, data_dir), chunk_size)
 
 
-def refresh_user_dim_job(spark: SparkSession, data_dir: str, chunk_size: int = 128) -> DataFrame:
+def refresh_user_dim_job(spark: SparkSession, data_dir: str, chunk_size: int = 512) -> DataFrame:
     """Backfill every batch and return the user dimension left behind."""
     wh = new_warehouse(spark, data_dir)
     load_all_feedback(wh, raw_logs(spark, data_dir), chunk_size)
@@ -186,14 +190,15 @@ def load_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load staged files into the staging schema by case-insensitive column
     name. The files hold the raw text of ages and ranks under upper-case names, so
     rows whose text is no number can't be typed: they are written to their own
-    rejects table. The loaded rows are returned."""
+    rejects table, beside a report on each file. The loaded rows are returned."""
     raw = raw_logs(spark, data_dir)
     run = new_run_dir(spark, "bulk-load")
     text = title_case(nullify_sentinels(rename_raw_columns(raw)))
     staged = dedup_events(parse_event_times(yes_no_flags(text, assume_stripped=True)).select(*STAGED_COLUMNS))
     staged.toDF(*[c.upper() for c in staged.columns]).write.parquet(f"{run}/staged_files")
-    loaded, rejected = load_files_by_name(spark, f"{run}/staged_files", STAGED_FEEDBACK)
+    loaded, rejected, files = load_files_by_name(spark, f"{run}/staged_files", STAGED_FEEDBACK)
     rejected.write.parquet(f"{run}/rejected")
+    files.write.parquet(f"{run}/files")
     return loaded
 
 
@@ -458,6 +463,37 @@ def user_dim_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def withdraw_batches_job(spark: SparkSession, data_dir: str, batch_ids: Sequence[str] | None = None) -> DataFrame:
+    """Take faulty batches (default: those of hour 12 on the 15th of a month) back out of a
+    loaded warehouse, and show what that did to each user in them."""
+    wh, raw = new_warehouse(spark, data_dir), raw_logs(spark, data_dir)
+    load_all_feedback(wh, raw)
+    chosen = [b for b in sorted(wh.finished_loads()) if b.endswith("1512")] if batch_ids is None else list(batch_ids)
+    last, staged, facts = wh.next_load() - 1, wh.read_staged(chosen), wh.read_facts(chosen)
+    withdraw_batches(wh, chosen)
+
+    def versions(users: DataFrame, name: str) -> DataFrame:
+        rows = F.sort_array(F.collect_list(F.struct(*USER_DIM.fieldNames())))
+        return users.where("user_id is not null").groupBy("user_id").agg(rows.alias(name), F.max("latest_interaction_date").alias(f"{name}_date"))
+
+    withdrawn = facts.groupBy("user_id").agg(F.count(F.lit(1)).alias("withdrawn_facts"))
+    users = staged.select("user_id").where("user_id is not null").distinct().join(withdrawn, "user_id", "left")
+    users = users.join(versions(wh.read_users(as_of=last), "before"), "user_id", "left").join(versions(wh.read_users(), "after"), "user_id", "left")
+    outcome = F.when(F.col("after").isNull(), "removed").when(F.col("after") != F.col("before"), "reverted").otherwise("unchanged")
+    return users.select(
+        "user_id", F.coalesce("withdrawn_facts", F.lit(0)).alias("withdrawn_facts"), outcome.alias("outcome"), F.col("after_date").alias("latest_interaction_date")
+    )
+
+
+def erase_users_job(spark: SparkSession, data_dir: str, mail_domain: str = "@letters.test") -> DataFrame:
+    """Erase every user with an email at ``mail_domain`` from a loaded warehouse, and count
+    what each table lost."""
+    wh = new_warehouse(spark, data_dir)
+    load_all_feedback(wh, raw_logs(spark, data_dir))
+    rows = wh.read_staged().select("user_id", "email").unionByName(user_snapshot(spark, data_dir).select("user_id", "email"))
+    return erase_users(wh, rows.where(plain_email(F.col("email")).endswith(mail_domain)))
+
+
 # --------------------------------------------------------------------------- log audits
 
 

@@ -70,7 +70,7 @@ def stage_batches(warehouse: Warehouse, raw: DataFrame, batch_ids: Sequence[str]
         return warehouse.spark.createDataFrame([], STAGED_FEEDBACK)
     load = warehouse.next_load()
     staged = warehouse.write(STAGED, dedup_events(clean_columns(batch_files(raw, batch_ids))), load)
-    warehouse.finish(load, [STAGED], batch_ids)
+    warehouse.finish(load, {STAGED: batch_ids})
     return staged
 
 
@@ -85,7 +85,7 @@ def load_staged(warehouse: Warehouse, staged: DataFrame, batch_ids: Sequence[str
         facts = append_feedback_fact(staged, warehouse.max_feedback_id(batch_ids), collapse_anonymous)
         written = warehouse.write(FACTS, facts, load)
         warehouse.write(CHANGES, user_changes(staged, written, warehouse.calendar), load)
-        warehouse.finish(load, [STAGED, FACTS, CHANGES], batch_ids)
+        warehouse.finish(load, dict.fromkeys([STAGED, FACTS, CHANGES], batch_ids))
     finally:
         warehouse.spark.catalog.dropTempView(STAGING_VIEW)
 
@@ -116,7 +116,7 @@ def withdraw_batches(warehouse: Warehouse, batch_ids: Sequence[str]) -> None:
     if known:
         load = warehouse.next_load()
         warehouse.write(STAGED, warehouse.spark.createDataFrame([], STAGED_FEEDBACK), load)
-        warehouse.finish(load, [STAGED, FACTS, CHANGES], known)
+        warehouse.finish(load, dict.fromkeys([STAGED, FACTS, CHANGES], known))
 
 
 def load_feedback_batch(warehouse: Warehouse, raw: DataFrame, batch_id: str, **kw) -> DataFrame:
@@ -133,7 +133,7 @@ def batch_ids_of(raw: DataFrame) -> list[str]:
 def load_all_feedback(
     warehouse: Warehouse,
     raw: DataFrame,
-    chunk_size: int = 128,
+    chunk_size: int = 512,
 ) -> DataFrame:
     """Backfill every batch of ``raw`` not loaded yet, in ascending order, and
     return the complete fact table.

@@ -27,6 +27,8 @@ STAGED, FACTS, CHANGES, USERS_BEFORE = "feedback_stg", "feedback_fct", "user_cha
 #: Events and names of landed files. Of these, all loads count, and readers pick by file.
 LANDED, FILES = "landed_events", "landed_files"
 TABLES = {STAGED: STAGED_FEEDBACK, FACTS: FEEDBACK_FACT, CHANGES: USER_CHANGES, LANDED: LANDED_EVENTS, FILES: LANDED_FILES, USERS_BEFORE: StructType([*USER_DIM.fields, StructField("batch_id", StringType())])}
+#: Tables whose rows carry the batch as a column: one file for a load, not one for each batch.
+UNDIVIDED = (CHANGES, FILES)
 #: Log entries of this table say from which load on versions may be read.
 CLOSED = "closed"
 # The folder value that Spark gives to rows without a batch.
@@ -45,6 +47,8 @@ class Warehouse:
     def __post_init__(self) -> None:
         if self.calendar is None:
             self.calendar = date_dim(self.spark)
+        # Tables have a folder for each hour batch. Listing one takes far less than a task does.
+        self.spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 2 * self.spark.sparkContext.defaultParallelism)
 
     def published(self, name: str, schema: StructType) -> SnapshotTable:
         """A table that each build replaces whole."""
@@ -92,8 +96,8 @@ class Warehouse:
         rebalance hint gives each batch few files; adaptive execution still splits
         a very large one."""
         path, rows = f"{self.root}/{table}/load={load}", df.select(*TABLES[table].fieldNames())
-        if table == FILES:  # one short row for each file
-            rows.coalesce(1).write.parquet(path)
+        if table in UNDIVIDED:
+            rows.hint("rebalance").write.parquet(path)
         else:
             rows.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(path)
         self.made.add(path)
@@ -103,20 +107,23 @@ class Warehouse:
         """The rows that a load wrote, finished or not."""
         return self.spark.read.schema(TABLES[table]).parquet(f"{self.root}/{table}/load={load}")
 
-    def read_all_loads(self, table: str) -> DataFrame:
-        """The rows of every finished load of a table, with its number as ``load``."""
-        log, schema = self._log(), StructType([*TABLES[table].fields, StructField("load", LongType())])
-        loads = sorted({e["load"] for e in log if e["table_name"] == table and e["load"] >= self.opened(log)})
-        if not loads:
+    def read_all_loads(self, table: str, loads: Iterable[int] | None = None) -> DataFrame:
+        """The rows of every finished load of a table (or of some), with its number as ``load``."""
+        schema, base = StructType([*TABLES[table].fields, StructField("load", LongType())]), f"{self.root}/{table}"
+        if loads is None:
+            log = self._log()
+            loads = {e["load"] for e in log if e["table_name"] == table and e["load"] >= self.opened(log)}
+        folders = [f for f in (f"{base}/load={n}" for n in sorted(loads)) if path_exists(self.spark, f)]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        base = f"{self.root}/{table}"
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/load={n}" for n in loads])
-
-    def finish(self, load: int, tables: Iterable[str], batch_ids: Iterable[str | None], closes: bool = False) -> None:
-        """Make the load count for these batches, in all tables at once. A batch without
-        rows counts as well: earlier ones are gone."""
-        batches, rows = list(batch_ids), []
-        for table in tables:
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+
+    def finish(self, load: int, batches_of: Mapping[str, Iterable[str | None]], closes: bool = False) -> None:
+        """Make the load count for some batches of each table, in all tables at once. A batch
+        without rows counts as well: earlier ones are gone. With ``closes``, no version
+        before this load can be read any more."""
+        rows = []
+        for table, batches in batches_of.items():
             folders = {f.removeprefix("batch_id=") for f in list_subdirs(self.spark, f"{self.root}/{table}/load={load}")}
             highest: Mapping[str | None, int] = {}
             if table == FACTS and folders:
@@ -128,11 +135,14 @@ class Warehouse:
 
     def read(self, table: str, batch_ids: Iterable[str | None] | None = None, as_of: int | None = None) -> DataFrame:
         """The rows of a table that count, of all batches or some."""
-        chosen = None if batch_ids is None else set(batch_ids)
-        entries = [e for b, e in self.live(table, as_of).items() if e["has_rows"] and (chosen is None or b in chosen)]
+        chosen, base = None if batch_ids is None else set(batch_ids), f"{self.root}/{table}"
+        entries = [e for b, e in self.live(table, as_of).items() if (e["has_rows"] or table in UNDIVIDED) and (chosen is None or b in chosen)]
         if not entries:
             return self.spark.createDataFrame([], TABLES[table])
-        base = f"{self.root}/{table}"
+        if table in UNDIVIDED:  # one short row for each batch says which load counts
+            pairs = F.broadcast(self.spark.createDataFrame([(e["batch_id"], e["load"]) for e in entries], "_batch string, _load bigint"))
+            rows = self.read_all_loads(table, {e["load"] for e in entries})
+            return rows.join(pairs, (F.col("load") == F.col("_load")) & F.col("batch_id").eqNullSafe(F.col("_batch"))).select(*TABLES[table].fieldNames())
         folders = [f"{base}/load={e['load']}/batch_id={e['batch_id'] or NULL_PARTITION}" for e in entries]
         found = self.spark.read.schema(TABLES[table]).option("basePath", base).parquet(*folders)
         return found.select(*TABLES[table].fieldNames())
@@ -160,7 +170,7 @@ class Warehouse:
                 self.write(table, seed.withColumn("batch_id", no_batch), load)
         if fact_seed is not None:
             self.write(CHANGES, fact_dates(self.read_load(FACTS, load), self.calendar), load)
-        self.finish(load, [FACTS, USERS_BEFORE, CHANGES], [None])
+        self.finish(load, dict.fromkeys([FACTS, USERS_BEFORE, CHANGES], [None]))
 
     # ------------------------------------------------------------------- expiry
 
@@ -172,7 +182,7 @@ class Warehouse:
             live = {f"load={e['load']}/batch_id={b or NULL_PARTITION}" for b, e in self.live(table).items()}
             for folder in list_subdirs(self.spark, f"{self.root}/{table}"):
                 path = f"{self.root}/{table}/{folder}"
-                if table in (LANDED, FILES):
+                if table in (LANDED, *UNDIVIDED):
                     gone = [path] if int(folder.removeprefix("load=")) < opened else []
                 else:
                     gone = [f"{path}/{part}" for part in list_subdirs(self.spark, path) if f"{folder}/{part}" not in live]

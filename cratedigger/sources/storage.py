@@ -7,14 +7,17 @@ listed, through the Hadoop file system of the session.
 
 from __future__ import annotations
 
-import os
+import json
 import tempfile
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StructType
+from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
 
 from cratedigger.operators.cleaning import nest_events
 
@@ -218,6 +221,31 @@ def infer_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 # --------------------------------------------------------------------------- bulk load
 
 
+def _typed(source: DataFrame, schema: StructType) -> tuple[list[Column], Column]:
+    """The columns of ``schema`` from those of ``source``, and the names of the ones that
+    hold a value which doesn't fit."""
+    by_lower = {c.lower(): c for c in source.columns}
+    casts, failures = [], []
+    for field in schema.fields:
+        src = by_lower.get(field.name.lower())
+        if src is None:
+            casts.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        value, given = F.col(f"`{src}`"), source.schema[src].dataType
+        typed = value.try_cast(field.dataType)
+        try:
+            source.select(typed)
+        except AnalysisException:  # no value of this type can become one of the other
+            typed = F.lit(None).cast(field.dataType)
+        casts.append(typed.alias(field.name))
+        bad = typed.isNull()
+        if isinstance(given, NumericType) and isinstance(field.dataType, NumericType):
+            bad = bad | (typed.try_cast(given) != value)
+        failures.append(F.when(value.isNotNull() & bad, F.lit(field.name)))
+    failed = F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures else F.array().cast("array<string>")
+    return casts, failed
+
+
 def load_by_name(
     spark: SparkSession,
     source: DataFrame,
@@ -231,34 +259,60 @@ def load_by_name(
     together with the names of the columns that failed, instead of failing the load
     or silently losing the value. Returns (loaded, rejected).
     """
-    by_lower = {c.lower(): c for c in source.columns}
-    casts, failures = [], []
-    for field in schema.fields:
-        src = by_lower.get(field.name.lower())
-        if src is None:
-            casts.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        value = F.col(src)
-        if isinstance(field.dataType, (StructType, ArrayType)):
-            typed = value.cast(field.dataType)
-        else:
-            typed = value.try_cast(field.dataType)
-        casts.append(typed.alias(field.name))
-        bad = typed.isNull()
-        if isinstance(source.schema[src].dataType, NumericType) and isinstance(field.dataType, NumericType):
-            bad = bad | (typed.try_cast(source.schema[src].dataType) != value)
-        failures.append(F.when(value.isNotNull() & bad, F.lit(field.name)))
-    failed = F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures else F.array().cast("array<string>")
+    casts, failed = _typed(source, schema)
     checked = source.withColumn("failed_columns", failed)
     return checked.where(F.size("failed_columns") == 0).select(*casts), checked.where(F.size("failed_columns") > 0)
 
 
+def _by_schema(spark: SparkSession, files: list[str]) -> tuple[dict[str, list[str]], list[str]]:
+    """Parquet files grouped by schemas that merge, and those without a readable footer.
+
+    Spark reads the footers of a group in parallel. Only where two types clash or a file
+    is damaged is the group halved, so a few odd files among many cost a few more reads."""
+    groups: dict[str, list[str]] = {}
+    waiting, damaged = [files] if files else [], []
+    while waiting:
+        group = waiting.pop()
+        try:
+            found = spark.read.option("mergeSchema", True).parquet(*group).schema
+            groups.setdefault(found.json(), []).extend(group)
+        except (PySparkException, Py4JJavaError):
+            if len(group) > 1:
+                waiting += [group[: len(group) // 2], group[len(group) // 2 :]]
+            else:
+                damaged += group
+    return groups, damaged
+
+
 def load_files_by_name(
     spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet"
-) -> tuple[DataFrame, DataFrame]:
-    """Bulk-load the Parquet files below ``folder`` whose names match ``pattern`` with
-    ``load_by_name``. A file that can't be read is logged and passed over; the load
-    goes on with the others. Partition folders give no columns: files hold all of
-    their own."""
-    reader = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
-    return load_by_name(spark, reader.option("ignoreCorruptFiles", True).parquet(folder), schema)
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Bulk-load the Parquet files below ``folder`` whose names match ``pattern`` into a fixed
+    ``schema`` by case-insensitive column name.
+
+    Each file is read with its own columns and types, so files of different layouts load
+    together, and the load goes on past damaged ones. Partition folders give no
+    columns: files hold all of their own. Returns three frames: the loaded rows; the
+    rejected ones, with file_name, failed_columns and the row as JSON; and one row for each
+    file, with loaded_rows, rejected_rows and damaged (not a readable Parquet file).
+    """
+    finder = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
+    names = sorted(finder.load(folder).inputFiles())
+    groups, damaged = _by_schema(spark, names)
+    parts = []
+    for found, files in groups.items():
+        own = StructType.fromJson(json.loads(found))
+        source = spark.read.schema(own).option("ignoreCorruptFiles", True).parquet(*files)
+        casts, failed = _typed(source, schema)
+        parts.append(source.select(
+            F.col("_metadata.file_path").alias("file_name"), failed.alias("failed_columns"),
+            F.struct(*casts).alias("typed"), F.when(F.size(failed) > 0, F.to_json(F.struct(*[F.col(f"`{c}`") for c in own.fieldNames()]))).alias("row"),
+        ))
+    empty = spark.createDataFrame([], StructType([
+        StructField("file_name", StringType()), StructField("failed_columns", ArrayType(StringType())), StructField("typed", schema), StructField("row", StringType()),
+    ]))
+    rows = reduce(DataFrame.unionByName, parts, empty)
+    counts = rows.groupBy("file_name").agg(F.count_if(F.size("failed_columns") == 0).alias("loaded_rows"), F.count_if(F.size("failed_columns") > 0).alias("rejected_rows"))
+    listed = spark.createDataFrame([(n.replace("file:///", "file:/", 1), n in damaged) for n in names], "file_name string, damaged boolean")
+    report = listed.join(counts, "file_name", "left").select("file_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("loaded_rows", "rejected_rows")], "damaged")
+    return rows.where(F.size("failed_columns") == 0).select("typed.*"), rows.where(F.size("failed_columns") > 0).select("file_name", "failed_columns", "row"), report

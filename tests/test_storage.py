@@ -50,9 +50,31 @@ def test_file_load_takes_matching_names_and_passes_over_damaged_files(spark, tmp
     # A file made up for the test: it only ends like a Parquet file.
     (tmp_path / "in" / "b1" / "z-damaged.parquet").write_bytes(b"no parquet inside, but long enough to have a footer PAR1")
     (tmp_path / "in" / "notes.txt").write_text("not to be read")
-    loaded, rejected = load_files_by_name(spark, f"{tmp_path}/in", STAGED_FEEDBACK)
+    loaded, rejected, files = load_files_by_name(spark, f"{tmp_path}/in", STAGED_FEEDBACK)
     assert [(r["user_id"], r["age"]) for r in loaded.collect()] == [("u1", 31)]
     assert rejected.count() == 0
+    assert sorted(tuple(r)[1:] for r in files.collect()) == [(0, 0, True), (1, 0, False)]
+
+
+def test_files_of_different_layouts_load_together(spark, tmp_path):
+    parts = {
+        "text": ([("u1", "31", "x"), ("u2", "old", "y")], "USER_ID string, AGE string, extra string"),
+        "number": ([("u3", 33.0), ("u4", 33.5)], "user_id string, age double"),
+        "fewer": ([("u5",)], "User_Id string"),
+        "list": ([("u6", [1]), ("u7", None)], "user_id string, age array<int>"),
+        "none": ([], "user_id string, age bigint"),
+    }
+    for name, (rows, columns) in parts.items():
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{tmp_path}/in/{name}")
+    loaded, rejected, files = load_files_by_name(spark, f"{tmp_path}/in", STAGED_FEEDBACK)
+    assert loaded.schema.names == STAGED_FEEDBACK.names
+    assert sorted((r["user_id"], r["age"]) for r in loaded.collect()) == [("u1", 31), ("u3", 33), ("u5", None), ("u7", None)]
+    # Files that agree on types are read together, under the name that one of them has.
+    assert sorted((r["row"].lower(), r["failed_columns"]) for r in rejected.collect()) == [
+        ('{"user_id":"u2","age":"old","extra":"y"}', ["age"]), ('{"user_id":"u4","age":33.5}', ["age"]), ('{"user_id":"u6","age":[1]}', ["age"]),
+    ]
+    counts = {r["file_name"].split("/")[-2]: (r["loaded_rows"], r["rejected_rows"], r["damaged"]) for r in files.where("loaded_rows + rejected_rows > 0").collect()}
+    assert counts == {"text": (1, 1, False), "number": (1, 1, False), "fewer": (1, 0, False), "list": (1, 1, False)}
 
 
 def test_infer_schema_reports_stored_order(spark, small_dir):
