@@ -114,3 +114,11 @@ def date_dim(
             F.when(dow.isin(*weekend_days), 1).otherwise(0).cast("int").alias("is_weekend"),
         )
     )
+
+
+def date_dim_of_facts(facts: DataFrame, weekend_days: Sequence[int] = WEEKEND_DAYS) -> DataFrame:
+    """The calendar from the least to the greatest date that ``facts`` hold; empty without
+    one. A ``date_id`` that is no date is passed over."""
+    date = F.expr("try_to_timestamp(cast(date_id as string), 'yyyyMMdd')").cast("date")
+    first, last = facts.agg(F.min(date), F.max(date)).first()
+    return date_dim(facts.sparkSession, first or CALENDAR_START, (last - first).days + 1 if first else 0, weekend_days)

@@ -49,9 +49,16 @@ def synthesize_feedback(
     empty_location_rate: float = 0.10,
     start: dt.datetime = START,
     span_seconds: int = 12 * 3600,
+    n_users: int | None = None,
+    skew: float = 1.0,
 ) -> DataFrame:
     """``n`` raw feedback events in the flat raw layout.
 
+    By default each event has a user of its own, and all releases are as likely. With
+    ``n_users``, users return, each with one profile. With ``skew`` above 1, users and
+    releases are drawn by a power law: the most active of m has a share of
+    m ** (-1 / skew), so 3 gives one account in a thousand a tenth of all events.
+
     Releases and places are drawn uniformly from the given lookups, joined on a
     dense index (no lookup is collected or broadcast blindly). Dependent fields
     follow the source's rules: dislikes rank 0-2 and others 3-5; sharing comes
@@ -74,6 +81,10 @@ def synthesize_feedback(
     def i(purpose: str, m: int) -> Column:
         return hashed_int(seed, m, F.lit(purpose), k)
 
+    def drawn(purpose: str, m: int) -> Column:
+        return i(purpose, m) if skew == 1 else F.floor(F.pow(u(purpose), F.lit(skew)) * m).cast("long")
+
+    who = k if n_users is None else drawn("who", n_users)
     dtype = i("device_type", 3)
     mobile = dtype == 2
     feedback = i("feedback", 5)
@@ -84,16 +95,16 @@ def synthesize_feedback(
     wanted = u("wantlist") < 0.5
     fam = u("familiarity")
     rel_u = u("relevance")
-    name = F.concat(F.lit("listener_"), F.substring(F.md5(F.concat(F.lit(f"{seed}|name|"), k.cast("string"))), 1, 10))
+    name = F.concat(F.lit("listener_"), F.substring(F.md5(F.concat(F.lit(f"{seed}|name|"), who.cast("string"))), 1, 10))
     events = spark.range(n).select(
         k,
         name.alias("username"),
-        F.concat(name, F.lit("@"), _pick(MAIL_DOMAINS, i("domain", 4))).alias("email"),
-        _uuid(seed, "user", k).alias("user_id"),
+        F.concat(name, F.lit("@"), _pick(MAIL_DOMAINS, hashed_int(seed, 4, F.lit("domain"), who))).alias("email"),
+        _uuid(seed, "user", who).alias("user_id"),
         _pick(DEVICE_TYPES, dtype).alias("device_type"),
         F.when(mobile, _pick(MOBILE_OS, i("os", 2))).otherwise(_pick(COMPUTER_OS, i("os", 3))).alias("device_os"),
         _pick(BROWSERS, i("browser", 4)).alias("device_browser"),
-        (i("age", 25) + 21).cast("string").alias("age"),
+        (hashed_int(seed, 25, F.lit("age"), who) + 21).cast("string").alias("age"),
         _pick(FEEDBACK_LABELS, feedback).alias("feedback"),
         F.when(negative, i("rank", 3)).otherwise(i("rank", 3) + 3).cast("string").alias("recommendation_rank"),
         F.when(shared, i("friend", 3) + 3).otherwise(i("friend", 3)).cast("string").alias("would_recommend_to_friend_rank"),
@@ -113,7 +124,7 @@ def synthesize_feedback(
             F.timestamp_seconds(F.lit(int(start.replace(tzinfo=dt.timezone.utc).timestamp())) + i("time", span_seconds)),
             "yyyy-MM-dd'T'HH:mm:ss'Z'",
         ).alias("interaction_timestamp"),
-        i("release", n_rel).alias("_rel_idx"),
+        drawn("release", n_rel).cast("long").alias("_rel_idx"),
         F.when(u("location") >= empty_location_rate, i("place", max(n_plc, 1))).alias("_plc_idx"),
     )
     joined = events.join(rel.withColumnRenamed("_index", "_rel_idx"), "_rel_idx", "inner").join(

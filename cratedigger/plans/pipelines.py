@@ -84,7 +84,7 @@ def load_staged(warehouse: Warehouse, staged: DataFrame, batch_ids: Sequence[str
     try:
         facts = append_feedback_fact(staged, warehouse.max_feedback_id(batch_ids), collapse_anonymous)
         written = warehouse.write(FACTS, facts, load)
-        warehouse.write(CHANGES, user_changes(staged, written, warehouse.calendar), load)
+        warehouse.write(CHANGES, user_changes(staged, written, warehouse.calendar_for(written)), load)
         warehouse.finish(load, dict.fromkeys([STAGED, FACTS, CHANGES], batch_ids))
     finally:
         warehouse.spark.catalog.dropTempView(STAGING_VIEW)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cratedigger.operators.dimensions import date_dim
+from cratedigger.operators.dimensions import date_dim, date_dim_of_facts
 from cratedigger.operators.loading import fact_dates, merge_user_changes, upsert_user_dim, users_of_changes
 from cratedigger.schemas import FEEDBACK_FACT, LANDED_EVENTS, LANDED_FILES, LOAD_LOG, STAGED_FEEDBACK, USER_CHANGES, USER_COLUMNS, USER_DIM
 from cratedigger.sources.storage import SnapshotTable, delete_folder, list_subdirs, path_exists
@@ -28,7 +28,7 @@ STAGED, FACTS, CHANGES, USERS_BEFORE = "feedback_stg", "feedback_fct", "user_cha
 LANDED, FILES = "landed_events", "landed_files"
 TABLES = {STAGED: STAGED_FEEDBACK, FACTS: FEEDBACK_FACT, CHANGES: USER_CHANGES, LANDED: LANDED_EVENTS, FILES: LANDED_FILES, USERS_BEFORE: StructType([*USER_DIM.fields, StructField("batch_id", StringType())])}
 #: Tables whose rows carry the batch as a column: one file for a load, not one for each batch.
-UNDIVIDED = (CHANGES, FILES)
+UNDIVIDED = (CHANGES, LANDED, FILES)
 #: Log entries of this table say from which load on versions may be read.
 CLOSED = "closed"
 # The folder value that Spark gives to rows without a batch.
@@ -42,6 +42,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     calendar: DataFrame | None = None  # dates that count as interaction dates; default: date_dim
+    follow_facts: bool = False  # count every date that facts hold, instead of those in the calendar
     made: set[str] = field(default_factory=set)  # load folders that this object wrote
 
     def __post_init__(self) -> None:
@@ -54,6 +55,10 @@ class Warehouse:
         """A table that each build replaces whole."""
         return SnapshotTable(self.spark, f"{self.root}/{name}", schema)
 
+    def calendar_for(self, facts: DataFrame) -> DataFrame:
+        """The dates that count for these facts."""
+        return date_dim_of_facts(facts) if self.follow_facts else self.calendar
+
     # ------------------------------------------------------------------- log
 
     def _log(self) -> list[Row]:
@@ -169,7 +174,7 @@ class Warehouse:
             if seed is not None:
                 self.write(table, seed.withColumn("batch_id", no_batch), load)
         if fact_seed is not None:
-            self.write(CHANGES, fact_dates(self.read_load(FACTS, load), self.calendar), load)
+            self.write(CHANGES, fact_dates(self.read_load(FACTS, load), self.calendar_for(self.read_load(FACTS, load))), load)
         self.finish(load, dict.fromkeys([FACTS, USERS_BEFORE, CHANGES], [None]))
 
     # ------------------------------------------------------------------- expiry
@@ -182,7 +187,7 @@ class Warehouse:
             live = {f"load={e['load']}/batch_id={b or NULL_PARTITION}" for b, e in self.live(table).items()}
             for folder in list_subdirs(self.spark, f"{self.root}/{table}"):
                 path = f"{self.root}/{table}/{folder}"
-                if table in (LANDED, *UNDIVIDED):
+                if table in UNDIVIDED:
                     gone = [path] if int(folder.removeprefix("load=")) < opened else []
                 else:
                     gone = [f"{path}/{part}" for part in list_subdirs(self.spark, path) if f"{folder}/{part}" not in live]

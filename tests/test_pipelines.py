@@ -4,6 +4,7 @@ from pyspark.sql.types import StructType
 
 from cratedigger.plans import jobs
 from cratedigger.plans.pipelines import Warehouse, build_catalog, load_all_feedback, load_batches, withdraw_batches
+from cratedigger.schemas import RAW_FEEDBACK_LOGS
 from cratedigger.sources.storage import new_run_dir
 
 
@@ -85,3 +86,17 @@ def test_replays_and_withdrawals_leave_what_a_fresh_load_gives(spark, small_dir)
     without = _fresh(spark, small_dir)
     load_all_feedback(without, raw.where(~F.col("batch_id").isin(batches[1:3])))
     assert _rows(withdrawn.read_users()) == _rows(without.read_users())
+
+
+def test_calendar_follows_the_facts(spark):
+    row = {f.name: None for f in RAW_FEEDBACK_LOGS.fields} | {"user_id": "a", "batch_id": "2031020100", "file_name": "1.json"}
+    # Events made up for the test; the calendar ends before both.
+    raw = spark.createDataFrame([row | {"interaction_timestamp": f"2031-0{m}-01T00:00:00Z", "session_id": str(m)} for m in (1, 2)], RAW_FEEDBACK_LOGS)
+    spans = []
+    for follow in (False, True):
+        wh = Warehouse(spark, new_run_dir(spark, "calendar"), follow_facts=follow)
+        wh.ensure_tables()
+        load_batches(wh, raw, ["2031020100"])
+        spans.append(wh.read_users().selectExpr("cast(first_interaction_date as string)", "cast(latest_interaction_date as string)").first())
+        assert wh.calendar_for(wh.read_facts()).count() == (32 if follow else 365)
+    assert [tuple(s) for s in spans] == [("2031-02-01", "2031-02-01"), ("2031-01-01", "2031-02-01")]

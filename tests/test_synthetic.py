@@ -39,3 +39,15 @@ def test_equal_rows_are_copied_apart(spark):
     copied = inject_duplicates(same, 0.1, 0.1, seed=4)
     assert abs(copied.count() - 22000) < 200
     assert inject_duplicates(same.repartition(7), 0.1, 0.1, seed=4).exceptAll(copied).count() == 0
+
+
+def test_skewed_draws_give_a_hot_account_and_returning_users(spark, small_dir):
+    releases, places = jobs.catalog(spark, small_dir), spark.read.parquet(f"{small_dir}/place_names.parquet")
+    draw = lambda source: synthesize_feedback(spark, source, places, 8000, seed=2, n_users=1000, skew=3)
+    a = draw(releases)
+    assert a.exceptAll(draw(releases.repartition(5))).count() == 0 and a.count() == 8000
+    users = sorted((r["count"] for r in a.groupBy("user_id").count().collect()), reverse=True)
+    assert abs(users[0] / 8000 - 0.1) < 0.02 and 300 < len(users) <= 1000
+    assert a.select("user_id", "username", "email", "age").distinct().count() == len(users)
+    top = a.groupBy("input_url").count().agg(F.max("count")).first()[0]
+    assert top > 5 * 8000 / releases.select("release_id").distinct().count()
