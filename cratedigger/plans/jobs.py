@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cratedigger.functions.expressions import (
     flag_count,
-    nullify_sentinel,
     parse_event_time,
     release_id_from_url,
     uint,
@@ -511,31 +510,27 @@ PROFILED_FIELDS = (
 )
 
 
-def _invalid(field: str):
-    """True when a non-sentinel value of ``field`` is dropped by cleaning."""
-    value = nullify_sentinel(field)
+def _unusable(field: str) -> Column:
+    """True when cleaning drops a stripped value of ``field`` that is no sentinel."""
     if field in ("age", "recommendation_rank", "would_recommend_to_friend_rank"):
-        return value.isNotNull() & uint(value).isNull()
+        return uint(field, assume_stripped=True).isNull()
     if field in ("shared_with_friends", "purchased_status", "added_to_wantlist_status"):
-        return value.isNotNull() & ~F.lower(value).isin("yes", "no")
+        return ~F.lower(field).isin("yes", "no")
     if field == "interaction_timestamp":
-        return value.isNotNull() & parse_event_time(value).isNull()
+        return parse_event_time(field).isNull()
     return F.lit(False)
 
 
 def feedback_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw text field: NULLs, sentinel text and values cleaning cannot use,
-    counted over all raw rows in a single scan."""
-    raw = raw_logs(spark, data_dir)
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for f in PROFILED_FIELDS:
-        c = F.col(f)
-        aggs += [
-            F.sum(c.isNull().cast("long")).alias(f"{f}__null"),
-            F.sum((c.isNotNull() & nullify_sentinel(c).isNull()).cast("long")).alias(f"{f}__sentinel"),
-            F.sum(_invalid(f).cast("long")).alias(f"{f}__invalid"),
-        ]
-    sums = raw.agg(*aggs)
+    counted over all raw rows in a single scan. Each value is stripped and judged once;
+    the counts then read its verdict."""
+    raw = raw_logs(spark, data_dir).select(*PROFILED_FIELDS, *[F.col(f).isNull().alias(f"{f}__null") for f in PROFILED_FIELDS])
+    verdicts = nullify_sentinels(raw).select(
+        *[F.when(F.col(f"{f}__null"), 1).when(F.col(f).isNull(), 2).when(_unusable(f), 3).otherwise(0).alias(f) for f in PROFILED_FIELDS]
+    )
+    kinds = {"null": 1, "sentinel": 2, "invalid": 3}
+    sums = verdicts.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count_if(F.col(f) == v).alias(f"{f}__{k}") for f in PROFILED_FIELDS for k, v in kinds.items()])
     stack = ", ".join(f"'{f}', `{f}__null`, `{f}__sentinel`, `{f}__invalid`" for f in PROFILED_FIELDS)
     long = sums.select("n_rows", F.expr(f"stack({len(PROFILED_FIELDS)}, {stack}) as (field, n_null, n_sentinel, n_invalid)"))
     return long.select(
