@@ -156,9 +156,9 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     ends where a piece does, so a few words of a copied passage can stay at its edges.
     """
     docs = docs.drop("cut_lines")
-    spans = repeated_spans(docs.where("doc_id is not null").select("doc_id", "text"))
+    spans = repeated_spans(docs.where("doc_id is not null").select("doc_id", "text")).withColumnRenamed("spans", "_cut_spans")
     rows = docs.join(spans, "doc_id", "left")
     # Only texts to be cut go to Python.
-    rows = rows.withColumn("_cut", _without(F.when(F.col("spans").isNotNull(), F.col("text")), F.col("spans")))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.col("_cut.text"))
+    rows = rows.withColumn("_cut", _without(F.when(F.col("_cut_spans").isNotNull(), F.col("text")), F.col("_cut_spans")))
+    text = F.when(F.col("_cut_spans").isNull(), F.col("text")).otherwise(F.col("_cut.text"))
     return rows.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns], F.col("_cut.cut_lines").alias("cut_lines"))

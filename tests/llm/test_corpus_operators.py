@@ -286,3 +286,12 @@ def test_language_of_held_out_texts(spark, no_docs):
     assert all(0 <= r["score"] <= 1 for r in found.values())
     assert compression_langid.fit_dictionaries(no_docs) == {}
     assert compression_langid.identify_language(no_docs, {}).count() == 0
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, passage, "a", 1), (2, passage + "\nmore", "b", 2), (3, None, "c", 3)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, spans string, hash int")
+    found = {r["doc_id"]: r for r in line_dedup.dedup_lines(docs).collect()}
+    assert [(found[i]["spans"], found[i]["hash"]) for i in (1, 2, 3)] == [("a", 1), ("b", 2), ("c", 3)]
+    assert found[1]["text"] == passage and "w30" not in found[2]["text"] and found[3]["text"] is None
