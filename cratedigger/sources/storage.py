@@ -1,8 +1,8 @@
 """Sources and sinks: raw JSON events, Parquet tables, versioned snapshots.
 
 Paths are plain Hadoop paths, so the same code runs on a local disk, HDFS or an
-object store. Nothing here lists rows on the driver; only directory names are
-listed, through the Hadoop file system of the session.
+object store. No table rows are collected on the driver, only folder and file
+names, through the Hadoop file system of the session.
 """
 
 from __future__ import annotations
@@ -108,14 +108,6 @@ def read_release_ids_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.col("release_id").try_cast("long").alias("release_id"))
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Publish a table, replacing any earlier version whole."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
     """Create an empty table with ``schema`` unless one already exists."""
     if path_exists(spark, path):
