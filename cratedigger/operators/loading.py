@@ -7,6 +7,8 @@ backfill or a streaming micro-batch load many hour folders in one job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -203,14 +205,14 @@ def user_changes(staged: DataFrame, facts: DataFrame, calendar: DataFrame) -> Da
     return profiles.join(dates, ["user_id", "batch_id"], "left").select(*USER_CHANGES.fieldNames())
 
 
-def merge_user_changes(changes: DataFrame) -> DataFrame:
+def merge_user_changes(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One change for each user: the profile of the latest batch, and the dates of all. The
-    order and number of the loads doesn't matter."""
+    order and number of the loads doesn't matter. With ``by``, one for each of its values."""
     profile = ["batch_id", "username", "email", "age", "country", "city", "own_date"]
-    merged = changes.groupBy("user_id").agg(
+    merged = changes.groupBy(*by, "user_id").agg(
         F.max(F.struct(*profile)).alias("_p"), F.min("first_date").alias("first_date"), F.max("latest_date").alias("latest_date")
     )
-    return merged.select("user_id", *[f"_p.{c}" for c in profile], "first_date", "latest_date").select(*USER_CHANGES.fieldNames())
+    return merged.select(*by, "user_id", *[f"_p.{c}" for c in profile], "first_date", "latest_date").select(*by, *USER_CHANGES.fieldNames())
 
 
 def users_of_changes(merged: DataFrame) -> DataFrame:

@@ -20,13 +20,35 @@ def _rows() -> F.Column:
     return F.count(F.lit(1)).cast("long")
 
 
+def _sums(measures: Sequence[str]) -> list[F.Column]:
+    """Of each measure the sum (``_sum_<measure>``) and the number of values (``_n_<measure>``)."""
+    return [c for m in measures for c in (F.sum(m).cast("long").alias(f"_sum_{m}"), F.count(m).alias(f"_n_{m}"))]
+
+
+def _session_counts() -> list[F.Column]:
+    """Rows, those that purchased and those that added to the wantlist; and of purchases of
+    2+ items the rows and the items."""
+    several = (F.col("purchased") == 1) & (F.col("n_recs_purchased") > 1)
+    return [
+        _rows().alias("_rows"),
+        flag_count("purchased").alias("_purchased"),
+        flag_count("added_to_wantlist").alias("_wantlist"),
+        F.count_if(several).alias("_several"),
+        F.sum(F.when(several, F.col("n_recs_purchased"))).cast("long").alias("_several_items"),
+    ]
+
+
 def conversion_rates(facts: DataFrame) -> DataFrame:
     """One row: sessions, and how many (and what percentage) purchased or added to
     the wantlist. On an empty table the counts and rates are NULL."""
-    agg = facts.agg(
-        _rows().alias("total_sessions"),
-        F.sum(F.when(F.col("purchased") == 1, 1).otherwise(0)).cast("long").alias("purchased_sessions"),
-        F.sum(F.when(F.col("added_to_wantlist") == 1, 1).otherwise(0)).cast("long").alias("added_to_wantlist_sessions"),
+    return conversion_rates_of(facts.agg(*_session_counts()))
+
+
+def conversion_rates_of(totals: DataFrame) -> DataFrame:
+    agg = totals.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("total_sessions"),
+        F.sum("_purchased").cast("long").alias("purchased_sessions"),
+        F.sum("_wantlist").cast("long").alias("added_to_wantlist_sessions"),
     )
     return agg.select(
         "total_sessions",
@@ -40,9 +62,13 @@ def conversion_rates(facts: DataFrame) -> DataFrame:
 def multi_item_purchase_sessions(facts: DataFrame) -> DataFrame:
     """Mean items and sessions per (device type, OS) over purchases of 2+ items,
     highest mean first."""
-    kept = facts.where((F.col("purchased") == 1) & (F.col("n_recs_purchased") > 1))
-    agg = kept.groupBy("device_type", "device_os").agg(
-        F.avg("n_recs_purchased").alias("avg_items_purchased"), _rows().alias("number_of_sessions")
+    return multi_item_purchase_sessions_of(facts.groupBy("device_type", "device_os").agg(*_session_counts()))
+
+
+def multi_item_purchase_sessions_of(totals: DataFrame) -> DataFrame:
+    agg = totals.where(F.col("_several") > 0).groupBy("device_type", "device_os").agg(
+        (F.sum("_several_items") / F.sum("_several")).alias("avg_items_purchased"),
+        F.sum("_several").cast("long").alias("number_of_sessions"),
     )
     return agg.orderBy(
         F.col("avg_items_purchased").desc(), F.col("device_type").asc_nulls_first(), F.col("device_os").asc_nulls_first()
@@ -51,24 +77,54 @@ def multi_item_purchase_sessions(facts: DataFrame) -> DataFrame:
 
 def recommendation_relevance(facts: DataFrame) -> DataFrame:
     """Rows, items purchased, wantlist adds and mean seconds per relevance label."""
-    return facts.groupBy("recommendation_relevance").agg(
-        _rows().alias("cnt"),
-        F.sum("n_recs_purchased").cast("long").alias("total_recs_purchased"),
-        F.sum("n_recs_added_in_wantlist").cast("long").alias("total_adds_to_wantlist"),
-        F.avg("session_duration").alias("avg_session_duration"),
+    measures = ["n_recs_purchased", "n_recs_added_in_wantlist", "session_duration"]
+    return recommendation_relevance_of(facts.groupBy("recommendation_relevance").agg(_rows().alias("_rows"), *_sums(measures)))
+
+
+def recommendation_relevance_of(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("recommendation_relevance").agg(
+        F.sum("_rows").cast("long").alias("cnt"),
+        _total("n_recs_purchased").alias("total_recs_purchased"),
+        _total("n_recs_added_in_wantlist").alias("total_adds_to_wantlist"),
+        _mean("session_duration").alias("avg_session_duration"),
     )
 
 
 def totals_per_key(facts: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
     """One row per non-NULL ``key``: its rows (``_rows``), and of each measure the sum
-    (``_sum_<measure>``) and the number of values (``_n_<measure>``).
+    (``_sum_<measure>``) and the number of values (``_n_<measure>``). They add up over
+    any parts of the facts; the ``_of`` reports below take them from wherever they come.
 
     Reports join these totals, not the facts, so that a very active account or a
     very popular release is a single row in the join."""
-    parts = [_rows().alias("_rows")]
-    for m in measures:
-        parts += [F.sum(m).cast("long").alias(f"_sum_{m}"), F.count(m).alias(f"_n_{m}")]
-    return facts.where(F.col(key).isNotNull()).groupBy(key).agg(*parts)
+    return facts.where(F.col(key).isNotNull()).groupBy(key).agg(_rows().alias("_rows"), *_sums(measures))
+
+
+#: Keys and measures of the totals that all six standard reports can be made from.
+TOTAL_KEYS = ["device_type", "device_os", "recommendation_relevance", "input_release_id", "user_id"]
+TOTAL_MEASURES = [
+    "recommendation_rank", "would_recommend_to_friend_rank", "session_duration", "n_clicks", "n_recs_purchased",
+    "n_recs_added_in_wantlist", "shared_with_friends",
+]
+
+
+def fact_totals(facts: DataFrame) -> DataFrame:
+    """Totals of each batch, in one pass: by device and relevance (``subject`` session), by
+    recommended release (release) and by user (user). Rows without a release or a user
+    are in the first kind alone."""
+    device, release, user = ["batch_id", *TOTAL_KEYS[:3]], ["batch_id", "input_release_id"], ["batch_id", "user_id"]
+    subject = F.when(F.grouping("user_id") == 0, "user").when(F.grouping("input_release_id") == 0, "release").otherwise("session")
+    sets = [[F.col(c) for c in keys] for keys in (device, release, user)]
+    totals = facts.groupingSets(sets, "batch_id", *TOTAL_KEYS).agg(subject.alias("subject"), *_session_counts(), *_sums(TOTAL_MEASURES))
+    return totals.where((F.col("subject") == "session") | F.col("input_release_id").isNotNull() | F.col("user_id").isNotNull())
+
+
+def merge_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The totals of several batches added up, with ``by`` apart for each of its values.
+    The result names no batch."""
+    keys = [*by, "subject", *TOTAL_KEYS]
+    numbers = [c for c in totals.columns if c not in (*keys, "batch_id")]
+    return totals.groupBy(*keys).agg(F.lit(None).cast("string").alias("batch_id"), *[F.sum(c).cast("long").alias(c) for c in numbers])
 
 
 def _total(measure: str) -> F.Column:
@@ -87,7 +143,12 @@ def stats_release_label(facts: DataFrame, releases: DataFrame) -> DataFrame:
     """Mean ranks and duration, and rows, per record label of the recommended
     release; facts on unknown releases drop out. Most rows first."""
     measures = ["recommendation_rank", "would_recommend_to_friend_rank", "session_duration"]
-    joined = totals_per_key(facts, "input_release_id", measures).join(
+    return stats_release_label_of(totals_per_key(facts, "input_release_id", measures), releases)
+
+
+def stats_release_label_of(totals: DataFrame, releases: DataFrame) -> DataFrame:
+    measures = ["recommendation_rank", "would_recommend_to_friend_rank", "session_duration"]
+    joined = totals.join(
         releases.select(F.col("release_id").alias("input_release_id"), "label_name"), "input_release_id", "inner"
     )
     agg = joined.groupBy("label_name").agg(
@@ -108,7 +169,11 @@ def stats_release_style(facts: DataFrame, releases: DataFrame, bridge: DataFrame
     """Rows and means per style of the recommended release; only the first mean is
     rounded. Most rows first."""
     measures = ["recommendation_rank", "would_recommend_to_friend_rank", "n_recs_purchased", "n_recs_added_in_wantlist"]
-    joined = with_styles(totals_per_key(facts, "input_release_id", measures), releases, bridge, styles)
+    return stats_release_style_of(totals_per_key(facts, "input_release_id", measures), releases, bridge, styles)
+
+
+def stats_release_style_of(totals: DataFrame, releases: DataFrame, bridge: DataFrame, styles: DataFrame) -> DataFrame:
+    joined = with_styles(totals, releases, bridge, styles)
     agg = joined.groupBy("style").agg(
         F.sum("_rows").cast("long").alias("cnt"),
         _rounded_mean("recommendation_rank").alias("avg_recommendation_rank"),
@@ -122,11 +187,11 @@ def stats_release_style(facts: DataFrame, releases: DataFrame, bridge: DataFrame
 def stats_user_city_country(facts: DataFrame, users: DataFrame, friend_rank_divisor: int = 1) -> DataFrame:
     """Per user's current country and city: rounded means of both ranks, clicks and
     minutes; sums of purchases, wantlist adds and shares."""
-    measures = [
-        "recommendation_rank", "would_recommend_to_friend_rank", "n_clicks", "session_duration", "n_recs_purchased",
-        "n_recs_added_in_wantlist", "shared_with_friends",
-    ]
-    joined = totals_per_key(facts, "user_id", measures).join(
+    return stats_user_city_country_of(totals_per_key(facts, "user_id", TOTAL_MEASURES), users, friend_rank_divisor)
+
+
+def stats_user_city_country_of(totals: DataFrame, users: DataFrame, friend_rank_divisor: int = 1) -> DataFrame:
+    joined = totals.join(
         users.select("user_id", F.col("country").alias("user_country"), F.col("city").alias("user_city")),
         "user_id",
         "inner",

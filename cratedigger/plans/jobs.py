@@ -49,7 +49,7 @@ from cratedigger.plans.pipelines import (
     stage_batches,
     withdraw_batches,
 )
-from cratedigger.plans.warehouse_reports import check_star_schema, publish_reports
+from cratedigger.plans.warehouse_reports import check_star_schema, publish_reports, report_changes
 from cratedigger.schemas import (
     FEEDBACK_FACT,
     RAW_FEEDBACK_LOGS,
@@ -439,6 +439,20 @@ def publish_feedback_reports_job(spark: SparkSession, data_dir: str) -> DataFram
     return publish_reports(_loaded_warehouse(spark, data_dir))
 
 
+def report_changes_after_load_job(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
+    """Load all batches before ``batch_id`` (default: the latest) and publish the reports, then
+    load that batch, bring the reports up to date from its facts alone, and return the
+    figures that changed."""
+    wh, raw = new_warehouse(spark, data_dir), raw_logs(spark, data_dir)
+    build_catalog(spark, catalog(spark, data_dir), wh)
+    batch_id = batch_id or latest_batch(raw)
+    load_all_feedback(wh, raw.where(F.col("batch_id") < batch_id))
+    old = publish_reports(wh)
+    wh.fold()
+    load_batches(wh, raw, [batch_id] if batch_id else [])
+    return report_changes(old, publish_reports(wh))
+
+
 # --------------------------------------------------------------------------- users
 
 

@@ -6,7 +6,9 @@ the log names. So they never see half a load, a replayed batch replaces its rows
 if it has none any more, and what was loaded before stays readable by load number.
 
 The user dimension is kept as changes: a load writes one row for each user it touches, and
-readers merge these onto the users known before the first load.
+readers merge these onto the users known before the first load. Reports are made from
+totals of each batch's facts. ``fold`` merges both for whole months, so that what readers
+merge doesn't grow with the number of loads.
 """
 
 from __future__ import annotations
@@ -20,21 +22,42 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cratedigger.operators.dimensions import date_dim, date_dim_of_facts
 from cratedigger.operators.loading import fact_dates, merge_user_changes, upsert_user_dim, users_of_changes
-from cratedigger.schemas import FEEDBACK_FACT, LANDED_EVENTS, LANDED_FILES, LOAD_LOG, STAGED_FEEDBACK, USER_CHANGES, USER_COLUMNS, USER_DIM
+from cratedigger.operators.reports import fact_totals, merge_totals
+from cratedigger.schemas import FACT_TOTALS, FEEDBACK_FACT, LANDED_EVENTS, LANDED_FILES, LOAD_LOG, STAGED_FEEDBACK, USER_CHANGES, USER_COLUMNS, USER_DIM
 from cratedigger.sources.storage import SnapshotTable, delete_folder, list_subdirs, path_exists
 
 STAGED, FACTS, CHANGES, USERS_BEFORE = "feedback_stg", "feedback_fct", "user_changes", "users_before"
 #: Events and names of landed files. Of these, all loads count, and readers pick by file.
 LANDED, FILES = "landed_events", "landed_files"
-TABLES = {STAGED: STAGED_FEEDBACK, FACTS: FEEDBACK_FACT, CHANGES: USER_CHANGES, LANDED: LANDED_EVENTS, FILES: LANDED_FILES, USERS_BEFORE: StructType([*USER_DIM.fields, StructField("batch_id", StringType())])}
+TOTALS = "fact_totals"
+#: Tables whose rows merge, and how; each has a second one with the merged rows of whole periods.
+MERGES = {CHANGES: merge_user_changes, TOTALS: merge_totals}
+FOLDED = {table: f"{table}_folded" for table in MERGES}
+PERIOD = StructField("period", StringType())
+TABLES = {
+    STAGED: STAGED_FEEDBACK,
+    FACTS: FEEDBACK_FACT,
+    CHANGES: USER_CHANGES,
+    TOTALS: FACT_TOTALS,
+    FOLDED[CHANGES]: StructType([PERIOD, *USER_CHANGES.fields]),
+    FOLDED[TOTALS]: StructType([PERIOD, *FACT_TOTALS.fields]),
+    LANDED: LANDED_EVENTS,
+    FILES: LANDED_FILES,
+    USERS_BEFORE: StructType([*USER_DIM.fields, StructField("batch_id", StringType())]),
+}
 #: Tables whose rows carry the batch as a column: one file for a load, not one for each batch.
-UNDIVIDED = (CHANGES, LANDED, FILES)
+UNDIVIDED = (CHANGES, TOTALS, *FOLDED.values(), LANDED, FILES)
 #: Log entries of this table say from which load on versions may be read.
 CLOSED = "closed"
 # The folder value that Spark gives to rows without a batch.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def period_of(batch_id: str | None) -> str:
+    """The month of an hour batch; rows without a batch have a period of their own."""
+    return (batch_id or "")[:6]
+
+
 @dataclass
 class Warehouse:
     """The feedback warehouse under one root folder."""
@@ -161,7 +184,7 @@ class Warehouse:
     def read_users(self, as_of: int | None = None) -> DataFrame:
         """The user dimension: users known before, with the changes of all loads."""
         before = self.read(USERS_BEFORE, as_of=as_of).select(*USER_COLUMNS)
-        return upsert_user_dim(before, users_of_changes(merge_user_changes(self.read(CHANGES, as_of=as_of))))
+        return upsert_user_dim(before, users_of_changes(self.read_merged(CHANGES, as_of)))
 
     def ensure_tables(self, fact_seed: DataFrame | None = None, user_seed: DataFrame | None = None) -> None:
         """Create the tables if absent, optionally from facts and users loaded before
@@ -177,6 +200,53 @@ class Warehouse:
             self.write(CHANGES, fact_dates(self.read_load(FACTS, load), self.calendar_for(self.read_load(FACTS, load))), load)
         self.finish(load, dict.fromkeys([FACTS, USERS_BEFORE, CHANGES], [None]))
 
+    # ------------------------------------------------------------------- merged rows
+
+    def _folds(self, table: str, as_of: int | None = None) -> dict[str, int]:
+        """The periods whose folded rows still hold, and the load that wrote them. Once a batch
+        that went into them is loaded again or withdrawn, they don't."""
+        live, folded = self.live(table, as_of), self.live(FOLDED[table], as_of)
+        broken = {period_of(b) for b, e in folded.items() if live[b]["load"] > e["load"]}
+        return {period_of(b): e["load"] for b, e in folded.items() if period_of(b) not in broken}
+
+    def read_merged(self, table: str, as_of: int | None = None) -> DataFrame:
+        """The rows of a table merged over all batches: folded ones of whole periods where
+        these hold, and those of each later batch."""
+        folds, schema = self._folds(table, as_of), TABLES[table].fieldNames()
+        covered = {b for b in self.live(FOLDED[table], as_of) if period_of(b) in folds}
+        rows = self.read(table, self.live(table, as_of).keys() - covered, as_of)
+        if folds:
+            pairs = F.broadcast(self.spark.createDataFrame(list(folds.items()), "period string, load bigint"))  # one row for each month
+            rows = rows.unionByName(self.read_all_loads(FOLDED[table], folds.values()).join(pairs, ["period", "load"], "left_semi").select(*schema))
+        return MERGES[table](rows).select(*schema)
+
+    def total_facts(self) -> None:
+        """Store the totals of the batches loaded, replaced or withdrawn since the last time.
+        The facts of other batches aren't read."""
+        facts, totals, opened = self.live(FACTS), self.live(TOTALS), self.opened()
+        due = [b for b, e in facts.items() if b not in totals or totals[b]["load"] < max(e["load"], opened)]
+        if due:
+            load = self.next_load()
+            self.write(TOTALS, fact_totals(self.read_facts(due)), load)
+            self.finish(load, {TOTALS: due})
+
+    def fold(self) -> None:
+        """Merge the user changes and fact totals of each month that has batches loaded since it
+        was last folded. Results stay the same; reading them takes less. Run it now and
+        then, such as once a day."""
+        self.total_facts()
+        load, batches_of = self.next_load(), {}
+        for table, merge in MERGES.items():
+            live, folded, folds = self.live(table), self.live(FOLDED[table]), self._folds(table)
+            due = {period_of(b) for b in live if b not in folded or period_of(b) not in folds}
+            batches = [b for b in live if period_of(b) in due]
+            if batches:
+                rows = self.read(table, batches).withColumn("period", F.substring(F.coalesce("batch_id", F.lit("")), 1, 6))
+                self.write(FOLDED[table], merge(rows, ["period"]), load)
+                batches_of[FOLDED[table]] = batches
+        if batches_of:
+            self.finish(load, batches_of)
+
     # ------------------------------------------------------------------- expiry
 
     def expire(self) -> list[str]:

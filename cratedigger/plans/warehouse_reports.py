@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from cratedigger.operators import reports
 from cratedigger.plans.pipelines import Warehouse
+from cratedigger.plans.warehouse import TOTALS
 from cratedigger.schemas import RELEASE_META, RELEASE_STYLES_BRIDGE, STYLES_DIM
+from cratedigger.sources.storage import cut_lineage
 
 
 def _check(name: str, rows: Column, broken: Column) -> list[Column]:
@@ -60,20 +62,23 @@ def check_star_schema(facts: DataFrame, users: DataFrame, releases: DataFrame, c
 
 
 def publish_reports(warehouse: Warehouse) -> DataFrame:
-    """Run the six standard reports over all facts and current users, and publish each
-    as a table that readers see once it is whole. Returns them as one table: report, its
-    key values, measure and value."""
-    facts, users = warehouse.read_facts(), warehouse.read_users()
+    """Bring the six standard reports up to date with all facts and current users, and
+    publish each as a table that readers see once it is whole. Only facts loaded since
+    the last time are read; stored totals stand for the others. Returns the reports as one
+    table: report, its key values, measure and value."""
+    warehouse.total_facts()
+    totals, users = cut_lineage(warehouse.read_merged(TOTALS)), warehouse.read_users()
+    sessions, per_release, per_user = (totals.where(F.col("subject") == s) for s in ("session", "release", "user"))
     releases = warehouse.published("release_meta_dim", RELEASE_META).read()
     bridge = warehouse.published("release_styles_bridge", RELEASE_STYLES_BRIDGE).read()
     styles = warehouse.published("styles_dim", STYLES_DIM).read()
     tables = {
-        "conversion_rates": ([], reports.conversion_rates(facts)),
-        "multi_item_purchase_sessions": (["device_type", "device_os"], reports.multi_item_purchase_sessions(facts)),
-        "recommendation_relevance": (["recommendation_relevance"], reports.recommendation_relevance(facts)),
-        "stats_release_label": (["label_name"], reports.stats_release_label(facts, releases)),
-        "stats_release_style": (["style"], reports.stats_release_style(facts, releases, bridge, styles)),
-        "stats_user_city_country": (["user_country", "user_city"], reports.stats_user_city_country(facts, users)),
+        "conversion_rates": ([], reports.conversion_rates_of(sessions)),
+        "multi_item_purchase_sessions": (["device_type", "device_os"], reports.multi_item_purchase_sessions_of(sessions)),
+        "recommendation_relevance": (["recommendation_relevance"], reports.recommendation_relevance_of(sessions)),
+        "stats_release_label": (["label_name"], reports.stats_release_label_of(per_release, releases)),
+        "stats_release_style": (["style"], reports.stats_release_style_of(per_release, releases, bridge, styles)),
+        "stats_user_city_country": (["user_country", "user_city"], reports.stats_user_city_country_of(per_user, users)),
     }
     long = []
     for name, (keys, report) in tables.items():
@@ -87,3 +92,20 @@ def publish_reports(warehouse: Warehouse) -> DataFrame:
         )
         long.append(flat.unpivot(["report", "group_1", "group_2"], measures, "measure", "value"))
     return reduce(DataFrame.unionByName, long)
+
+
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What sets two results of ``publish_reports`` apart: one row for each figure that only one
+    of them has, or that differs by more than a relative 1e-9."""
+    keys = ["report", "group_1", "group_2", "measure"]
+    # A sum over both sides matches NULL keys too, and tells a NULL value from a missing row.
+    sides = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    both = sides.groupBy(*keys).agg(
+        F.count_if(~F.col("_new")).alias("_n_old"), F.count_if("_new").alias("_n_new"),
+        F.max(F.when(~F.col("_new"), F.col("value"))).alias("old_value"), F.max(F.when(F.col("_new"), F.col("value"))).alias("new_value"),
+    )
+    before, after = F.col("old_value"), F.col("new_value")
+    equal = F.abs(before - after) <= 1e-9 * F.greatest(F.abs(before), F.abs(after))
+    change = F.when(F.col("_n_old") == 0, "added").when(F.col("_n_new") == 0, "removed")
+    change = change.when(~(before.eqNullSafe(after) | F.coalesce(equal, F.lit(False))), "changed")
+    return both.select(*keys, change.alias("change"), "old_value", "new_value").where("change is not null")

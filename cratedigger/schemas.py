@@ -152,6 +152,17 @@ USER_CHANGES = _struct(
     "user_id string, username string, email string, age bigint, country string, city string, "
     "own_date date, first_date date, latest_date date, batch_id string"
 )
+# Sums over the facts of a batch: of all by device and relevance, and by release and user.
+# _n_ counts the values that _sum_ adds up.
+FACT_TOTALS = _struct(
+    "subject string, device_type string, device_os string, recommendation_relevance string, "
+    "input_release_id bigint, user_id string, _rows bigint, _purchased bigint, _wantlist bigint, "
+    "_several bigint, _several_items bigint, _sum_recommendation_rank bigint, _n_recommendation_rank bigint, "
+    "_sum_would_recommend_to_friend_rank bigint, _n_would_recommend_to_friend_rank bigint, "
+    "_sum_session_duration bigint, _n_session_duration bigint, _sum_n_clicks bigint, _n_n_clicks bigint, "
+    "_sum_n_recs_purchased bigint, _n_n_recs_purchased bigint, _sum_n_recs_added_in_wantlist bigint, "
+    "_n_n_recs_added_in_wantlist bigint, _sum_shared_with_friends bigint, _n_shared_with_friends bigint, batch_id string"
+)
 # Which load counts for which batch of which table.
 LOAD_LOG = _struct("load bigint, table_name string, batch_id string, has_rows boolean, highest_id bigint")
 # Landed files as last read, and their cleaned events with the file each comes from.
