@@ -3,7 +3,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from cratedigger.operators import graph, models
+from cratedigger.operators import factor_search, graph, models
 from cratedigger.plans import jobs
 
 
@@ -121,3 +121,26 @@ def test_recommendations_without_any_purchase_follow_popularity(spark, small_dir
     recs = models.release_recommendations(facts, k=3)
     assert recs.where("score is not null").count() == 0 and recs.count() > 0
     assert models.release_recommendations(facts.limit(0), k=3).count() == 0
+
+
+def test_factor_search_finds_the_best_of_all_unseen_items(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    monkeypatch.setattr(factor_search, "BLOCK_ITEMS", 16)
+    monkeypatch.setattr(factor_search, "GROUP_USERS", 20)
+    tastes, kinds = (rng.gamma(0.4, size=(n, 4)).astype("f4") for n in (50, 600))
+    kinds[100:140], kinds[7], tastes[3] = kinds[100], 0, 0  # ties, and vectors without length
+    seen = {(u, i) for u in range(50) for i in rng.choice(600, 40)} | {(5, i) for i in range(597)} | {(6, i) for i in range(600)}
+    frame = lambda rows, schema: spark.createDataFrame(rows, schema)
+    found = factor_search.best_unseen(
+        frame([(u, t.tolist()) for u, t in enumerate(tastes)], "u int, taste_of array<float>"),
+        frame([(i, t.tolist()) for i, t in enumerate(kinds)], "i int, kind array<float>"),
+        frame([(int(u), int(i)) for u, i in seen], "u int, i int"), 10,
+    )
+    products = (tastes.astype("f8") @ kinds.astype("f8").T).astype("f4")
+    expected = {(u, r + 1): i for u in range(50) for r, i in enumerate(sorted((i for i in range(600) if (u, i) not in seen), key=lambda i: (-products[u, i], i))[:10])}
+    assert {(r["u"], r["rank"]): r["i"] for r in found.collect()} == expected
+
+
+def test_numbering_follows_the_order(spark):
+    rows = spark.range(5000).select(((F.col("id") * 37) % 5000).alias("v")).repartition(7)
+    assert models.in_order(rows, F.desc("v")).where(F.col("place") != 5000 - F.col("v")).isEmpty()
