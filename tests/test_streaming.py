@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cratedigger.plans import jobs
 from cratedigger.plans.pipelines import load_all_feedback
-from cratedigger.sources.storage import SnapshotTable, new_run_dir, write_feedback_json
+from cratedigger.sources.storage import SnapshotTable, list_subdirs, new_run_dir, write_feedback_json
 from cratedigger.streaming import feedback_stream as streams
 
 
@@ -58,6 +58,7 @@ def test_aggregates_keep_their_state_over_a_restart(spark, halves):
         write_feedback_json(part, f"{root}/{name}")
         streams.dedup_events_stream(spark, root, f"{run}/events", f"{run}/_events")
         streams.device_totals_stream(spark, root, totals, f"{run}/_totals")
+    assert list_subdirs(spark, f"{run}/_events/state") == ["0"]  # events are kept in one state, not two
     clean = jobs.clean_feedback(raw)
     events = clean.groupBy(*streams.DEDUP_KEY).agg(F.min("batch_id"), F.count_distinct("batch_id"))
     assert sorted(map(tuple, streams.read_dedup_events(spark, f"{run}/events").collect()), key=repr) == sorted(map(tuple, events.collect()), key=repr)
