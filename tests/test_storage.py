@@ -30,6 +30,15 @@ def test_json_round_trip_keeps_text(spark):
     assert nest_events(df).columns[3] == "location"
 
 
+def test_a_large_batch_gets_several_json_files(spark):
+    df = spark.createDataFrame([raw_row(session_id=str(i)) for i in range(5)], RAW_FEEDBACK_LOGS).coalesce(1)
+    root = f"{new_run_dir(spark, 'json')}/logs"
+    write_feedback_json(df, root, max_events_per_file=2)
+    back = read_feedback_json(spark, root)
+    assert sorted(r["session_id"] for r in back.collect()) == list("01234")
+    assert back.select("file_name").distinct().count() == 3
+
+
 def test_load_by_name_matches_case_and_sets_aside_bad_rows(spark):
     src = spark.createDataFrame([("u1", "31", "x"), ("u2", "abc", "y")], "USER_ID string, Age string, extra string")
     loaded, rejected = load_by_name(spark, src, STAGED_FEEDBACK)
