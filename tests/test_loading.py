@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -116,3 +117,11 @@ def test_latest_profile_prefers_latest_batch_then_time(spark):
     )
     assert latest_profiles(staged).first()["username"] == "lower_session"
     assert latest_profiles(staged, by_batch=False).first()["username"] == "late_time"
+
+
+def test_facts_of_a_load_need_one_shuffle(spark):
+    """Removing repeats, numbering and writing by batch all use the same parts of batches."""
+    rows = [staged_row(session_id=f"s{i}", interaction_timestamp=T0 + dt.timedelta(seconds=i)) for i in range(3)]
+    plan = append_feedback_fact(spark.createDataFrame(rows, STAGED_FEEDBACK), 0)._jdf.queryExecution().executedPlan().toString()
+    keys = {re.sub(r"#\d+L?", "", k) for k in re.findall(r"hashpartitioning\((.*), \d+\)", plan)}
+    assert keys == {"batch_id, _part"}
