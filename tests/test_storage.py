@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from cratedigger.operators.cleaning import nest_events
 from cratedigger.schemas import STAGED_FEEDBACK, _struct
 from cratedigger.sources.landed_files import read_feedback_json, read_hour_batch
@@ -120,3 +122,14 @@ def test_ensure_table_creates_once(spark):
     spark.createDataFrame([("a", "b1")], schema).write.mode("append").partitionBy("batch_id").parquet(path)
     ensure_table(spark, path, schema, ["batch_id"])
     assert spark.read.schema(schema).parquet(path).count() == 1
+
+
+def test_number_of_json_files_follows_from_the_batches(spark, tmp_path):
+    # Made-up events of two hours, spread over many tasks.
+    events = spark.range(80).select(*[
+        F.format_string("20250106%02d", F.col("id") % 2).alias(f.name) if f.name == "batch_id" else F.col("id").cast(f.dataType).alias(f.name)
+        for f in RAW_FEEDBACK_LOGS
+    ])
+    write_feedback_json(events.repartition(8), str(tmp_path / "logs"))
+    assert {hour.name: len(list(hour.glob("*.json"))) for hour in (tmp_path / "logs").iterdir() if hour.is_dir()} == {"2025010600": 1, "2025010601": 1}
+    assert read_feedback_json(spark, str(tmp_path / "logs")).count() == 80
