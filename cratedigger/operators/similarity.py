@@ -17,11 +17,15 @@ and equi-joined, so no group is ever paired with itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratedigger.operators.loading import dense_index
 from cratedigger.sources.storage import cut_lineage
 
+#: Releases in each of two lists whose pairs one row stands for.
+PAIR_BLOCK = 1000
+
 
 def buyers(facts: DataFrame) -> DataFrame:
     """Distinct (user_id, release_id) with a purchase."""
@@ -99,66 +103,72 @@ def release_similarity_top(facts: DataFrame, k: int = 10, heavy_threshold: int =
     )
 
 
-def similar_release_pairs(facts: DataFrame, threshold: float = 0.5, heavy_threshold: int = 64) -> DataFrame:
+def _by_buyers(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Releases grouped by who bought them. Returns each release with its ``group``, and
+    each group with its number of releases (``members``) and its ``users``: one number for
+    each buyer, those with fewer releases first."""
+    pairs = cut_lineage(buyers(facts))
+    active = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
+    numbered = dense_index(active, ["user_id"]).select("user_id", (F.shiftleft("deg", 32) + F.col("_index")).alias("user"))
+    sets = pairs.join(numbered, "user_id").groupBy("release_id").agg(F.array_sort(F.collect_list("user")).alias("users"))
+    sets = cut_lineage(sets)
+    groups = sets.groupBy("users").agg(F.min("release_id").alias("group"), F.count(F.lit(1)).alias("members"))
+    groups = cut_lineage(groups.withColumn("n", F.size("users")))
+    return sets.join(groups.select("users", "group", "members"), "users").select("release_id", "group", "members"), groups
+
+
+def _overlapping(groups: DataFrame, threshold: float, size_bits: int) -> DataFrame:
+    """Pairs (a, b) of different groups whose buyer Jaccard is at least ``threshold``, once each.
+
+    Two groups of sizes n and m that reach the threshold share at least
+    ``c = threshold / (1 + threshold) * (n + m)`` buyers. So the first ``n - c + 1`` buyers of one
+    and the first ``m - c + 1`` of the other have one in common. As very active buyers
+    come last, they seldom count among these. Groups meet by this buyer and by both
+    sizes, rounded down to ``size_bits`` binary digits.
+    """
+    spare = F.greatest(F.length(F.bin("n")) - size_bits, F.lit(0))
+    sized = groups.withColumn("_spare", spare).withColumn("size", F.expr("shiftleft(shiftright(n, _spare), _spare)"))
+    other = sized.groupBy(F.col("size").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    near = (F.col("most") >= F.col("n") * threshold - 1e-9) & (F.col("least") * threshold <= F.col("n") + 1e-9)
+    shared = F.ceil((F.col("n") + F.col("least")) * (threshold / (1 + threshold)) - 1e-9)
+    # One row for each size, of which there are few.
+    keys = sized.join(F.broadcast(other), near).withColumn("first", (F.col("n") - F.greatest(shared, F.lit(1)) + 1).cast("int")).where("first > 0")
+    keys = keys.select("group", "size", "other", F.explode(F.slice("users", F.lit(1), F.col("first"))).alias("user"))
+    large = keys.where("size >= other").select("user", F.col("size").alias("s"), F.col("other").alias("t"), F.col("group").alias("a"))
+    small = keys.where("size <= other").select("user", F.col("other").alias("s"), F.col("size").alias("t"), F.col("group").alias("b"))
+    met = large.join(small, ["user", "s", "t"]).where("s > t or a < b").select("a", "b").distinct()
+    for side in ("a", "b"):
+        met = met.join(groups.select(F.col("group").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("users", "n", "members")]), side)
+    met = met.withColumn("c", F.size(F.array_intersect("users_a", "users_b")))
+    return met.withColumn("jaccard", F.col("c") / (F.col("n_a") + F.col("n_b") - F.col("c"))).where(F.col("jaccard") >= threshold)
+
+
+def similar_release_pairs(facts: DataFrame, threshold: float = 0.5, size_bits: int = 4) -> DataFrame:
     """Pairs ``release_a < release_b`` whose buyer Jaccard is at least
     ``threshold``, with that Jaccard.
 
-    Same split as ``release_similarity_top``: light pairs come from the bounded
-    self-join; for heavy-only pairs, ``h / (n_a + n_b - h) >= t`` is the bound
-    ``n_b <= h (1 + t) / t - n_a`` on the other release's buyer count, so inside
-    a signature group (ranked by buyers) only a prefix qualifies and is exploded.
+    Releases with the same buyers are compared once for all (``_overlapping``). Their pairs are
+    only written out at the end, from lists of about ``PAIR_BLOCK`` releases on either side,
+    and never shuffled: there are as many as the square of the largest group.
     The values are exact, so the estimate error is zero and nothing is missed.
     """
-    pairs = cut_lineage(buyers(facts))
-    deg = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
-    n = pairs.groupBy("release_id").agg(F.count(F.lit(1)).alias("n"))
-    tagged = pairs.join(deg, "user_id")
-    light = tagged.where(F.col("deg") <= heavy_threshold).select("user_id", "release_id")
-    heavy = tagged.where(F.col("deg") > heavy_threshold).select("user_id", "release_id")
-    sig = heavy.groupBy("release_id").agg(F.array_sort(F.collect_set("user_id")).alias("sig"))
-    n_sig = n.join(sig, "release_id", "left").withColumn("sig", F.coalesce("sig", F.array().cast("array<string>")))
-
-    la = light.select("user_id", F.col("release_id").alias("a"))
-    lb = light.select("user_id", F.col("release_id").alias("b"))
-    c_light = la.join(lb, "user_id").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("c_light")
-    )
-    side_a = n_sig.select(F.col("release_id").alias("a"), F.col("n").alias("n_a"), F.col("sig").alias("sig_a"))
-    side_b = n_sig.select(F.col("release_id").alias("b"), F.col("n").alias("n_b"), F.col("sig").alias("sig_b"))
-    light_pairs = cut_lineage(
-        c_light.join(side_a, "a").join(side_b, "b")
-        .withColumn("c", F.col("c_light") + F.size(F.array_intersect("sig_a", "sig_b")))
-        .select("a", "b", "c", "n_a", "n_b")
-    )
-
-    groups = n_sig.where(F.size("sig") > 0)
-    ranked = groups.withColumn(
-        "r", F.row_number().over(Window.partitionBy("sig").orderBy("n", "release_id"))
-    ).select("sig", "r", F.col("release_id").alias("b"), F.col("n").alias("n_b"))
-    # Per group and buyer count: how many members have at most that many buyers.
-    prefix = ranked.groupBy("sig", "n_b").agg(F.max("r").alias("upto"))
-    members = groups.select("sig", F.explode("sig").alias("user_id")).distinct()
-    a_groups = (
-        groups.select(F.col("release_id").alias("a"), F.col("n").alias("n_a"), F.col("sig").alias("sig_a"),
-                      F.explode("sig").alias("user_id"))
-        .join(members, "user_id")
-        .select("a", "n_a", "sig_a", "sig")
-        .distinct()
-        .withColumn("h", F.size(F.array_intersect("sig_a", "sig")))
-        .withColumn("bound", F.floor(F.col("h") * F.lit((1 + threshold) / threshold) - F.col("n_a")))
-    )
-    reach = a_groups.join(prefix, "sig").where(F.col("n_b") <= F.col("bound")).groupBy("a", "n_a", "sig", "h").agg(
-        F.max("upto").alias("upto")
-    )
-    heavy_pairs = (
-        reach.select("a", "n_a", "sig", "h", F.explode(F.sequence(F.lit(1), F.col("upto"))).alias("r"))
-        .join(ranked, ["sig", "r"])
-        .where(F.col("a") < F.col("b"))
-        .select("a", "b", F.col("h").alias("c"), "n_a", "n_b")
-        .join(light_pairs.select("a", "b"), ["a", "b"], "left_anti")
-    )
-    both = light_pairs.unionByName(heavy_pairs)
-    scored = both.withColumn("est_jaccard", F.col("c") / (F.col("n_a") + F.col("n_b") - F.col("c")))
-    return scored.where(F.col("est_jaccard") >= threshold).select(
-        F.col("a").alias("release_a"), F.col("b").alias("release_b"), "est_jaccard"
-    )
+    releases, groups = _by_buyers(facts)
+    found = _overlapping(groups, threshold, size_bits)
+    # The larger group of a pair keeps its lists, the smaller one is written out for it.
+    first = (F.col("members_a") > F.col("members_b")) | ((F.col("members_a") == F.col("members_b")) & (F.col("a") < F.col("b")))
+    links = found.select(F.when(first, F.col("a")).otherwise(F.col("b")).alias("to"), F.when(first, F.col("b")).otherwise(F.col("a")).alias("group"), "jaccard")
+    links = links.unionByName(groups.where("members > 1").select(F.col("group").alias("to"), "group", F.lit(1.0).alias("jaccard")))
+
+    def listed(rows: DataFrame, by: list[str], total: Column, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("release_id"), F.ceil(total / PAIR_BLOCK))
+        return rows.groupBy(*by, block.alias("_block")).agg(F.collect_list("release_id").alias(name)).drop("_block")
+
+    others = links.join(releases, "group").withColumn("own", F.col("to") == F.col("group"))
+    counts = others.groupBy("to", "jaccard", "own").agg(F.count(F.lit(1)).alias("total"))
+    right = listed(others.join(counts, ["to", "jaccard", "own"]), ["to", "jaccard", "own"], F.col("total"), "right")
+    left = listed(releases, ["group"], F.col("members"), "left").withColumnRenamed("group", "to")
+    # Lists of one group lie in one task after the join, so they are dealt out again.
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = left.join(right, "to").repartition(tasks)
+    pairs = lists.select("right", "own", "jaccard", F.explode("left").alias("x")).select("x", "own", "jaccard", F.explode("right").alias("y"))
+    return pairs.where("not own or x < y").select(F.least("x", "y").alias("release_a"), F.greatest("x", "y").alias("release_b"), F.col("jaccard").alias("est_jaccard"))

@@ -75,3 +75,14 @@ def test_similar_pairs_with_hot_buyer(spark):
     expected = brute_force_pairs([tuple(r) for r in S.buyers(facts).collect()], 0.5)
     got = {(r[0], r[1]): r[2] for r in S.similar_release_pairs(facts, 0.5, 5).collect()}
     assert set(got) == set(expected) and (1, 2) in got
+
+
+def test_releases_with_the_same_buyers_are_compared_once(spark):
+    # Made-up purchases: 60 releases that the same three users bought, and one that two of them bought.
+    rows = [(u, r, 1) for u in "xyz" for r in range(60)] + [("x", 99, 1), ("y", 99, 1)]
+    facts = spark.createDataFrame(rows, "user_id string, input_release_id long, purchased int")
+    _, groups = S._by_buyers(facts)
+    assert sorted(r["members"] for r in groups.collect()) == [1, 60]
+    found = S.similar_release_pairs(facts, 0.5).collect()
+    assert {(a, b): j for a, b, j in found} == brute_force_pairs([(u, r) for u, r, _ in rows], 0.5)
+    assert len(found) == 60 * 59 // 2 + 60
