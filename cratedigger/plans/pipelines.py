@@ -12,19 +12,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from cratedigger.operators.cleaning import batch_parts, clean_columns, dedup_batches
+from cratedigger.operators.cleaning import clean_columns, dedup_batches
 from cratedigger.operators.dimensions import (
     date_dim,
     release_meta_with_styles,
     release_styles_bridge,
     styles_dim,
 )
-from cratedigger.operators.loading import append_feedback_fact, user_changes
+from cratedigger.operators.loading import place_facts, placed_facts, user_changes
 from cratedigger.plans.warehouse import CHANGES, FACTS, STAGED, Warehouse
 from cratedigger.schemas import RELEASE_META_COLUMNS, STAGED_FEEDBACK
 
 STAGING_VIEW = "feedback_stg_tmp"
+#: Where staged events come among the facts of their batch.
+PLACES = StructType([StructField("_part", LongType()), StructField("_place", IntegerType())])
 
 
 # --------------------------------------------------------------------------- catalog
@@ -77,13 +80,19 @@ def stage_batches(warehouse: Warehouse, raw: DataFrame, batch_ids: Sequence[str]
 # --------------------------------------------------------------------------- loading
 
 
-def load_staged(warehouse: Warehouse, staged: DataFrame, batch_ids: Sequence[str], load: int, collapse_anonymous: bool = False) -> None:
-    """Write the facts and the user changes of staged rows that ``load`` wrote, and then
+def stage_for_load(warehouse: Warehouse, events: DataFrame, batches: int, load: int, collapse_anonymous: bool = False) -> DataFrame:
+    """Stage the cleaned events of so many batches for ``load_staged``. Which of them become
+    facts, and in what order, is settled while they lie together, and stored beside them."""
+    placed = place_facts(dedup_batches(events, batches), collapse_anonymous)
+    return warehouse.write(STAGED, placed, load, dealt=True, beside=PLACES)
+
+
+def load_staged(warehouse: Warehouse, staged: DataFrame, batch_ids: Sequence[str], load: int) -> None:
+    """Write the facts and the user changes of what ``stage_for_load`` staged, and then
     make the load count. What other loads wrote isn't read."""
     staged.createOrReplaceTempView(STAGING_VIEW)
     try:
-        facts = append_feedback_fact(staged, warehouse.max_feedback_id(batch_ids), collapse_anonymous, batch_parts(len(batch_ids)))
-        written = warehouse.write(FACTS, facts, load, dealt=True)
+        written = warehouse.write(FACTS, placed_facts(staged, warehouse.max_feedback_id(batch_ids)), load, dealt=True)
         warehouse.write(CHANGES, user_changes(staged, written, warehouse.calendar_for(written)), load, dealt=True)
         warehouse.finish(load, dict.fromkeys([STAGED, FACTS, CHANGES], batch_ids))
     finally:
@@ -104,8 +113,8 @@ def load_batches(
     if not batch_ids:
         return
     load = warehouse.next_load()
-    staged = warehouse.write(STAGED, dedup_batches(clean_columns(batch_files(raw, batch_ids)), len(batch_ids)), load, dealt=True)
-    load_staged(warehouse, staged, batch_ids, load, collapse_anonymous)
+    staged = stage_for_load(warehouse, clean_columns(batch_files(raw, batch_ids)), len(batch_ids), load, collapse_anonymous)
+    load_staged(warehouse, staged, batch_ids, load)
 
 
 def withdraw_batches(warehouse: Warehouse, batch_ids: Sequence[str]) -> None:

@@ -49,6 +49,7 @@ TABLES = {
 UNDIVIDED = (CHANGES, TOTALS, *FOLDED.values(), LANDED, FILES)
 #: Log entries of this table say from which load on versions may be read.
 CLOSED = "closed"
+NOTHING = StructType()
 # The folder value that Spark gives to rows without a batch.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -119,22 +120,23 @@ class Warehouse:
 
     # ------------------------------------------------------------------- tables
 
-    def write(self, table: str, df: DataFrame, load: int, dealt: bool = False) -> DataFrame:
+    def write(self, table: str, df: DataFrame, load: int, dealt: bool = False, beside: StructType = NOTHING) -> DataFrame:
         """Write the rows of a load, one folder for each batch, and read them back. The
         rebalance hint gives each batch few files; adaptive execution still splits
         a very large one. Rows that are ``dealt`` by batch, or in fair shares for a table
-        without batch folders, are written as they lie, which saves a shuffle."""
-        path, rows = f"{self.root}/{table}/load={load}", df.select(*TABLES[table].fieldNames())
+        without batch folders, are written as they lie, which saves a shuffle. Columns
+        ``beside`` those of the table are stored for the load itself; readers don't see them."""
+        path, rows = f"{self.root}/{table}/load={load}", df.select(*beside.fieldNames(), *TABLES[table].fieldNames())
         if table in UNDIVIDED:
             (rows if dealt else rows.hint("rebalance")).write.parquet(path)
         else:
             (rows if dealt else rows.hint("rebalance", "batch_id")).write.partitionBy("batch_id").parquet(path)
         self.made.add(path)
-        return self.read_load(table, load)
+        return self.read_load(table, load, beside)
 
-    def read_load(self, table: str, load: int) -> DataFrame:
+    def read_load(self, table: str, load: int, beside: StructType = NOTHING) -> DataFrame:
         """The rows that a load wrote, finished or not."""
-        return self.spark.read.schema(TABLES[table]).parquet(f"{self.root}/{table}/load={load}")
+        return self.spark.read.schema(StructType([*beside.fields, *TABLES[table].fields])).parquet(f"{self.root}/{table}/load={load}")
 
     def read_all_loads(self, table: str, loads: Iterable[int] | None = None) -> DataFrame:
         """The rows of every finished load of a table (or of some), with its number as ``load``."""

@@ -3,6 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from cratedigger.operators.cleaning import dedup_batches
 from cratedigger.operators.dimensions import date_dim
 from cratedigger.operators.loading import (
     append_feedback_fact,
@@ -10,6 +11,8 @@ from cratedigger.operators.loading import (
     latest_profiles,
     merge_user_changes,
     one_row_per_interaction,
+    place_facts,
+    placed_facts,
     upsert_user_dim,
     user_changes,
     users_of_changes,
@@ -125,3 +128,20 @@ def test_facts_of_a_load_need_one_shuffle(spark):
     plan = append_feedback_fact(spark.createDataFrame(rows, STAGED_FEEDBACK), 0)._jdf.queryExecution().executedPlan().toString()
     keys = {re.sub(r"#\d+L?", "", k) for k in re.findall(r"hashpartitioning\((.*), \d+\)", plan)}
     assert keys == {"batch_id, _part"}
+
+
+def test_facts_of_stored_places_need_no_shuffle_of_events(spark, tmp_path):
+    """Events whose places among the facts are stored give the same facts where they lie."""
+    rows = [
+        staged_row(batch_id=b, session_id=s, user_id=u, email=e, interaction_timestamp=t)
+        for b in ("2025010612", "2025010700") for s in ("s1", "s2", None) for u in ("u1", "u2", None)
+        for e in ("a@x.example", None) for t in (T0, T0 + dt.timedelta(seconds=9), None)
+    ]
+    staged = spark.createDataFrame(rows, STAGED_FEEDBACK)
+    for collapse in (False, True):
+        path = f"{tmp_path}/{collapse}"
+        place_facts(dedup_batches(staged, 2), collapse).write.parquet(path)
+        facts = placed_facts(spark.read.parquet(path), 10)
+        assert sorted(map(repr, facts.collect())) == sorted(map(repr, append_feedback_fact(staged, 10, collapse).collect()))
+        shuffled = re.findall(r"\n[^\n]*Exchange hashpartitioning[^\n]*\n([^\n]*)", facts._jdf.queryExecution().executedPlan().toString())
+        assert shuffled and all("partial_max" in below for below in shuffled)
