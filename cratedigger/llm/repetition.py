@@ -18,8 +18,8 @@ from pyspark.sql.types import BooleanType
 
 from cratedigger.llm.arrow_text import joined_bytes, slices, word_spans
 
-#: Bytes measured at once: the arrays of 8 bytes per character stay small.
-MEASURE_BYTES = 4 << 20
+#: Bytes measured at once: some 15 arrays of 8 bytes per character are held for them.
+MEASURE_BYTES = 1 << 20
 
 #: Largest share of a text's word characters that may lie in repeated runs of so
 #: many words (first occurrence included), and in repeated lines.

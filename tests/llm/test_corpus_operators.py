@@ -4,15 +4,18 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cratedigger.llm import bpe, compression_langid, hamming_search, lattice_lm, line_dedup, repetition, simhash, source_mixing, token_files, url_filters
+from cratedigger.llm.arrow_text import slices
 from cratedigger.llm.url_filters import Rule
 from cratedigger.sources.storage import new_run_dir
 
@@ -295,3 +298,16 @@ def test_line_dedup_keeps_columns_of_any_name(spark):
     found = {r["doc_id"]: r for r in line_dedup.dedup_lines(docs).collect()}
     assert [(found[i]["spans"], found[i]["hash"]) for i in (1, 2, 3)] == [("a", 1), ("b", 2), ("c", 3)]
     assert found[1]["text"] == passage and "w30" not in found[2]["text"] and found[3]["text"] is None
+
+
+def test_measuring_long_batches_takes_little_memory():
+    """Workers hold the arrays of one slice, not of the whole batch."""
+    # Made-up texts, 8 MB in all.
+    words = [f"w{i * 7919 % 5003}" for i in range(2000)]
+    column = pa.RecordBatch.from_arrays([pa.array([" ".join(words[i % 100 :]) for i in range(750)])], names=["text"])
+    tracemalloc.start()
+    for part in slices(column, limit=repetition.MEASURE_BYTES):
+        repetition.judge(part.column("text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120e6
