@@ -5,7 +5,8 @@ Buyers of a release are the distinct users with a purchase fact on it. The
 intersection count of two releases is split into a light part, from buyers
 with at most ``heavy_threshold`` purchased releases (paired by a self-join whose
 work is bounded by threshold x rows), and a heavy part, from the few buyers
-above it. Each release carries its set of heavy buyers (its signature).
+above it. Each release carries its set of heavy buyers (its signature). This holds for the
+top neighbours; pairs above a threshold are found by ``_overlapping``.
 
 For a release ``a``, a release ``b`` that shares no light buyer with it has
 Jaccard ``h / (n_a + n_b - h)``, where ``h`` is the overlap of their signatures:
