@@ -1,5 +1,7 @@
 """File streams that are stopped and started again, against one batch load."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,34 @@ def test_aggregates_keep_their_state_over_a_restart(spark, halves):
     assert sorted(map(tuple, streams.read_dedup_events(spark, f"{run}/events").collect()), key=repr) == sorted(map(tuple, events.collect()), key=repr)
     expected = {r["device_type"]: r["count"] for r in clean.groupBy("device_type").count().collect()}
     assert {r["device_type"]: r["events"] for r in totals.read().collect()} == expected
+
+
+def test_load_reads_files_once_in_parallel_and_names_damaged_ones(spark, small_dir, halves):
+    _, first, _ = halves
+    root = new_run_dir(spark, "landing")
+    write_feedback_json(first, root)
+    batch = sorted(list_subdirs(spark, root))[0]
+    # Made-up files: cut off in one known hour, in one without other files, and in no hour folder; one without events.
+    for folder, name, text in ((batch, "cut.json", '[{"email": "a'), ("2031010101", "cut.json", "[{"), ("elsewhere", "cut.json", "["), ("2031010102", "none.json", "[]")):
+        (Path(root) / folder).mkdir(exist_ok=True)
+        (Path(root) / folder / name).write_text(text)
+    single = []
+
+    def parses_alone(frame, n):
+        single.append(n)
+        return coalesce(frame, n)
+
+    coalesce = type(first).coalesce
+    streamed = jobs.new_warehouse(spark, small_dir, "damaged")
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(streams, "load_staged", lambda *args: None)
+        patched.setattr(type(first), "coalesce", parses_alone)
+        for late in ("2031010103", "2031010104"):  # the second run finds nothing but a file without events
+            streams.load_feedback_stream(spark, root, streamed, f"{streamed.root}/_checkpoint")
+            (Path(root) / late).mkdir()
+            (Path(root) / late / "none.json").write_text("[]")
+    assert single == []
+    names = [r["file_name"].split("/")[-2] for r in spark.read.parquet(f"{streamed.root}/_checkpoint-damaged").collect()]
+    assert sorted(names) == sorted([batch, "2031010101", "elsewhere"])
+    landed = spark.read.parquet(f"{streamed.root}/_checkpoint-landed").where("batch_id is not null")
+    assert landed.count() == first.count()
