@@ -1,19 +1,12 @@
 """Release similarity by shared buyers (Jaccard), exact, without pairing every
 release a very active buyer bought.
 
-Buyers of a release are the distinct users with a purchase fact on it. The
-intersection count of two releases is split into a light part, from buyers
-with at most ``heavy_threshold`` purchased releases (paired by a self-join whose
-work is bounded by threshold x rows), and a heavy part, from the few buyers
-above it. Each release carries its set of heavy buyers (its signature). This holds for the
-top neighbours; pairs above a threshold are found by ``_overlapping``.
-
-For a release ``a``, a release ``b`` that shares no light buyer with it has
-Jaccard ``h / (n_a + n_b - h)``, where ``h`` is the overlap of their signatures:
-inside one signature group that only falls as ``n_b`` grows. So per signature
-group the candidates are the first ``11 + L`` releases by (buyers, id), ``L``
-being how many of a's light neighbours sit in that group. Ranks are exploded
-and equi-joined, so no group is ever paired with itself.
+Buyers of a release are the distinct users with a purchase fact on it. They are put in
+one order, the least active first. Two releases that share at least two buyers share one
+that is the last buyer of neither, so only such buyers bring releases together. As very
+active buyers mostly come last, they bring few. Of the releases that share a single buyer
+with another one, those with the fewest buyers are the most similar, so the first few of
+each buyer are enough.
 """
 
 from __future__ import annotations
@@ -37,71 +30,52 @@ def buyers(facts: DataFrame) -> DataFrame:
     )
 
 
-def release_similarity_top(facts: DataFrame, k: int = 10, heavy_threshold: int = 64) -> DataFrame:
+def release_similarity_top(facts: DataFrame, k: int = 10, block: int = PAIR_BLOCK) -> DataFrame:
     """The ``k`` most similar releases per release by buyer Jaccard (ties by
-    neighbour id), exact."""
+    neighbour id), exact. The releases of a buyer are paired in lists of about ``block``."""
     pairs = cut_lineage(buyers(facts))
-    deg = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
-    n = pairs.groupBy("release_id").agg(F.count(F.lit(1)).alias("n"))
-    tagged = pairs.join(deg, "user_id")
-    light = tagged.where(F.col("deg") <= heavy_threshold).select("user_id", "release_id")
-    heavy = tagged.where(F.col("deg") > heavy_threshold).select("user_id", "release_id")
-
-    sig = heavy.groupBy("release_id").agg(F.array_sort(F.collect_set("user_id")).alias("sig"))
-    n_sig = n.join(sig, "release_id", "left").withColumn("sig", F.coalesce("sig", F.array().cast("array<string>")))
-
-    # Light part: pairs through buyers with few releases.
-    la = light.select("user_id", F.col("release_id").alias("a"))
-    lb = light.select("user_id", F.col("release_id").alias("b"))
-    c_light = la.join(lb, "user_id").where(F.col("a") != F.col("b")).groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("c_light")
-    )
-    side_a = n_sig.select(F.col("release_id").alias("a"), F.col("n").alias("n_a"), F.col("sig").alias("sig_a"))
-    side_b = n_sig.select(F.col("release_id").alias("b"), F.col("n").alias("n_b"), F.col("sig").alias("sig_b"))
-    light_cands = cut_lineage(
-        c_light.join(side_a, "a").join(side_b, "b")
-        .withColumn("c", F.col("c_light") + F.size(F.array_intersect("sig_a", "sig_b")))
-        .select("a", "b", "c", "n_a", "n_b", "sig_b")
-    )
-
-    # Heavy-only part: signature groups ranked by (buyers, id).
-    groups = n_sig.where(F.size("sig") > 0)
-    ranked = groups.withColumn(
-        "r", F.row_number().over(Window.partitionBy("sig").orderBy("n", "release_id"))
-    ).select("sig", "r", F.col("release_id").alias("b"), F.col("n").alias("n_b"))
-    members = groups.select("sig", F.explode("sig").alias("user_id")).distinct()
-    a_heavy = groups.select(F.col("release_id").alias("a"), F.col("n").alias("n_a"), F.col("sig").alias("sig_a"))
-    a_groups = (
-        a_heavy.select("a", "n_a", "sig_a", F.explode("sig_a").alias("user_id"))
-        .join(members, "user_id")
-        .select("a", "n_a", "sig_a", "sig")
-        .distinct()
-    )
-    in_group = light_cands.groupBy("a", F.col("sig_b").alias("sig")).agg(F.count(F.lit(1)).alias("L"))
-    wanted = (
-        a_groups.join(in_group, ["a", "sig"], "left")
-        .withColumn("limit", F.lit(k + 1) + F.coalesce("L", F.lit(0)))
-        .select("a", "n_a", "sig_a", "sig", F.explode(F.sequence(F.lit(1), F.col("limit"))).alias("r"))
-    )
-    heavy_cands = (
-        wanted.join(ranked, ["sig", "r"])
-        .where(F.col("a") != F.col("b"))
-        .withColumn("c", F.size(F.array_intersect("sig_a", "sig")))
-        .select("a", "b", "c", "n_a", "n_b")
-        .join(light_cands.select("a", "b"), ["a", "b"], "left_anti")
-    )
-
-    cands = light_cands.select("a", "b", "c", "n_a", "n_b").unionByName(heavy_cands)
-    scored = cands.withColumn("jaccard", F.col("c") / (F.col("n_a") + F.col("n_b") - F.col("c"))).where(
-        F.col("jaccard") > 0
-    )
-    top = scored.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("a").orderBy(F.col("jaccard").desc(), F.col("b").asc()))
-    ).where(F.col("rank") <= k)
-    return top.select(
-        F.col("a").alias("release_id"), F.col("rank").cast("int").alias("rank"), F.col("b").alias("neighbour_id"),
-        "jaccard",
-    )
+    active = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
+    numbered = dense_index(active, ["user_id"]).select("user_id", (F.shiftleft("deg", 32) + F.col("_index")).alias("user"))
+    bought = pairs.join(numbered, "user_id").select("user", "release_id")
+    sizes = bought.groupBy("release_id").agg(F.count(F.lit(1)).alias("n"), F.max("user").alias("last"))
+    bought = cut_lineage(bought.join(sizes, "release_id"))
+    release = F.struct("release_id", "n", "last")
+
+    # Releases that share a buyer who is the last of neither.
+    early = bought.where("user < last")
+    parts = early.groupBy("user").agg(F.ceil(F.count(F.lit(1)) / block).alias("_parts"))
+    dealt = early.join(parts, "user").groupBy("user", F.pmod(F.xxhash64("release_id"), F.col("_parts")).alias("_part"))
+    lists = dealt.agg(F.collect_list(release).alias("list")).drop("_part")
+    # Lists of one buyer lie in one task after the join, so they are dealt out again.
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = lists.join(lists.select("user", F.col("list").alias("others")), "user").repartition(tasks)
+    met = met.select(F.explode("list").alias("a"), "others", F.lit(1).alias("shared"))
+
+    # The smallest releases of each buyer, for those that share nobody else.
+    place = F.row_number().over(Window.partitionBy("user").orderBy("n", "release_id"))
+    smallest = bought.withColumn("_place", place).where(F.col("_place") <= k + 1).groupBy("user").agg(F.collect_list(release).alias("others"))
+    single = bought.join(smallest, "user").select(release.alias("a"), "others", F.lit(0).alias("shared"))
+
+    # Lists travel to the task of their release, and are written out only there.
+    near = met.unionByName(single).select("a.*", "others", "shared").repartition("release_id")
+    near = near.select("release_id", "n", "last", "shared", F.explode("others").alias("b"))
+    near = near.select("release_id", "n", "last", F.col("b.release_id").alias("b"), F.col("b.n").alias("n_b"), F.col("b.last").alias("last_b"), "shared")
+    near = near.where("release_id != b").groupBy("release_id", "n", "last", "b", "n_b", "last_b").agg(F.sum("shared").alias("c"))
+
+    def jaccard(c: Column) -> Column:
+        return c / (F.col("n") + F.col("n_b") - c)
+
+    # The last buyer of one may be shared too. That is only looked up where it can matter.
+    near = near.withColumn("least", jaccard(F.greatest("c", F.lit(1))))
+    of_release = Window.partitionBy("release_id")
+    near = near.withColumn("_place", F.row_number().over(of_release.orderBy(F.desc("least"))))
+    near = near.withColumn("_bar", F.max(F.when(F.col("_place") == k, F.col("least"))).over(of_release))
+    near = near.where(F.col("_bar").isNull() | (jaccard(F.col("c") + 1) >= F.col("_bar")))
+    asked = near.withColumns({"user": F.least("last", "last_b"), "of": F.when(F.col("last") < F.col("last_b"), F.col("b")).otherwise(F.col("release_id"))})
+    has = bought.select("user", F.col("release_id").alias("of"), F.lit(1).alias("_has"))
+    found = asked.join(has, ["user", "of"], "left").withColumn("jaccard", jaccard(F.col("c") + F.coalesce("_has", F.lit(0))))
+    top = found.withColumn("rank", F.row_number().over(of_release.orderBy(F.desc("jaccard"), "b"))).where(F.col("rank") <= k)
+    return top.select("release_id", F.col("rank").cast("int").alias("rank"), F.col("b").alias("neighbour_id"), "jaccard")
 
 
 def _by_buyers(facts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -43,6 +43,17 @@ def test_hot_buyer_with_tied_releases(spark):
     assert got == expected
 
 
+def test_what_is_stored_grows_with_purchases_not_with_pairs(spark, monkeypatch):
+    # Made-up purchases: one buyer of 60 releases, each of which has a buyer of its own as well.
+    rows = [("hot", r, 1) for r in range(60)] + [(f"u{r}", r, 1) for r in range(60)]
+    facts = spark.createDataFrame(rows, "user_id string, input_release_id long, purchased int")
+    stored, keep = [], S.cut_lineage
+    monkeypatch.setattr(S, "cut_lineage", lambda df: stored.append(keep(df)) or stored[-1])
+    found = {(r[0], r[1]): (r[2], r[3]) for r in S.release_similarity_top(facts).collect()}
+    assert found == brute_force_top([(u, r) for u, r, _ in rows])
+    assert max(df.count() for df in stored) <= len(rows)
+
+
 def brute_force_pairs(pairs, threshold):
     by_release = defaultdict(set)
     for user, release in pairs:
