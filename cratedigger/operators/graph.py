@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratedigger.operators.loading import dense_index
 from cratedigger.operators.reports import facts_on_calendar
 from cratedigger.sources.storage import cut_lineage
 
@@ -130,35 +131,45 @@ def release_graph_rank(facts: DataFrame, damping: float = 0.85, tolerance: float
 
     Every node passes its score in equal parts to its neighbours; a share
     ``1 - damping`` is spread uniformly over all nodes, and so is the score of
-    nodes without neighbours. Power iteration runs until no score changes by more
-    than ``tolerance`` of itself in a round; the remaining error is then below
-    ``tolerance / (1 - damping)`` relative. Each round shrinks the change by the
-    damping factor, so the loop ends.
+    nodes without neighbours. A round takes scores from users to releases and back, until
+    no release's score changes by more than ``tolerance`` of itself. Each round shrinks the
+    change by the square of the damping factor, so the loop ends.
+
+    The links are kept twice, by user and by release, where each round finds them. So a
+    round shuffles sums of scores, not links.
     """
-    links = graph_links(facts)
-    edges = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    edges = cut_lineage(edges.join(degree, "src"))
-    nodes = cut_lineage(graph_nodes(facts))
-    n, linked = nodes.count(), edges.select("src").distinct().count()
+    spark = facts.sparkSession
+    links, nodes = cut_lineage(feedback_edges(facts)), graph_nodes(facts)
+    n, n_links = nodes.count(), links.count()
+    releases = facts.select(F.col("input_release_id").alias("release")).where("release is not null").distinct()
+    users = dense_index(links.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_links")), ["user_id"], name="user")
+    sizes = links.groupBy("release_id").agg(F.count(F.lit(1)).alias("release_links"))
+    linked = users.count() + sizes.count()
     if n == 0:
-        return nodes.select(F.lit(0).cast("long").alias("release_id"), F.lit(0.0).alias("score"))
+        return releases.select(F.col("release").alias("release_id"), F.lit(0.0).alias("score"))
     # What every node gets besides its neighbours' parts. Nodes without neighbours
     # get only this and give it back to all, which fixes it.
     alone = (1 - damping) / n / (1 - damping * (n - linked) / n)
-    scores, round_ = nodes.withColumn("score", F.lit(1.0 / n)), 0
+    edges = cut_lineage(links.join(users, "user_id").join(sizes, "release_id").select("user", "user_links", F.col("release_id").alias("release"), "release_links"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by = {side: edges.select("user", "release", f"{side}_links").repartition(tasks, side).persist() for side in ("user", "release")}
+
+    def passed(scores: DataFrame, source: str, target: str) -> DataFrame:
+        part = F.sum(F.col("score") / F.col(f"{source}_links"))
+        return by[source].join(scores, source).groupBy(target).agg((F.lit(alone) + F.lit(damping) * part).alias("score"))
+
+    # Without the even share, scores would be in proportion to the number of links.
+    start = F.lit(alone) + F.lit(damping / (2 * max(n_links, 1))) * F.col("user_links")
+    scores, old, round_ = users.select("user", start.alias("score")), None, 0
     while True:
         round_ += 1
-        sent = edges.join(scores.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.sum(F.col("score") / F.col("deg")).alias("incoming"))
-        new = nodes.join(sent.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit(alone) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score")
-        )
+        new = passed(scores, "user", "release")
         new = cut_lineage(new) if round_ % checkpoint_every == 0 else new.persist()
-        change = F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))
-        delta = new.join(scores.withColumnRenamed("score", "old"), "node").agg(change).first()[0]
-        scores.unpersist()
-        scores = new
-        if delta < tolerance:
-            break
-    releases = scores.where(F.col("node").startswith("r:"))
-    return releases.select(F.expr("cast(substring(node, 3) as bigint)").alias("release_id"), "score")
+        if old is not None:
+            change = F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))
+            delta = new.join(old.withColumnRenamed("score", "old"), "release").agg(change).first()[0]
+            old.unpersist()
+            if delta is None or delta < tolerance:
+                break
+        old, scores = new, passed(new, "release", "user")
+    return releases.join(new, "release", "left").select(F.col("release").alias("release_id"), F.coalesce("score", F.lit(alone)).alias("score"))

@@ -84,6 +84,17 @@ def test_pagerank_matches_power_iteration(spark, small_dir):
             assert abs(got[node[1]] - x[i]) <= 1e-3 * x[i]
 
 
+def test_graph_rank_needs_few_rounds_and_scores_releases_without_users(spark, monkeypatch):
+    # Made-up facts: one user with many releases, others with two each, and a release without a known user.
+    rows = [("hot", r) for r in range(20)] + [(f"u{r}", r + d) for r in range(10) for d in (0, 1)] + [(None, 99)]
+    facts = spark.createDataFrame(rows, "user_id string, input_release_id long")
+    cuts, keep = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: cuts.append(1) or keep(df))
+    scores = {r["release_id"]: r["score"] for r in graph.release_graph_rank(facts).collect()}
+    assert len(scores) == 21 and min(scores, key=scores.get) == 99
+    assert len(cuts) <= 7  # two for the links, then one for every five rounds
+
+
 def test_quantiles_are_observed_values(spark, small_dir):
     facts = jobs.fact_history(spark, small_dir)
     out = graph.approx_session_length_quantiles(facts).collect()
