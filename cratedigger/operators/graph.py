@@ -126,7 +126,7 @@ def user_release_components(facts: DataFrame) -> DataFrame:
     return labels.where(is_user).join(sizes, "label").select(user_id.alias("user_id"), "component", "component_users", "component_releases")
 
 
-def release_graph_rank(facts: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, checkpoint_every: int = 5) -> DataFrame:
+def release_graph_rank(facts: DataFrame, damping: float = 0.85, tolerance: float = 2e-5, checkpoint_every: int = 5) -> DataFrame:
     """PageRank of release nodes in the undirected user-release graph.
 
     Every node passes its score in equal parts to its neighbours; a share
